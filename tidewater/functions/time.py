@@ -40,3 +40,8 @@ def truncate_to_millis(ts: Column) -> Column:
 def floor_div(value: Column, step: int) -> Column:
     """Integer floor division that is also right for negative values."""
     return F.floor(value / F.lit(step)).cast("long")
+
+
+def as_timestamp(ts: Column) -> Column:
+    """A timestamp column as ``TIMESTAMP`` (local-time values read as UTC wall time)."""
+    return ts.cast("timestamp")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import hour_text, truncate_to_millis
+from tidewater.functions.time import as_timestamp, hour_text, truncate_to_millis
 
 
 class Parsed(NamedTuple):
@@ -108,7 +108,8 @@ def parse_ad_clicks(records: DataFrame) -> Parsed:
     """
     f = F.split("line", " ", -1)
     parsed = records.select(
-        "kafka_partition", "kafka_offset", "arrived_at", F.size(f).alias("_n"),
+        "kafka_partition", "kafka_offset", as_timestamp(F.col("arrived_at")).alias("arrived_at"),
+        F.size(f).alias("_n"),
         F.get(f, 0).try_cast("bigint").alias("_ms"),
         F.get(f, 1).alias("area"), F.get(f, 2).alias("city"),
         F.get(f, 3).alias("user_id"), F.get(f, 4).alias("ad_id"))
@@ -131,7 +132,7 @@ def parse_sensor(lines: DataFrame) -> Parsed:
     """
     f = F.split("line", ",", -1)
     parsed = lines.select(
-        "line_id", "arrived_at", F.size(f).alias("_n"),
+        "line_id", as_timestamp(F.col("arrived_at")).alias("arrived_at"), F.size(f).alias("_n"),
         F.get(f, 0).alias("id"),
         F.get(f, 1).try_cast("bigint").alias("_ts"),
         F.get(f, 2).try_cast("double").alias("vc"))
@@ -163,9 +164,10 @@ def parse_app_posts(posts: DataFrame) -> Parsed:
     otherwise.  ``ts`` is the receive time at millisecond precision, which
     replaces any client time in the body.  ``_v`` holds the parsed variant.
     """
+    received = as_timestamp(F.col("received_at"))
     parsed = posts.select(
-        "post_id", "received_at",
-        truncate_to_millis(F.col("received_at")).alias("ts"),
+        "post_id", received.alias("received_at"),
+        truncate_to_millis(received).alias("ts"),
         F.rlike("body", F.lit(r"^\s*\{")).alias("_obj"),
         F.try_parse_json("body").alias("_v"))
     tagged = parsed.withColumn("reason", _reason(
@@ -230,7 +232,7 @@ def row_images(entries: DataFrame) -> DataFrame:
     by row id or take one row per ``(seq, row_no)`` handle them.
     """
     return (entries.filter(F.col("entry_type") == "ROWDATA")
-            .select("seq", "exec_ts", "table_name", "op",
+            .select("seq", as_timestamp(F.col("exec_ts")).alias("exec_ts"), "table_name", "op",
                     F.posexplode("rows").alias("row_no", "image")))
 
 

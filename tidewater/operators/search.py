@@ -40,33 +40,32 @@ def bm25_scores(docs: DataFrame, hits: DataFrame, id_col: str, text_col: str, qu
                 k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
     """BM25 score of each hit for ``query``, with statistics over ``docs``.
 
-    ``docs`` is the whole collection (documents with null text excluded);
-    ``hits`` the matching documents (same ``id_col`` and ``text_col``).
-    Output: ``hits`` columns plus ``score``.
+    ``docs`` is the whole collection (documents with null text are left
+    out); ``hits`` the matching documents.  Each hit is paired with the
+    query's distinct tokens, term frequencies are counted in its token list,
+    and document frequencies come from a per-token table bounded by the
+    query's length.  Output: ``id_col, score``.
     """
     corpus = docs.filter(F.col(text_col).isNotNull()).select(
         id_col, search_tokens(F.col(text_col)).alias("_toks"))
-    stats = corpus.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_toks")).alias("avgdl"))
-    n_docs = stats.select("n").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    n_docs = corpus.select(F.count(F.lit(1))).scalar()
+    avgdl = corpus.select(F.avg(F.size("_toks"))).scalar()
     q = query_tokens(query)
-    doc_freq = (corpus.select(id_col, F.explode(F.array_distinct("_toks")).alias("t"))
-                .filter(F.array_contains(q, F.col("t")))
-                .groupBy("t").agg(F.count(F.lit(1)).alias("df")))
-    # One row per query token: bounded by the query's length.
-    df_map = doc_freq.agg(F.map_from_entries(F.collect_list(F.struct("t", "df")))).scalar()
-    toks = search_tokens(F.col(text_col))
-    dl = F.size(toks)
-
-    def term(t):
-        tf = F.size(F.filter(toks, lambda x: x == t))
-        dft = F.coalesce(F.element_at(df_map, t), F.lit(0))
-        idf = F.log(F.lit(1.0) + (n_docs - dft + 0.5) / (dft + 0.5))
-        norm = tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))
-        return F.when(tf > 0, idf * norm).otherwise(F.lit(0.0))
-
-    score = F.aggregate(q, F.lit(0.0), lambda acc, t: acc + term(t))
-    return hits.withColumn("score", score)
+    doc_freq = (corpus.select(F.explode(F.array_distinct("_toks")).alias("_t"))
+                .filter(F.array_contains(q, F.col("_t")))
+                .groupBy("_t").agg(F.count(F.lit(1)).alias("_df")))
+    terms = hits.select(id_col, search_tokens(F.col(text_col)).alias("_toks")).select(
+        id_col, F.size("_toks").alias("_dl"), F.explode(q).alias("_t"),
+        "_toks")
+    terms = terms.select(id_col, "_dl", "_t",
+                         F.size(F.filter("_toks", lambda x: x == F.col("_t"))).alias("_tf"))
+    # One row per query token: small by construction.
+    scored = terms.join(F.broadcast(doc_freq), "_t", "left").withColumn(
+        "_df", F.coalesce("_df", F.lit(0)))
+    idf = F.log(F.lit(1.0) + (n_docs - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
+    norm = F.col("_tf") * (k1 + 1) / (F.col("_tf") + k1 * (1 - b + b * F.col("_dl") / avgdl))
+    part = F.when(F.col("_tf") > 0, idf * norm).otherwise(F.lit(0.0))
+    return scored.groupBy(id_col).agg(F.sum(part).alias("score"))
 
 
 def terms_facet(hits: DataFrame, field: str, size: int, numeric: bool = False) -> DataFrame:

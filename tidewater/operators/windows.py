@@ -54,12 +54,14 @@ def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
     pane_s = math.gcd(size_s, slide_s)
     pane = pane_index(F.col(ts_col), pane_s)
     start_s = pane * F.lit(pane_s)
-    # Window k is [k*slide - size, k*slide); the pane [start, start+pane) lies in it
-    # when k*slide - size <= start < k*slide.
-    first_k = F.floor(start_s / F.lit(slide_s)).cast("long") + 1
-    last_k = F.floor((start_s + F.lit(size_s)) / F.lit(slide_s)).cast("long")
+    # Window k is [k*slide, k*slide + size); the pane [start, start + pane) lies in it
+    # when k*slide <= start and start + pane <= k*slide + size.
+    first_k = F.ceil((start_s + F.lit(pane_s - size_s)) / F.lit(slide_s)).cast("long")
+    last_k = F.floor(start_s / F.lit(slide_s)).cast("long")
     if watermark is not None:
-        open_k = F.floor(F.unix_micros(watermark) / F.lit(slide_s * MICROS)).cast("long") + 1
+        # The row counts only in windows ending after its watermark: k*slide + size > watermark.
+        open_k = F.floor((F.unix_micros(watermark) - F.lit(size_s * MICROS))
+                         / F.lit(slide_s * MICROS)).cast("long") + 1
         first_k = F.greatest(first_k, open_k)
     value_cols = sorted({c for _, c in aggs.values() if c})
     pre = df.select(*keys, pane.alias("_pane"), first_k.alias("_lo"), last_k.alias("_hi"),
@@ -71,11 +73,10 @@ def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
     spread = (panes.filter(F.col("_lo") <= F.col("_hi"))
               .withColumn("_k", F.explode(F.sequence("_lo", "_hi"))))
     out = spread.groupBy(*keys, "_k").agg(*[final[f](n).alias(n) for n, (f, _) in aggs.items()])
-    return out.select(*keys,
-                      _ts_from_index(F.col("_k"), slide_s).alias("window_end"),
-                      *aggs.keys()).withColumn(
-        "window_start", F.col("window_end") - F.make_dt_interval(secs=F.lit(size_s))).select(
-        *keys, "window_start", "window_end", *aggs.keys())
+    start = _ts_from_index(F.col("_k"), slide_s)
+    return out.select(*keys, start.alias("window_start"),
+                      (start + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
+                      *aggs.keys())
 
 
 def tumbling_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col: str, size,

@@ -22,3 +22,18 @@ def reference_sql(name: str) -> str:
 def reference_sql_names() -> list[str]:
     """Names of all jobs that have reference SQL."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+
+
+FAMILIES = ("traffic", "ads", "commerce", "products", "students", "sensors", "text")
+
+
+def find_job(name: str):
+    """The job function called ``name`` in one of the family modules."""
+    import importlib
+
+    for family in FAMILIES:
+        module = importlib.import_module(f"tidewater.plans.{family}")
+        fn = getattr(module, name, None)
+        if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
+            return fn
+    raise KeyError(name)

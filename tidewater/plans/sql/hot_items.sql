@@ -1,25 +1,21 @@
--- Three most viewed items per 1 h window sliding every 5 min, from raw behaviour lines.
-WITH lines AS (
+-- Three most viewed items per 1 h window sliding every 5 min.
+WITH behavior_split AS (
     SELECT line_id,
            string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ',') AS f
     FROM behavior_lines
-), valid AS (
+), behavior_typed AS (
     SELECT line_id, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS item_id,
-           TRY_CAST(f[3] AS BIGINT) AS category_id, f[4] AS behavior, TRY_CAST(f[5] AS BIGINT) AS ts
-    FROM lines
-    WHERE len(f) = 5
-), rows AS (
-    SELECT * FROM valid
-    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND ts IS NOT NULL
-), counts AS (
-    SELECT (floor(ts / 300)::BIGINT + k) * 300 AS wend, item_id, count(*) AS clicks
-    FROM rows, range(1, 13) AS t(k)
-    WHERE behavior = 'pv'
-    GROUP BY ALL
+           TRY_CAST(f[3] AS BIGINT) AS category_id, f[4] AS behavior, TRY_CAST(f[5] AS BIGINT) AS tsec
+    FROM behavior_split WHERE len(f) = 5
+), behavior AS (
+    SELECT line_id, user_id, item_id, category_id, behavior, tsec, make_timestamp(tsec * 1000000) AS ts
+    FROM behavior_typed
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND tsec IS NOT NULL
+),
+counts AS (
+    SELECT (floor(tsec / 300)::BIGINT + k) * 300 AS wend, item_id, count(*) AS clicks
+    FROM behavior, range(1, 13) AS t(k) WHERE behavior = 'pv' GROUP BY ALL
 ), ranked AS (
-    SELECT wend, item_id, clicks,
-           row_number() OVER (PARTITION BY wend ORDER BY clicks DESC, item_id) AS rn
-    FROM counts
+    SELECT *, row_number() OVER (PARTITION BY wend ORDER BY clicks DESC, item_id) AS rn FROM counts
 )
-SELECT make_timestamp(wend * 1000000) AS window_end, rn::INTEGER AS rn, item_id, clicks
-FROM ranked WHERE rn <= 3
+SELECT make_timestamp(wend * 1000000) AS window_end, rn::INTEGER AS rn, item_id, clicks FROM ranked WHERE rn <= 3

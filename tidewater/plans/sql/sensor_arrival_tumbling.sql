@@ -1,0 +1,14 @@
+-- Readings per sensor and 3 s arrival-time window.
+WITH sensor_split AS (
+    SELECT line_id, arrived_at, string_split(line, ',') AS f FROM sensor_lines
+), sensor_typed AS (
+    SELECT line_id, arrived_at, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS tsec, TRY_CAST(f[3] AS DOUBLE) AS vc
+    FROM sensor_split WHERE len(f) = 3
+), readings AS (
+    SELECT line_id, id, tsec, make_timestamp(tsec * 1000000) AS ts, vc, arrived_at
+    FROM sensor_typed WHERE tsec IS NOT NULL AND vc IS NOT NULL
+)
+SELECT id, make_timestamp(floor(epoch_us(arrived_at) / 3000000)::BIGINT * 3000000) AS window_start,
+       make_timestamp((floor(epoch_us(arrived_at) / 3000000)::BIGINT + 1) * 3000000) AS window_end,
+       count(*) AS n, sum(vc) AS sum_vc
+FROM readings GROUP BY ALL

@@ -1,0 +1,16 @@
+-- Readings arriving after their window and lateness expired.
+WITH sensor_split AS (
+    SELECT line_id, arrived_at, string_split(line, ',') AS f FROM sensor_lines
+), sensor_typed AS (
+    SELECT line_id, arrived_at, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS tsec, TRY_CAST(f[3] AS DOUBLE) AS vc
+    FROM sensor_split WHERE len(f) = 3
+), readings AS (
+    SELECT line_id, id, tsec, make_timestamp(tsec * 1000000) AS ts, vc, arrived_at
+    FROM sensor_typed WHERE tsec IS NOT NULL AND vc IS NOT NULL
+),
+marked AS (
+    SELECT *, max(tsec) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm,
+           (floor(tsec / 5)::BIGINT + 1) * 5 AS wend
+    FROM readings
+)
+SELECT line_id, id, ts, vc, make_timestamp(wend * 1000000) AS window_end FROM marked WHERE wm >= wend + 2
