@@ -168,14 +168,14 @@ def parse_app_posts(posts: DataFrame) -> Parsed:
     parsed = posts.select(
         "post_id", received.alias("received_at"),
         truncate_to_millis(received).alias("ts"),
-        F.rlike("body", F.lit(r"^\s*\{")).alias("_obj"),
+        "body", F.rlike("body", F.lit(r"^\s*\{")).alias("_obj"),
         F.try_parse_json("body").alias("_v"))
     tagged = parsed.withColumn("reason", _reason(
         (F.col("_v").isNotNull() & F.col("_obj"), "invalid_json"),
     ))
     kind = (F.when(F.expr("try_variant_get(_v, '$.logtype', 'string')") == "startup", "startup")
             .otherwise("event"))
-    return _split(tagged, ["post_id"], ["post_id", "received_at", "ts", kind.alias("kind"), "_v"])
+    return _split(tagged, ["post_id"], ["post_id", "received_at", "ts", kind.alias("kind"), "_v", "body"])
 
 
 def startup_logs(posts: Parsed | DataFrame) -> DataFrame:
@@ -201,10 +201,11 @@ def route_app_logs(posts: Parsed | DataFrame) -> DataFrame:
     """Collector routing: ``post_id, topic, value``.
 
     ``value`` is the posted object with ``ts`` set to the receive time in
-    epoch milliseconds; every other member is kept as posted.
+    epoch milliseconds; every other member is kept as posted, in its order.
+    Only bodies that already parsed as one JSON object reach ``from_json``.
     """
     df = posts.rows if isinstance(posts, Parsed) else posts
-    members = F.expr("try_variant_get(_v, '$', 'map<string,variant>')")
+    members = F.from_json("body", "map<string,variant>")
     stamped = F.map_concat(
         F.map_filter(members, lambda k, v: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.unix_millis("ts").cast("variant")))

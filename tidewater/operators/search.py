@@ -63,8 +63,8 @@ def bm25_scores(docs: DataFrame, hits: DataFrame, id_col: str, text_col: str, qu
     scored = terms.join(F.broadcast(doc_freq), "_t", "left").withColumn(
         "_df", F.coalesce("_df", F.lit(0)))
     idf = F.log(F.lit(1.0) + (n_docs - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
-    norm = F.col("_tf") * (k1 + 1) / (F.col("_tf") + k1 * (1 - b + b * F.col("_dl") / avgdl))
-    part = F.when(F.col("_tf") > 0, idf * norm).otherwise(F.lit(0.0))
+    length_norm = F.col("_tf") + k1 * (1 - b + b * F.col("_dl") / avgdl)
+    part = F.when(F.col("_tf") > 0, idf * F.col("_tf") * (k1 + 1) / length_norm).otherwise(F.lit(0.0))
     return scored.groupBy(id_col).agg(F.sum(part).alias("score"))
 
 
