@@ -169,10 +169,10 @@ def ranked(df: DataFrame, score_col: str, tie_col: str, out_col: str = "rn",
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = df.select(F.percentile_approx(score_col, fractions, 10_000)).scalar()
     # Bucket 0 holds the highest scores: count the cut points a score exceeds.
-    above = sum(F.when(F.col(score_col) > F.element_at(cuts, i), 1).otherwise(0)
+    above = sum(F.when(F.col(score_col) > F.element_at("_cuts", i), 1).otherwise(0)
                 for i in range(1, buckets))
-    bucket = F.lit(buckets - 1) - above
-    tagged = df.withColumn("_b", bucket.cast("int"))
+    tagged = (df.withColumn("_cuts", cuts)
+              .withColumn("_b", (F.lit(buckets - 1) - above).cast("int")).drop("_cuts"))
     counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
