@@ -16,3 +16,10 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(autouse=True, scope="session")
+def _checkpoint_dir(spark, tmp_path_factory):
+    """Tests set a checkpoint folder only because no cluster provides one."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
