@@ -103,3 +103,45 @@ def test_blacklist_stream_worked_case(spark, tmp_path):
     result = spark.table("blacklist_case")
     assert result.filter(F.col("kind") == "accepted").count() == 4
     assert result.filter(F.col("kind") == "banned").count() == 1
+
+
+def _sensor_batches(spark, folder, batches):
+    schema = "line_id long, id string, ts timestamp, vc double"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i:03d}"))
+    return _stream_of(spark, folder, spark.createDataFrame([], schema).schema)
+
+
+def _at(sec):
+    return dt.datetime.fromtimestamp(sec, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_rising_alarm_stream_ramp(spark, tmp_path):
+    from tidewater.streaming.stateful import rising_alarm_stream
+    base = 1549044000
+    ramp = [(i + 1, "s1", _at(base + s), float(s - 120)) for i, s in enumerate(range(122, 137))]
+    ramp.append((16, "s1", _at(base + 150), 36.0))
+    # The last batch is a far-future reading of another sensor that moves the watermark on.
+    stream = _sensor_batches(spark, str(tmp_path / "in"),
+                             [ramp[:5], ramp[5:], [(17, "zz", _at(base + 10_000), 1.0)]])
+    out = rising_alarm_stream(stream, "5 seconds")
+    q = (out.writeStream.format("memory").queryName("alarm_case").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    drain(q, 600)
+    got = [(r.id, int(r.run_start.replace(tzinfo=dt.timezone.utc).timestamp()) - base)
+           for r in spark.table("alarm_case").collect()]
+    assert got == [("s1", 122)]
+
+
+def test_keyed_timers_stream(spark, tmp_path):
+    from tidewater.streaming.stateful import keyed_timers_stream
+    base = 1549044000
+    rows = [(1, "s1", _at(base + 1), 1.0), (2, "s1", _at(base + 1), 2.0), (3, "s1", _at(base + 3), 1.0)]
+    stream = _sensor_batches(spark, str(tmp_path / "in"), [rows, [(4, "zz", _at(base + 100), 1.0)]])
+    q = (keyed_timers_stream(stream).writeStream.format("memory").queryName("timer_case")
+         .outputMode("append").option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    drain(q, 600)
+    got = sorted((r.id, int(r.fire_ts.replace(tzinfo=dt.timezone.utc).timestamp()) - base)
+                 for r in spark.table("timer_case").collect())
+    assert got == [("s1", 2), ("s1", 4)]
