@@ -70,7 +70,14 @@ def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
     final = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     panes = pre.groupBy(*keys, "_pane", "_lo", "_hi").agg(
         *[partial[f](c).alias(n) for n, (f, c) in aggs.items()])
+    # Pane totals are few compared with the (key, window) rows they expand into, so
+    # adaptive execution would pack them into very few tasks.  An explicit
+    # repartition (never coalesced) by key and day of pane spreads the expansion,
+    # and a hot key still splits across days.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day_of_pane = F.floor(F.col("_pane") / F.lit(max(1, 86400 // pane_s)))
     spread = (panes.filter(F.col("_lo") <= F.col("_hi"))
+              .repartition(parts, *keys, day_of_pane)
               .withColumn("_k", F.explode(F.sequence("_lo", "_hi"))))
     out = spread.groupBy(*keys, "_k").agg(*[final[f](n).alias(n) for n, (f, _) in aggs.items()])
     start = _ts_from_index(F.col("_k"), slide_s)
