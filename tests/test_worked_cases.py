@@ -12,7 +12,7 @@ from tidewater.operators.order import running_per_key
 from tidewater.operators.ranking import top_n
 from tidewater.operators.search import share
 from tidewater.operators.stateful import (arrival_watermark, blacklist_loop, lateness_class,
-                                          rising_alarm)
+                                          rising_alarm, window_firings)
 from tidewater.operators.windows import (count_windows, sessions, sliding_count_windows,
                                          sliding_window_agg, tumbling_window_agg)
 from tidewater.plans.products import city_remark
@@ -86,6 +86,9 @@ def test_lateness_classes(spark):
     got = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp()): r.cls
            for r in marked.filter(F.col("ts") < F.lit(_ts(5))).collect()}
     assert got == {1: "on_time", 2: "on_time", 3: "allowed", 4: "expired"}
+    firings = window_firings(marked.filter(F.col("ts") < F.lit(_ts(5))).withColumn("w", F.lit(0)),
+                             ["w"], "cls", "line_id")
+    assert sorted((r.firing, r.n) for r in firings.collect()) == [(1, 2), (2, 3)]
 
 
 def test_rising_alarm_cases(spark):

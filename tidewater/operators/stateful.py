@@ -142,3 +142,27 @@ def rising_alarm(readings: DataFrame, key: str, ts_col: str, tie_col: str, value
     alarm_ts = F.col(ts_col) + F.make_dt_interval(secs=F.lit(secs))
     return (runs.filter(F.col("_next").isNull() | (F.col(f"_next.{ts_col}") > alarm_ts))
             .select(key, F.col(ts_col).alias("run_start"), alarm_ts.alias("alarm_ts")))
+
+
+def window_firings(rows: DataFrame, keys: Sequence[str], class_col: str, order_col: str) -> DataFrame:
+    """Firings of windows with allowed lateness, from rows classified by ``lateness_class``.
+
+    A window fires once with its on-time rows (when it has any), then again
+    for each allowed late row in arrival order, each time with everything
+    received so far; expired rows never count.  Output: ``*keys, firing``
+    (1-based), ``n`` and ``late_<order_col>`` (null for the on-time firing).
+    """
+    keys = list(keys)
+    kept = rows.filter(F.col(class_col) != "expired")
+    on_time = kept.groupBy(*keys).agg(F.count(F.when(F.col(class_col) == "on_time", 1)).alias("_n0"))
+    # One window's allowed rows: the few that arrive within its lateness.
+    order = Window.partitionBy(*keys).orderBy(order_col)
+    late = (kept.filter(F.col(class_col) == "allowed")
+            .withColumn("_j", F.row_number().over(order))
+            .join(on_time, keys)
+            .select(*keys, (F.col("_j") + F.when(F.col("_n0") > 0, 1).otherwise(0)).alias("firing"),
+                    (F.col("_n0") + F.col("_j")).alias("n"), F.col(order_col).alias(f"late_{order_col}")))
+    first = (on_time.filter(F.col("_n0") > 0)
+             .select(*keys, F.lit(1).alias("firing"), F.col("_n0").alias("n"),
+                     F.lit(None).cast("long").alias(f"late_{order_col}")))
+    return first.unionByName(late).withColumn("firing", F.col("firing").cast("long"))

@@ -10,7 +10,7 @@ from tidewater.functions.time import parse_duration
 from tidewater.operators.ingest import Parsed, parse_sensor
 from tidewater.operators.order import chunk_of, DEFAULT_CHUNK_ROWS, running_per_key
 from tidewater.operators.stateful import (arrival_watermark, keyed_timers, lateness_class,
-                                          rising_alarm)
+                                          rising_alarm, window_firings)
 from tidewater.operators.windows import (count_windows, pane_index, sessions,
                                          sliding_count_windows, sliding_window_agg,
                                          tumbling_window_agg)
@@ -101,6 +101,20 @@ def sensor_window_lateness(spark: SparkSession, data_dir: str, size="5 seconds",
         F.count(F.lit(1)).alias("n_final"))
 
 
+def sensor_window_firings(spark: SparkSession, data_dir: str, size="5 seconds", delay="3 seconds",
+                          lateness="2 seconds") -> DataFrame:
+    """Every firing of each sensor window under allowed lateness.
+
+    A window fires once when the watermark passes its end, holding its
+    on-time readings, and again for each allowed late reading, each time
+    with everything received so far.  Output: ``id, window_start,
+    window_end, firing`` (1-based), ``n`` (readings in that firing) and
+    ``late_line_id`` (the reading that caused a refire; null for the first).
+    """
+    rows = _classified(spark, data_dir, size, delay, lateness)
+    return window_firings(rows, ["id", "window_start", "window_end"], "lateness", "line_id")
+
+
 def sensor_late_rows(spark: SparkSession, data_dir: str, size="5 seconds", delay="3 seconds",
                      lateness="2 seconds") -> DataFrame:
     """Readings that arrive after their window expired: ``line_id, id, ts, vc, window_end``."""
