@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.ingest import Parsed, parse_access_log, parse_behavior
 from tidewater.operators.ranking import render_report, top_n
+from tidewater.operators.sets import connect_map
 from tidewater.operators.stateful import arrival_watermark
 from tidewater.operators.windows import sliding_window_agg, tumbling_window_agg
 from tidewater.sources.files import read_table
@@ -124,10 +125,14 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, size="1 hour",
 
 def activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour and access lines mapped onto one shape: ``source, line_id, actor, action, ts``."""
-    b = ingest_behavior(spark, data_dir).select(
-        F.lit("behavior").alias("source"), "line_id", F.col("user_id").cast("string").alias("actor"),
-        F.col("behavior").alias("action"), "ts")
-    a = ingest_access_log(spark, data_dir).select(
-        F.lit("access").alias("source"), "line_id", F.col("ip").alias("actor"),
-        F.col("method").alias("action"), F.col("event_time").alias("ts"))
-    return b.unionByName(a)
+    def from_behavior(df: DataFrame) -> DataFrame:
+        return df.select(F.lit("behavior").alias("source"), "line_id",
+                         F.col("user_id").cast("string").alias("actor"),
+                         F.col("behavior").alias("action"), "ts")
+
+    def from_access(df: DataFrame) -> DataFrame:
+        return df.select(F.lit("access").alias("source"), "line_id", F.col("ip").alias("actor"),
+                         F.col("method").alias("action"), F.col("event_time").alias("ts"))
+
+    return connect_map(ingest_behavior(spark, data_dir), ingest_access_log(spark, data_dir),
+                       from_behavior, from_access)

@@ -51,3 +51,19 @@ def replay_files(spark: SparkSession, path: str, schema: StructType | None = Non
 def from_rows(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
     """An in-memory collection as a DataFrame (small inputs and tests only)."""
     return spark.createDataFrame(rows, schema)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Register tables of a data folder as temporary views under their names, for ``spark.sql``."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def read_documents(spark: SparkSession, data_dir: str, index: str, id_col: str,
+                   doc_type: str = "_doc") -> DataFrame:
+    """Stored documents of an index table with their metadata ``_index, _type, _id``."""
+    from pyspark.sql import functions as F
+
+    docs = read_table(spark, data_dir, index)
+    return docs.select("*", F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"),
+                       F.col(id_col).cast("string").alias("_id"))
