@@ -155,3 +155,11 @@ def test_change_routing_keeps_inserts_and_user_updates(spark):
     df = spark.createDataFrame(rows, "seq long, entry_type string, table_name string, op string, "
                                      "rows array<map<string,string>>")
     assert sorted(r.seq for r in route_changes(df).collect()) == [1, 3]
+
+
+def test_watermark_per_batch_trails_by_one_batch(spark):
+    rows = [(i + 1, _ts(s), b) for i, (s, b) in enumerate([(1, 0), (2, 0), (9, 1), (3, 2), (4, 3), (5, 3), (30, 4)])]
+    df = spark.createDataFrame(rows, "line_id long, ts timestamp, batch long")
+    got = {r.line_id: r.watermark for r in arrival_watermark(df, "line_id", "ts", 3, batch_col="batch").collect()}
+    assert got[1] is None and got[2] is None
+    assert got[3] == _ts(-1) and got[4] == _ts(6) and got[7] == _ts(6)

@@ -48,8 +48,10 @@ def bm25_scores(docs: DataFrame, hits: DataFrame, id_col: str, text_col: str, qu
     """
     corpus = docs.filter(F.col(text_col).isNotNull()).select(
         id_col, search_tokens(F.col(text_col)).alias("_toks"))
-    n_docs = corpus.select(F.count(F.lit(1))).scalar()
-    avgdl = corpus.select(F.avg(F.size("_toks"))).scalar()
+    # One scalar subquery carries both corpus statistics.
+    stats = corpus.select(F.struct(F.count(F.lit(1)).alias("n"),
+                                   F.avg(F.size("_toks")).alias("avgdl"))).scalar()
+    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
     q = query_tokens(query)
     doc_freq = (corpus.select(F.explode(F.array_distinct("_toks")).alias("_t"))
                 .filter(F.array_contains(q, F.col("_t")))

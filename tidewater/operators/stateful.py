@@ -92,15 +92,25 @@ def blacklist_loop(clicks: DataFrame, batch_col: str, batch_end: Column, count_k
     return accepted.select(user_col, batch_end.alias("banned_after"), "accepted_clicks")
 
 
-def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_col: str = "watermark"
-                      ) -> DataFrame:
+def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_col: str = "watermark",
+                      batch_col: str | None = None) -> DataFrame:
     """Watermark seen by each row: the largest event time of earlier arrivals minus ``delay``.
 
     Null when nothing arrived earlier.  ``arrival_col`` is a unique integer
     giving arrival order (a line id); the maximum is computed in chunks.
+    With ``batch_col`` (a micro-batch number or start time) the watermark
+    advances per batch instead, as a streaming query's does: a row sees the
+    largest event time of all earlier batches.
     """
     delay_s = parse_duration(delay)
-    with_max = prefix_max_before(df, arrival_col, ts_col, "_seen")
+    if batch_col is not None:
+        per_batch = df.groupBy(batch_col).agg(F.max(ts_col).alias("_bmax"))
+        # One row per micro-batch: small next to the rows themselves.
+        earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+        seen = per_batch.select(batch_col, F.max("_bmax").over(earlier).alias("_seen"))
+        with_max = df.join(seen, batch_col, "left")
+    else:
+        with_max = prefix_max_before(df, arrival_col, ts_col, "_seen")
     return with_max.withColumn(out_col, F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_s))) \
         .drop("_seen")
 

@@ -27,17 +27,35 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes per job).
+# Shuffles start with many partitions and adaptive execution merges them
+# towards the advisory size, so one setting serves small and huge inputs;
+# skewed partitions above the thresholds are split at run time.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
-    ``master`` is only set when given, so cluster submissions keep theirs.
+    ``master`` is only set when given, so cluster submissions keep theirs;
+    ``cluster=True`` adds ``CLUSTER_SETTINGS``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_DEFAULTS.items():
+    settings = dict(SESSION_DEFAULTS, **(CLUSTER_SETTINGS if cluster else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
