@@ -8,7 +8,6 @@ the few pandas-backed operators.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -67,15 +66,14 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and lineage-cutting tables.
+    """Shared folder for checkpoints and lineage-cutting tables, from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``.  Only when the cluster left it unset
-    (a local test session) is a fresh scratch folder created and recorded.
+    The cluster names it (shared storage every executor and the driver can
+    reach); a job fails early instead of falling back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -2,8 +2,8 @@
 
 Layout of a table rooted at ``root``::
 
-    root/v<batch>/<part_col>=<value>/...   data written by one batch
-    root/_manifests/batch=<batch>/*.json   which version holds each partition
+    root/v<batch>-<attempt>/<part_col>=<value>/...   data written by one batch
+    root/_manifests/batch=<batch>/*.json             which version holds each partition
 
 A write touches only the partitions present in its batch: it reads their
 current version, merges the batch in, writes the result to a new version
@@ -17,6 +17,7 @@ replays after a restart idempotent.  Manifests hold one row per partition
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ class KeyedTable:
     def _publish(self, batch_id: int, parts: dict[str, str]) -> None:
         rows = [(p, v) for p, v in sorted(parts.items())]
         (self.spark.createDataFrame(rows, "part string, version string").coalesce(1)
-         .write.mode("overwrite").json(os.path.join(self._manifest_dir(), f"batch={batch_id}")))
+         .write.mode("errorifexists").json(os.path.join(self._manifest_dir(), f"batch={batch_id}")))
 
     # ------------------------------------------------------------ reading
 
@@ -111,8 +112,9 @@ class KeyedTable:
         touched = self._touched(df)
         old = self._read_parts(parts, touched)
         merged = merge(old, df)
-        version = f"v{batch_id:012d}"
-        writer = merged.write.mode("overwrite")
+        # A fresh folder per attempt: a retried batch never touches an earlier attempt's files.
+        version = f"v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        writer = merged.write.mode("errorifexists")
         if self.partition_col is not None:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(os.path.join(self.root, version))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row."""
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_text(df: DataFrame, path: str, fields: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, fields: list[str] | None = None,
+               mode: str = "errorifexists") -> None:
     """Write rows as ``(a,b,...)`` lines, the tuple format of word-count output."""
     cols = fields or df.columns
     line = F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
