@@ -145,3 +145,19 @@ def test_keyed_timers_stream(spark, tmp_path):
     got = sorted((r.id, int(r.fire_ts.replace(tzinfo=dt.timezone.utc).timestamp()) - base)
                  for r in spark.table("timer_case").collect())
     assert got == [("s1", 2), ("s1", 4)]
+
+
+def test_sale_detail_stream_equals_batch(spark, small_dir, tmp_path):
+    entries = read_table(spark, small_dir, "binlog_entries")
+    folder = _replay_folder(entries, str(tmp_path / "in"), "seq", 4)
+    users = commerce.user_dimension(spark, small_dir)
+    q = jobs.start_sale_detail(_stream_of(spark, folder, entries.schema), users, str(tmp_path / "sales"),
+                               "2026-05-11", name="sales_test", available_now=True,
+                               checkpoint=str(tmp_path / "ckpt"))
+    drain(q, 600)
+    stored = KeyedTable(spark, str(tmp_path / "sales"), ["doc_id"]).read()
+    batch = commerce.sale_detail(spark, small_dir)
+    cols = batch.columns
+    got = [r.asDict() for r in stored.select(*cols).collect()]
+    want = [r.asDict() for r in batch.collect()]
+    assert normalized_rows(got, cols) == normalized_rows(want, cols)

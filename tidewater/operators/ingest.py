@@ -254,15 +254,21 @@ def _value(name: str) -> Column:
     return F.when(v != "", v)
 
 
-def _first_by_seq(images: DataFrame, key: str, cols: list[Column]) -> DataFrame:
-    """One row per ``key``: the image with the smallest seq (redeliveries are identical)."""
+def _first_by_seq(images: DataFrame, key: str, cols: list[Column], dedupe: bool = True) -> DataFrame:
+    """One row per ``key``: the image with the smallest seq (redeliveries are identical).
+
+    With ``dedupe=False`` every image is kept, for streams whose entries were
+    already deduplicated by seq (an aggregate cannot precede a stream join).
+    """
+    if not dedupe:
+        return images.select(*cols)
     packed = images.select(F.col("image").getItem(key).alias("_k"), "seq",
                            F.struct(*cols).alias("_r"))
     return (packed.groupBy("_k").agg(F.min_by("_r", "seq").alias("_r"))
             .select("_r.*"))
 
 
-def order_rows(entries: DataFrame) -> DataFrame:
+def order_rows(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Orders from ``order_info`` inserts, one per id.
 
     Output: ``id, user_id, order_status, consignee_tel, total_amount_text,
@@ -278,7 +284,7 @@ def order_rows(entries: DataFrame) -> DataFrame:
         img.getItem("consignee_tel").alias("consignee_tel"),
         _value("total_amount").alias("total_amount_text"),
         img.getItem("create_time").alias("create_time_text"),
-        F.col("exec_ts")])
+        F.col("exec_ts")], dedupe)
     create_time = F.try_to_timestamp("create_time_text", F.lit("yyyy-MM-dd HH:mm:ss"))
     return (orders
             .withColumn("amount", F.col("total_amount_text").try_cast("decimal(18,2)"))
@@ -287,7 +293,7 @@ def order_rows(entries: DataFrame) -> DataFrame:
             .withColumn("create_hour", hour_text(F.col("create_time"))))
 
 
-def detail_rows(entries: DataFrame) -> DataFrame:
+def detail_rows(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Order details from ``order_detail`` inserts, one per id.
 
     Output: ``id, order_id, sku_id, sku_name, order_price, sku_num, exec_ts``.
@@ -300,7 +306,7 @@ def detail_rows(entries: DataFrame) -> DataFrame:
         img.getItem("sku_id").alias("sku_id"), img.getItem("sku_name").alias("sku_name"),
         _value("order_price").try_cast("double").alias("order_price"),
         _value("sku_num").try_cast("int").alias("sku_num"),
-        F.col("exec_ts")])
+        F.col("exec_ts")], dedupe)
 
 
 USER_FIELDS = ["id", "login_name", "user_level", "birthday", "gender", "operate_time"]

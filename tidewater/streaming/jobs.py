@@ -218,22 +218,60 @@ def route_changes_stream(entries: DataFrame) -> DataFrame:
     return route_changes(entries)
 
 
-def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str = "10 minutes") -> DataFrame:
+def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str = "60 minutes") -> DataFrame:
     """Stream-stream interval join of orders and details on order id within ``ttl``.
 
-    Both sides carry a watermark, so state for either side is dropped once
-    no partner can arrive within ``ttl``.
+    Redelivered entries (same seq) are dropped within the watermark declared
+    on the feed's execution time, which both sides inherit, so join state is
+    dropped once no partner can still arrive within ``ttl``.  ``delay`` bounds
+    how late an entry may arrive behind the newest one seen.
+    Output: order columns plus ``order_detail_id, sku_id, sku_name,
+    order_price, detail_ts``.
     """
-    orders = order_rows(entries).withWatermark("exec_ts", delay).alias("o")
-    details = detail_rows(entries).select(
+    typed = entries.withColumn("exec_ts", F.col("exec_ts").cast("timestamp"))
+    unique = typed.withWatermark("exec_ts", delay).dropDuplicatesWithinWatermark(["seq"])
+    # Both sides inherit the watermark declared on the feed's execution time.
+    orders = order_rows(unique, dedupe=False)
+    details = detail_rows(unique, dedupe=False).select(
         F.col("id").alias("order_detail_id"), F.col("order_id").alias("d_order_id"), "sku_id",
-        "sku_name", "order_price", F.col("exec_ts").alias("detail_ts")).withWatermark(
-        "detail_ts", delay)
-    cond = F.expr(f"d_order_id = o.id AND detail_ts BETWEEN o.exec_ts - INTERVAL {ttl} "
-                  f"AND o.exec_ts + INTERVAL {ttl}")
+        "sku_name", "order_price", F.col("exec_ts").alias("detail_ts"))
+    cond = F.expr(f"d_order_id = id AND detail_ts BETWEEN exec_ts - INTERVAL {ttl} "
+                  f"AND exec_ts + INTERVAL {ttl}")
     return orders.join(details, cond, "inner")
 
 
+def start_sale_detail(entries: DataFrame, users: DataFrame, table_root: str, as_of: str,
+                      name: str = "sale_detail", available_now: bool = False,
+                      checkpoint: str | None = None):
+    """Index wide sale rows by ``{order_id}-{order_detail_id}``, enriched per batch.
+
+    ``users`` is the current user dimension (a table kept by its own job);
+    it is joined inside each micro-batch, so every batch sees the latest profile.
+    """
+    import datetime as _dt
+
+    from tidewater.operators.joins import age_in_days_div_365
+
+    table = KeyedTable(entries.sparkSession, table_root, ["doc_id"])
+    day = _dt.date.fromisoformat(str(as_of))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        u = users.select(F.col("id").alias("u_id"), "gender", "user_level", "birthday")
+        joined = batch.join(u, batch["user_id"] == u["u_id"], "left")
+        birthday = F.try_to_date(F.when(F.col("birthday") != "", F.col("birthday")), "yyyy-MM-dd")
+        docs = joined.select(
+            F.concat_ws("-", "id", "order_detail_id").alias("doc_id"),
+            "order_detail_id", F.col("id").alias("order_id"), "order_status",
+            F.col("create_time_text").alias("create_time"), "user_id", "sku_id", "sku_name",
+            F.col("order_price").alias("sku_price"), F.col("gender").alias("user_gender"), "user_level",
+            F.coalesce(age_in_days_div_365(birthday, F.lit(day)), F.lit(0)).cast("int").alias("user_age"),
+            F.date_format("create_date", "yyyy-MM-dd").alias("dt"))
+        upsert_table(table, docs, batch_id)
+
+    return per_batch(sale_pairs_stream(entries), name, step, available_now=available_now,
+                     checkpoint=checkpoint)
+
+
 # ---------------------------------------------------------------- sensors
 
 def sensor_window_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "3 seconds"
