@@ -163,3 +163,20 @@ def test_watermark_per_batch_trails_by_one_batch(spark):
     got = {r.line_id: r.watermark for r in arrival_watermark(df, "line_id", "ts", 3, batch_col="batch").collect()}
     assert got[1] is None and got[2] is None
     assert got[3] == _ts(-1) and got[4] == _ts(6) and got[7] == _ts(6)
+
+
+def test_approximate_visitors_within_bounds(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tidewater.plans.traffic import unique_visitors, unique_visitors_approx
+    for scale in ("sf0.01", "odd"):
+        d = os.path.join(data_root(), scale)
+        exact = {r.window_end: r.uv for r in unique_visitors(spark, d).collect()}
+        approx = {r.window_end: r.uv_approx for r in unique_visitors_approx(spark, d).collect()}
+        assert exact.keys() == approx.keys()
+        for w, uv in exact.items():
+            if uv < 100:
+                assert approx[w] == uv
+            else:
+                assert abs(approx[w] - uv) <= 0.05 * uv

@@ -113,14 +113,15 @@ def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s:
     panes = events.groupBy("mid", pane_index(F.col("ts"), slide_s).alias("_p")).agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("_u"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("_i"),
-        F.collect_list("evid").alias("_e"),
+        # Every row's evid, nulls included (collect_list alone would skip them).
+        F.collect_list(F.struct("evid")).alias("_e"),
         F.max((F.col("evid") == "clickItem").cast("int")).alias("_click"))
     n_windows = size_s // slide_s
     spread = panes.withColumn("_k", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n_windows)))
     windows = spread.groupBy("mid", "_k").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_u")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_i")))).alias("item_ids"),
-        F.array_sort(F.flatten(F.collect_list("_e"))).alias("events"),
+        F.array_sort(F.transform(F.flatten(F.collect_list("_e")), lambda x: x["evid"])).alias("events"),
         F.max("_click").alias("_click"))
     alerts = (windows.filter((F.size("uids") >= min_users) & (F.coalesce("_click", F.lit(0)) == 0))
               .withColumn("ts", F.timestamp_micros(F.col("_k") * F.lit(slide_s * 1_000_000)))

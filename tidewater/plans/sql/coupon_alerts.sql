@@ -29,7 +29,7 @@ spread AS (
     SELECT mid, wend,
            list_sort(list_distinct(list(uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL))) AS uids,
            list_sort(list_distinct(list(itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL))) AS item_ids,
-           list_sort(list(evid) FILTER (WHERE evid IS NOT NULL)) AS events,
+           list_sort(list(evid), 'ASC', 'NULLS LAST') AS events,
            bool_or(evid = 'clickItem') AS clicked
     FROM spread GROUP BY mid, wend
 ), alerts AS (

@@ -177,7 +177,8 @@ def coupon_alert_stream(posts: DataFrame, size: str = "30 seconds", slide: str =
                .groupBy(F.window("ts", size, slide), "mid")
                .agg(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
                     F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
-                    F.array_sort(F.collect_list("evid")).alias("events"),
+                    F.array_sort(F.transform(F.collect_list(F.struct("evid")), lambda x: x["evid"]))
+                    .alias("events"),
                     F.max((F.col("evid") == "clickItem").cast("int")).alias("_click")))
     return (windows.filter((F.size("uids") >= min_users) & (F.coalesce("_click", F.lit(0)) == 0))
             .select("mid", F.date_trunc("minute", "window.end").alias("alert_minute"),
