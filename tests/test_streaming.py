@@ -161,3 +161,57 @@ def test_sale_detail_stream_equals_batch(spark, small_dir, tmp_path):
     got = [r.asDict() for r in stored.select(*cols).collect()]
     want = [r.asDict() for r in batch.collect()]
     assert normalized_rows(got, cols) == normalized_rows(want, cols)
+
+
+def test_hot_items_stream_in_order_equals_batch(spark, tmp_path):
+    from tidewater.plans import traffic
+    base = 1778000000
+    # Made-up behaviour lines in time order: a few items viewed over three hours.
+    lines = []
+    for i in range(300):
+        item = [11, 12, 13, 14, 15][(i * 7) % 5 if i % 3 else 0]
+        lines.append((i + 1, "f.csv", f"{100 + i % 9},{item},{item % 4},pv,{base + i * 37}"))
+    lines.append((301, "f.csv", "1,1,1,cart,1"))
+    schema = "line_id long, file_name string, line string"
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "data" / "behavior_lines.parquet"))
+    batch = traffic.hot_items(spark, str(tmp_path / "data"))
+    # The stream sees the same lines in four batches, then a far-future line that closes every window.
+    for i in range(4):
+        part = [r for r in lines if i * 75 < r[0] <= (i + 1) * 75]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"b{i}"))
+    spark.createDataFrame([(999, "f.csv", f"1,99,1,pv,{base + 10 ** 6}")], schema).coalesce(1).write.parquet(
+        str(tmp_path / "in" / "b9"))
+    q = jobs.start_hot_items(_stream_of(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema),
+                             str(tmp_path / "board"), name="hot_items_case", available_now=True,
+                             checkpoint=str(tmp_path / "ckpt"))
+    drain(q, 600)
+    board = KeyedTable(spark, str(tmp_path / "board"), ["window_end", "rn"]).read()
+    cols = ["window_end", "rn", "item_id", "clicks"]
+    got = [r.asDict() for r in board.select(*cols).collect()]
+    want = [r.asDict() for r in batch.select(*cols).collect()]
+    assert normalized_rows(got, cols) == normalized_rows(want, cols)
+
+
+def test_coupon_alert_stream_worked_case(spark, tmp_path):
+    import json
+    base = dt.datetime(2026, 5, 4, 10, 0, 0)
+    schema = "post_id long, received_at timestamp, body string"
+
+    def post(i, sec, mid, uid, evid):
+        # Made-up app event for the test.
+        body = json.dumps({"logtype": "event", "mid": mid, "uid": uid, "evid": evid, "itemid": 5})
+        return (i, base + dt.timedelta(seconds=sec), body)
+
+    rows = [post(1, 1, "m1", "u1", "coupon"), post(2, 2, "m1", "u2", "coupon"), post(3, 4, "m1", "u3", "coupon"),
+            post(4, 1, "m2", "u1", "coupon"), post(5, 2, "m2", "u2", "coupon"), post(6, 3, "m2", "u3", "coupon"),
+            post(7, 5, "m2", "u3", "clickItem")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / "b0"))
+    spark.createDataFrame([post(8, 3600, "m9", "u9", "addCart")], schema).coalesce(1).write.parquet(
+        str(tmp_path / "in" / "b1"))
+    q = (jobs.coupon_alert_stream(_stream_of(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema))
+         .writeStream.format("memory").queryName("coupon_case").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    drain(q, 600)
+    alerts = spark.table("coupon_case").collect()
+    assert {a.mid for a in alerts} == {"m1"}
+    assert all(a.uids == ["u1", "u2", "u3"] for a in alerts)
