@@ -78,7 +78,9 @@ def word_window_counts(spark: SparkSession, data_dir: str, batch_docs: int = BAT
     Output: ``window_batch, word, n``.
     """
     per_batch = word_count_per_batch(spark, data_dir, batch_docs)
-    last = _batched(spark, data_dir, batch_docs).agg(F.max("batch_id")).scalar()
+    # The last batch follows from the number of documents.
+    last = documents(spark, data_dir).select(
+        F.floor((F.count(F.lit(1)) - 1) / batch_docs).cast("long")).scalar()
     b = F.col("batch_id")
     first_w = F.ceil((b + 1) / slide_batches).cast("long") * slide_batches - 1
     spread = per_batch.withColumn(

@@ -18,9 +18,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Session setting: when a positive number, rows are spread over that many
+# partitions right after the scan.  Meant for inputs that arrive as a few
+# large unsplittable files (one Parquet row group is one scan task); it costs
+# a shuffle of the scanned columns, so inputs made of many files leave it unset.
+SCAN_REBALANCE_CONF = "tidewater.scan.rebalance"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    parts = int(spark.conf.get(SCAN_REBALANCE_CONF, "0") or 0)
+    return df.repartition(parts) if parts > 0 else df
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
