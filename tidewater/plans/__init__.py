@@ -2,15 +2,15 @@
 
 Each job reads the raw tables it needs from ``data_dir`` (``<name>.parquet``)
 and states its result as one lazy DataFrame plan.  Reference SQL for DuckDB,
-where a job's result can be stated in SQL, lives in ``plans/sql`` and is
-loaded with :func:`reference_sql`.
+where a job's result can be stated in SQL, sits beside the job modules as
+``<job>.sql`` and is loaded with :func:`reference_sql`.
 """
 
 from __future__ import annotations
 
 import os
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+SQL_DIR = os.path.dirname(__file__)
 
 
 def reference_sql(name: str) -> str:
