@@ -52,12 +52,13 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     seen so far.  ``order_col`` must be a unique integer (for example a line id).
     """
     chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), chunk_rows))
-    per_chunk = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
+    inside = Window.partitionBy("_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    windowed = chunked.withColumn("_inside", F.max(value_col).over(inside))
+    per_chunk = windowed.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
     # One row per chunk: a small table even at large scale.
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = per_chunk.select("_chunk", F.max("_cmax").over(earlier).alias("_before"))
-    inside = Window.partitionBy("_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (chunked.withColumn("_inside", F.max(value_col).over(inside))
+    return (windowed
             .join(before, "_chunk", "left")
             .withColumn(out_col, F.greatest("_inside", "_before"))
             .drop("_chunk", "_inside", "_before"))
@@ -83,7 +84,9 @@ def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequen
         out = out.withColumn(f"_in_{name}", fn[func](src).over(inside))
         summary_aggs.append(fn[func](src).alias(f"_c_{name}"))
         merge.append((name, func))
-    per_chunk = chunked.groupBy(*keys, "_chunk").agg(*summary_aggs)
+    # Summarise the windowed rows: they are already partitioned by (key, chunk),
+    # so this needs no second scan of the input and no extra exchange.
+    per_chunk = out.groupBy(*keys, "_chunk").agg(*summary_aggs)
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix_fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     prefix = per_chunk.select(*keys, "_chunk", *[
@@ -113,11 +116,12 @@ def with_previous(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence
     chunked = df.withColumn("_chunk", chunk)
     packed = F.struct(*[F.col(c) for c in carry])
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
-    last = (chunked.groupBy(*keys, "_chunk")
+    windowed = chunked.withColumn("_lag", F.lag(packed).over(inside))
+    last = (windowed.groupBy(*keys, "_chunk")
             .agg(F.max_by(packed, F.struct(*order_cols)).alias("_last")))
     over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     boundary = last.select(*keys, "_chunk", F.lag("_last").over(over_chunks).alias("_edge"))
-    return (chunked.withColumn("_lag", F.lag(packed).over(inside))
+    return (windowed
             .join(boundary, [*keys, "_chunk"], "left")
             .withColumn(out_col, F.coalesce("_lag", "_edge"))
             .drop("_chunk", "_lag", "_edge"))
@@ -130,11 +134,12 @@ def with_next(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str
     chunked = df.withColumn("_chunk", chunk)
     packed = F.struct(*[F.col(c) for c in carry])
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
-    first = (chunked.groupBy(*keys, "_chunk")
+    windowed = chunked.withColumn("_lead", F.lead(packed).over(inside))
+    first = (windowed.groupBy(*keys, "_chunk")
              .agg(F.min_by(packed, F.struct(*order_cols)).alias("_first")))
     over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     boundary = first.select(*keys, "_chunk", F.lead("_first").over(over_chunks).alias("_edge"))
-    return (chunked.withColumn("_lead", F.lead(packed).over(inside))
+    return (windowed
             .join(boundary, [*keys, "_chunk"], "left")
             .withColumn(out_col, F.coalesce("_lead", "_edge"))
             .drop("_chunk", "_lead", "_edge"))
