@@ -28,3 +28,26 @@ def test_documents_carry_metadata(spark):
     docs = read_documents(spark, os.path.join(data_root(), "sf0.001"), "student_docs", "stu_id")
     row = docs.select("_index", "_type", "_id", "stu_id").first()
     assert (row._index, row._type, row._id) == ("student_docs", "_doc", str(row.stu_id))
+
+
+def test_window_apply_and_map_partitions(spark):
+    import datetime as dt
+
+    from tidewater.functions.udf import map_partitions, window_apply
+    base = dt.datetime(2026, 5, 4)
+    rows = [("a", base + dt.timedelta(seconds=s), float(s)) for s in (0, 1, 2, 6, 7)]
+    df = spark.createDataFrame(rows, "id string, ts timestamp, vc double")
+
+    def spread(pdf):
+        return pd.DataFrame({"id": [pdf["id"].iloc[0]], "window_start": [pdf["window_start"].iloc[0]],
+                             "spread": [pdf["vc"].max() - pdf["vc"].min()]})
+
+    out = window_apply(df, "id", "ts", "5 seconds", spread, "id string, window_start timestamp, spread double")
+    assert sorted(r.spread for r in out.collect()) == [1.0, 2.0]
+
+    def double(frames):
+        for pdf in frames:
+            yield pdf.assign(vc=pdf["vc"] * 2)
+
+    doubled = map_partitions(df, double, df.schema)
+    assert sorted(r.vc for r in doubled.collect()) == [0.0, 2.0, 4.0, 12.0, 14.0]

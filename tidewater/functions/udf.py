@@ -46,3 +46,30 @@ def city_remark_udaf():
 def register_sql_functions(spark: SparkSession) -> None:
     """Register the functions above for ``spark.sql`` (``city_remark(city_name)``)."""
     spark.udf.register("city_remark", city_remark_udaf())
+
+
+def window_apply(df, keys, ts_col: str, size, fn, schema):
+    """Run ``fn(pandas_frame) -> pandas_frame`` on every (key, tumbling window) group.
+
+    The frame passed to ``fn`` holds one key's rows of one window plus
+    ``window_start`` and ``window_end``; groups are bounded by a window's worth
+    of one key's rows.  Use built-in aggregates where they suffice.
+    """
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.time import parse_duration
+
+    secs = parse_duration(size)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    idx = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(secs * 1_000_000)).cast("long")
+    framed = (df.withColumn("window_start", F.timestamp_micros(idx * F.lit(secs * 1_000_000)))
+              .withColumn("window_end", F.timestamp_micros((idx + 1) * F.lit(secs * 1_000_000))))
+    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+
+
+def map_partitions(df, fn, schema):
+    """Run ``fn(iterator of pandas frames) -> iterator of frames`` once per partition.
+
+    For per-partition resources, such as one client connection per task.
+    """
+    return df.mapInPandas(fn, schema)
