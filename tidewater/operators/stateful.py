@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import parse_duration
-from tidewater.operators.order import prefix_max_before, time_chunk, with_next, with_previous
+from tidewater.operators.order import (DAY_SECONDS, prefix_max_before, time_chunk, with_next,
+                                       with_previous)
 from tidewater.operators.windows import pane_index
 
 MICROS = 1_000_000
@@ -132,7 +133,7 @@ def keyed_timers(df: DataFrame, key: str, ts_col: str, after) -> DataFrame:
 
 
 def rising_alarm(readings: DataFrame, key: str, ts_col: str, tie_col: str, value_col: str,
-                 duration) -> DataFrame:
+                 duration, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """Alarms for levels that keep rising for ``duration`` of event time.
 
     Per key in ``(ts, tie)`` order a run starts at the first reading and at
@@ -143,12 +144,12 @@ def rising_alarm(readings: DataFrame, key: str, ts_col: str, tie_col: str, value
     Output: ``key, run_start, alarm_ts``.
     """
     secs = parse_duration(duration)
-    chunk = time_chunk(F.col(ts_col))
+    chunk = time_chunk(F.col(ts_col), chunk_seconds)
     order = [ts_col, tie_col]
     prev = with_previous(readings, key, order, chunk, [value_col], "_prev")
     starts = prev.filter(F.col("_prev").isNull() | (F.col(value_col) <= F.col(f"_prev.{value_col}")))
-    runs = with_next(starts.select(key, ts_col, tie_col), key, order, time_chunk(F.col(ts_col)),
-                     [ts_col], "_next")
+    runs = with_next(starts.select(key, ts_col, tie_col), key, order,
+                     time_chunk(F.col(ts_col), chunk_seconds), [ts_col], "_next")
     alarm_ts = F.col(ts_col) + F.make_dt_interval(secs=F.lit(secs))
     return (runs.filter(F.col("_next").isNull() | (F.col(f"_next.{ts_col}") > alarm_ts))
             .select(key, F.col(ts_col).alias("run_start"), alarm_ts.alias("alarm_ts")))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import parse_duration
-from tidewater.operators.order import (DEFAULT_CHUNK_ROWS, chunk_of, running_per_key,
-                                       time_chunk, with_previous)
+from tidewater.operators.order import (DAY_SECONDS, DEFAULT_CHUNK_ROWS, chunk_of,
+                                       running_per_key, time_chunk, with_previous)
 
 MICROS = 1_000_000
 
@@ -103,7 +103,8 @@ def tumbling_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
                       *names)
 
 
-def sessions(df: DataFrame, keys: Sequence[str] | str, ts_col: str, gap) -> DataFrame:
+def sessions(df: DataFrame, keys: Sequence[str] | str, ts_col: str, gap,
+             chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """Activity sessions: a new session starts where the gap to the previous row exceeds ``gap``.
 
     Rows exactly ``gap`` apart share a session, and a session ends ``gap``
@@ -117,13 +118,13 @@ def sessions(df: DataFrame, keys: Sequence[str] | str, ts_col: str, gap) -> Data
     gap_s = parse_duration(gap)
     gap_us = gap_s * MICROS
     points = df.groupBy(*keys, ts_col).agg(F.count(F.lit(1)).alias("_n"))
-    chunk = time_chunk(F.col(ts_col))
+    chunk = time_chunk(F.col(ts_col), chunk_seconds)
     with_prev = with_previous(points, keys, ts_col, chunk, [ts_col], "_prev")
     starts = with_prev.withColumn(
         "_start", (F.col("_prev").isNull()
                    | (F.unix_micros(F.col(ts_col)) - F.unix_micros(F.col(f"_prev.{ts_col}")) > gap_us)
                    ).cast("int"))
-    numbered = running_per_key(starts, keys, ts_col, time_chunk(F.col(ts_col)),
+    numbered = running_per_key(starts, keys, ts_col, time_chunk(F.col(ts_col), chunk_seconds),
                                {"_sid": ("sum", "_start")})
     out = numbered.groupBy(*keys, "_sid").agg(
         F.min(ts_col).alias("session_start"), F.max(ts_col).alias("_last"),
