@@ -32,9 +32,21 @@ def _day(value) -> dt_mod.date:
 
 # ------------------------------------------------------------------ app logs
 
-def app_posts(spark: SparkSession, data_dir: str) -> Parsed:
-    """Parsed app posts (rows with kind and variant body, and invalid bodies)."""
-    return parse_app_posts(read_table(spark, data_dir, "app_posts"))
+def app_posts(spark: SparkSession, data_dir: str, days: list | None = None) -> Parsed:
+    """Parsed app posts (rows with kind and variant body, and invalid bodies).
+
+    With ``days``, only posts received on those UTC days are read: the range
+    predicate on the raw receive time reaches the Parquet scan, so row groups
+    of other days are skipped by their statistics.
+    """
+    raw = read_table(spark, data_dir, "app_posts")
+    if days:
+        first, last = min(days), max(days)
+        start = dt_mod.datetime.combine(first, dt_mod.time())
+        end = dt_mod.datetime.combine(last + dt_mod.timedelta(days=1), dt_mod.time())
+        raw = raw.filter((F.col("received_at") >= F.lit(start).cast(raw.schema["received_at"].dataType))
+                         & (F.col("received_at") < F.lit(end).cast(raw.schema["received_at"].dataType)))
+    return parse_app_posts(raw)
 
 
 def route_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +72,14 @@ def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dau_of(spark: SparkSession, data_dir: str, days: list) -> DataFrame:
-    starts = ingest_startup_logs(spark, data_dir).filter(F.col("log_date").isin(*days))
+    starts = startup_logs(app_posts(spark, data_dir, days)).filter(F.col("log_date").isin(*days))
     return first_per_key(starts, ["log_date", "mid"], ["ts", "post_id"], ["log_hour"])
 
 
 def dau_total(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame:
     """Distinct devices with a startup on ``dt``: one row ``dt, dau``."""
     day = _day(dt)
-    starts = ingest_startup_logs(spark, data_dir).filter(F.col("log_date") == F.lit(day))
+    starts = startup_logs(app_posts(spark, data_dir, [day])).filter(F.col("log_date") == F.lit(day))
     return starts.agg(F.count_distinct("mid").alias("dau")).select(
         F.lit(day).alias("dt"), F.col("dau").cast("long"))
 
