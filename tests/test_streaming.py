@@ -37,7 +37,9 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-def test_daily_active_stream_equals_batch(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_active_stream_equals_batch(spark, scale, tmp_path):
+    small_dir = os.path.join(data_root(), scale)
     posts = read_table(spark, small_dir, "app_posts")
     folder = _replay_folder(posts, str(tmp_path / "in"), "post_id", 4)
     q = jobs.start_daily_active(_stream_of(spark, folder, posts.schema), str(tmp_path / "dau"),
