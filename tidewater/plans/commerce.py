@@ -115,12 +115,18 @@ def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s:
                   min_users: int = 3) -> DataFrame:
     """Devices where at least ``min_users`` users take coupons in a window without any item click.
 
-    Rows are gathered per device and 3-second pane first, then panes are
-    spread over the windows holding them; lists per window hold one device's
-    30 seconds of activity.  The latest alert of each (device, minute) wins.
+    Events are gathered once per device and 3-second pane.  Candidate
+    windows (at least ``min_users`` distinct coupon users) are found from the
+    panes' small coupon-user sets alone; only panes of candidate windows are
+    then spread over their windows with their full event lists, so the ten-fold
+    window expansion of event lists happens only where an alert is possible
+    (the candidate branch re-reads the events for its compact aggregate).  A
+    window's lists hold one device's 30 seconds of activity.  The latest
+    alert of each (device, minute) wins.
     Output: ``mid, alert_minute, uids, item_ids, events, ts``.
     """
     events = ingest_event_logs(spark, data_dir)
+    n_windows = size_s // slide_s
     coupon = F.col("evid") == "coupon"
     panes = events.groupBy("mid", pane_index(F.col("ts"), slide_s).alias("_p")).agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("_u"),
@@ -128,8 +134,16 @@ def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s:
         # Every row's evid, nulls included (collect_list alone would skip them).
         F.collect_list(F.struct("evid")).alias("_e"),
         F.max((F.col("evid") == "clickItem").cast("int")).alias("_click"))
-    n_windows = size_s // slide_s
-    spread = panes.withColumn("_k", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n_windows)))
+    candidates = (panes.filter(F.size("_u") > 0).select("mid", "_p", "_u")
+                  .withColumn("_k", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n_windows)))
+                  .groupBy("mid", "_k").agg(F.array_distinct(F.flatten(F.collect_list("_u"))).alias("_cu"))
+                  .filter(F.size("_cu") >= min_users)
+                  .select("mid", "_k"))
+    needed = (candidates.withColumn("_p", F.explode(F.sequence(F.col("_k") - n_windows, F.col("_k") - 1)))
+              .select("mid", "_p").distinct())
+    spread = (panes.join(needed, ["mid", "_p"], "left_semi")
+              .withColumn("_k", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n_windows)))
+              .join(candidates, ["mid", "_k"], "left_semi"))
     windows = spread.groupBy("mid", "_k").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_u")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_i")))).alias("item_ids"),
