@@ -217,3 +217,19 @@ def test_coupon_alert_stream_worked_case(spark, tmp_path):
     alerts = spark.table("coupon_case").collect()
     assert {a.mid for a in alerts} == {"m1"}
     assert all(a.uids == ["u1", "u2", "u3"] for a in alerts)
+
+
+def test_routed_posts_archived_by_day(spark, small_dir, tmp_path):
+    from tidewater.sinks.text import archive_logs
+    posts = read_table(spark, small_dir, "app_posts")
+    folder = _replay_folder(posts, str(tmp_path / "in"), "post_id", 2)
+    routed = jobs.route_posts_stream(_stream_of(spark, folder, posts.schema))
+    q = archive_logs(routed, str(tmp_path / "archive"), str(tmp_path / "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    archived = spark.read.text(str(tmp_path / "archive"))
+    assert archived.count() == commerce.route_app_logs(spark, small_dir).count()
+    days = {str(r.dt) for r in archived.select("dt").distinct().collect()}
+    expected = {str(r[0]) for r in commerce.ingest_startup_logs(spark, small_dir).select("log_date")
+                .union(commerce.ingest_event_logs(spark, small_dir).select("log_date")).distinct().collect()}
+    assert days == expected
