@@ -105,3 +105,27 @@ def test_rising_alarm_across_chunks(spark):
                 if j + 1 == len(starts) or starts[j + 1] > s + 5:
                     want.append((k, s))
         assert got == sorted(want)
+
+
+def test_sliding_top_n_prunes_exactly(spark):
+    from tidewater.operators.ranking import top_n
+    from tidewater.operators.windows import sliding_top_n, sliding_window_agg
+    for seed in range(3):
+        rng = random.Random(seed)
+        keys = ["k%02d" % i for i in range(30)]
+        weights = [40, 25, 12] + [1] * 27
+        rows = []
+        for i in range(400):
+            t = i * 2 + rng.randint(0, 30)
+            wm = t + rng.choice([-40, -5, 0, 0, 0, 10])
+            rows.append((rng.choices(keys, weights)[0], t, wm))
+        df = spark.createDataFrame(rows, "k string, t long, w long").select(
+            "k", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("w").alias("wm"))
+        for size, slide in ((60, 10), (25, 10)):
+            got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"), heavy_keys=2)
+            full = sliding_window_agg(df, "k", "ts", size, slide, {"clicks": ("count", None)},
+                                      watermark=F.col("wm"))
+            want = top_n(full, "window_end", [F.col("clicks").desc(), F.col("k").asc()], 3)
+            cols = ["window_end", "rn", "k", "clicks"]
+            assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+                sorted(tuple(r) for r in want.select(*cols).collect())

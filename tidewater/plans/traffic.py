@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ingest import Parsed, parse_access_log, parse_behavior
-from tidewater.operators.ranking import render_report, top_n
+from tidewater.operators.ranking import render_report
 from tidewater.operators.sets import connect_map
 from tidewater.operators.stateful import arrival_watermark
-from tidewater.operators.windows import sliding_window_agg, tumbling_window_agg
+from tidewater.operators.windows import sliding_top_n, tumbling_window_agg
 from tidewater.sources.files import read_table
 
 
@@ -43,11 +43,6 @@ def ingest_access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log(spark, data_dir).rejects
 
 
-def _leaderboard(counts: DataFrame, key: str, n: int) -> DataFrame:
-    ranked = top_n(counts, "window_end", [F.col("clicks").desc(), F.col(key).asc()], n)
-    return ranked.select("window_end", "rn", key, "clicks")
-
-
 def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes",
               n: int = 3) -> DataFrame:
     """Most viewed items per sliding window: ``window_end, rn, item_id, clicks``.
@@ -57,8 +52,8 @@ def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minute
     window are kept (ties by item id).
     """
     views = ingest_behavior(spark, data_dir).filter(F.col("behavior") == "pv")
-    counts = sliding_window_agg(views, "item_id", "ts", size, slide, {"clicks": ("count", None)})
-    return _leaderboard(counts, "item_id", n)
+    return sliding_top_n(views, "item_id", "ts", size, slide, n).select(
+        "window_end", "rn", "item_id", "clicks")
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes",
@@ -71,9 +66,8 @@ def hot_items_stream(spark: SparkSession, data_dir: str, size="1 hour", slide="5
     rows = ingest_behavior(spark, data_dir)
     # Watermarks come from all valid lines; only pv lines are counted.
     marked = arrival_watermark(rows, "line_id", "ts", 0).filter(F.col("behavior") == "pv")
-    counts = sliding_window_agg(marked, "item_id", "ts", size, slide, {"clicks": ("count", None)},
-                                watermark=F.col("watermark"))
-    return _leaderboard(counts, "item_id", n)
+    return sliding_top_n(marked, "item_id", "ts", size, slide, n, watermark=F.col("watermark")).select(
+        "window_end", "rn", "item_id", "clicks")
 
 
 def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes",
@@ -90,9 +84,8 @@ def hot_urls(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 sec
     """Most requested URLs per sliding window with delayed watermark: ``window_end, rn, url, clicks``."""
     rows = ingest_access_log(spark, data_dir)
     marked = arrival_watermark(rows, "line_id", "event_time", delay)
-    counts = sliding_window_agg(marked, "url", "event_time", size, slide,
-                                {"clicks": ("count", None)}, watermark=F.col("watermark"))
-    return _leaderboard(counts, "url", n)
+    return sliding_top_n(marked, "url", "event_time", size, slide, n, watermark=F.col("watermark")).select(
+        "window_end", "rn", "url", "clicks")
 
 
 def page_views(spark: SparkSession, data_dir: str, size="1 hour") -> DataFrame:
