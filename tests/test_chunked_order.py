@@ -122,7 +122,8 @@ def test_sliding_top_n_prunes_exactly(spark):
         df = spark.createDataFrame(rows, "k string, t long, w long").select(
             "k", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("w").alias("wm"))
         for size, slide in ((60, 10), (25, 10)):
-            got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"), heavy_keys=2)
+            got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"), heavy_keys=2,
+                                prune_from=1)
             full = sliding_window_agg(df, "k", "ts", size, slide, {"clicks": ("count", None)},
                                       watermark=F.col("wm"))
             want = top_n(full, "window_end", [F.col("clicks").desc(), F.col("k").asc()], 3)

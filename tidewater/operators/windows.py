@@ -179,7 +179,7 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str] | str, order_col: s
 
 def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
                   count_col: str = "clicks", watermark: Column | None = None,
-                  heavy_keys: int = 64) -> DataFrame:
+                  heavy_keys: int = 64, prune_from: int = 24) -> DataFrame:
     """The ``n`` most frequent keys per sliding window, ties by key ascending.
 
     Exact, but without copying every rare key into every window it touches:
@@ -195,12 +195,22 @@ def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
     4. the surviving groups are spread over their windows and ranked with
        the heavy keys.
 
-    ``watermark`` gives each row's watermark as in ``sliding_window_agg``.
-    Output: ``window_start, window_end, rn, key, count_col``.
+    Pruning costs a second pass over the input (for the heavy keys) and a
+    few small window passes; it pays off when each pane reaches many windows.
+    Below ``prune_from`` windows per pane the pane totals are expanded
+    directly.  ``watermark`` gives each row's watermark as in
+    ``sliding_window_agg``.  Output: ``window_start, window_end, rn, key, count_col``.
     """
     from pyspark.sql import Window
 
+    from tidewater.operators.ranking import top_n
+
     size_s, slide_s = parse_duration(size), parse_duration(slide)
+    if -(-size_s // slide_s) < prune_from:
+        counts = sliding_window_agg(df, key, ts_col, size, slide, {count_col: ("count", None)},
+                                    watermark=watermark)
+        ranked = top_n(counts, "window_end", [F.col(count_col).desc(), F.col(key).asc()], n)
+        return ranked.select("window_start", "window_end", "rn", key, count_col)
     pane_s = math.gcd(size_s, slide_s)
     per_pane = size_s // pane_s            # panes in a window
     reach = size_s // slide_s + (1 if size_s % slide_s else 0)  # windows through one pane, at most
