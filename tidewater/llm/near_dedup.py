@@ -7,8 +7,8 @@
 2. Each node is compared with the leader (smallest id) it shares most buckets
    with.  That joins most of every group without listing its pairs.
 3. What may be missing are links between different components that share a
-   bucket.  Their members' signatures are compared block by block; each node's
-   likeliest partner comes first, then all that are left.
+   bucket.  The nodes that follow one leader are compared in blocks, signatures
+   first and then the sets, and only one link to each other component comes out.
 
 Links always rest on the full sets.  Components come from alternating stars.
 """
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.sieve import bitmap_of, may_match
 from tidewater.llm.storage import stored
-from tidewater.llm.words import mix, shingle_sets, word_blocks
+from tidewater.llm.words import joined_bytes, mix, shingle_sets, whole_groups, word_blocks
 from tidewater.sources.files import read_table
 
 BANDS, ROWS = 40, 5
-BLOCK = 256  # nodes whose signatures are compared with those of another block at once
+BLOCK = 250_000  # shingles of the nodes that are compared with another such block at once
 MARGIN = 0.15  # five standard deviations of a similarity estimated from 200 minima
 
 
@@ -49,7 +49,7 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles``, a 128-bit digest of the set, bucket keys and one byte of each minimum."""
+    """``doc_id, n_shingles``, a 128-bit digest of the set, and the keys of its buckets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -59,14 +59,12 @@ def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
                 sets = list(shingle_sets(block, shingle_words))
                 sizes = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(sizes)
-                keys, short = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), BANDS * ROWS), np.uint8)
+                keys = np.zeros((len(sets), BANDS), np.uint64)
                 first, second = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
                 if len(full):
                     some = [sets[i] for i in full]
-                    minima = _minima(some)
-                    rows = minima.reshape(len(full), BANDS, ROWS).astype(np.uint64)
+                    rows = _minima(some).reshape(len(full), BANDS, ROWS).astype(np.uint64)
                     keys[full] = mix(mix((rows * factors).sum(axis=2)) + numbers)
-                    short[full] = minima >> np.uint32(3)
                     flat, starts = np.concatenate(some), np.cumsum([0, *sizes[full]])[:-1]
                     first[full] = np.add.reduceat(flat, starts)
                     second[full] = np.add.reduceat(mix(flat), starts)
@@ -74,25 +72,31 @@ def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
                     batch.column("doc_id").slice(block.row, len(block)), pa.array(sizes),
                     pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
-                                             pa.array(keys.ravel().view(np.int64))),
-                    pa.array([row.tobytes() for row in short], pa.binary())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "signature"])
+                                             pa.array(keys.ravel().view(np.int64)))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
 
     return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, "
-                                  "buckets array<long>, signature binary")
+                                  "buckets array<long>")
 
 
 def shingle_tables(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, shingles``: the sorted 64-bit hashes of each text's shingles."""
+    """Of each text that has words: the sorted 64-bit hashes of its shingles, and a byte of each minimum."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), fold_case=True):
-                sets = [s.tobytes() for s in shingle_sets(block, shingle_words)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.row, len(block)),
-                                                  pa.array(sets, pa.binary())], ["node", "shingles"])
+                sets = list(shingle_sets(block, shingle_words))
+                full = [i for i, s in enumerate(sets) if len(s)]
+                if not full:
+                    continue
+                sets = [sets[i] for i in full]
+                marks = (_minima(sets) >> np.uint32(3)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(np.array(full) + block.row)), pa.array([len(s) for s in sets]),
+                    pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([m.tobytes() for m in marks], pa.binary())],
+                    ["node", "n_shingles", "shingles", "signature"])
 
-    return texts.mapInArrow(write, "node long, shingles binary")
+    return texts.mapInArrow(write, "node long, n_shingles long, shingles binary, signature binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,60 +112,70 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(both) - common) and len(both) > 0)
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    needed = may_match(sets, "node", bitmap_of(nodes, "node"))
-    found = pairs.join(needed.toDF("a", "set_a"), "a").join(needed.toDF("b", "set_b"), "b")
+    found = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return found.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long").distinct()
 
 
-def unlinked_pairs(members: DataFrame, labels: DataFrame, signed: DataFrame, percent: int, likeliest: bool) -> DataFrame:
-    """Pairs of nodes in one bucket but different components whose signatures allow a link.
-
-    With ``likeliest``, only the best partner of each node outside its bucket's
-    main component.  Buckets are cut into blocks of nodes; a row holds two blocks.
+def _missing_links(block: pa.Table, percent: int) -> tuple[list[int], list[int]]:
+    """Links between components within one block of rows: for each node, one to each other component."""
+    few, parts, nodes = (block[c].to_numpy() for c in ("few", "component", "node"))
+    offsets, data = joined_bytes(block["shingles"])
+    marks = joined_bytes(block["signature"])[1].reshape(len(nodes), -1)
+    starts, sizes = offsets[:-1] // 8, np.diff(offsets) // 8
+    places = np.unique(data.view(np.uint64), return_inverse=True)[1]
+    own = np.zeros(len(places), bool)
+    a, b = [], []
+    for i in np.flatnonzero(few):
+        alike = (marks == marks[i]).mean(axis=1) >= percent / 100 - MARGIN
+        alike &= parts != parts[i]
+        if not alike.any():
+            continue
+        mine = places[starts[i]:starts[i] + sizes[i]]
+        own[mine] = True
+        common = np.add.reduceat(own[places].astype(np.int64), starts)
+        own[mine] = False
+        linked = np.flatnonzero(alike & (100 * common >= percent * (sizes + sizes[i] - common)))
+        linked = linked[np.unique(parts[linked], return_index=True)[1]]
+        a += [nodes[i]] * len(linked)
+        b += nodes[linked].tolist()
+    return a, b
+
+
+def missing_links(followers: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components among the nodes that follow one leader.
+
+    ``followers`` (``leader, node, tried``) says which pairs of node and leader
+    have been compared.  Nodes of a leader's main component are only compared
+    with others.  A large following is cut into parts, and each two parts meet.
     """
-    least = percent / 100 - MARGIN
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def opened(column: pa.ListArray) -> tuple:
-            flat = column.flatten()
-            rows = np.frombuffer(b"".join(flat.field("signature").to_pylist()), np.uint8)
-            return (np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]), flat.field("node").to_numpy(),
-                    flat.field("component").to_numpy(), flat.field("n_shingles").to_numpy().astype(float),
-                    rows.reshape(-1, BANDS * ROWS))
-
-        for batch in batches:
-            at, nodes, parts, sizes, marks = opened(batch.column("few"))
-            at2, nodes2, parts2, sizes2, marks2 = opened(batch.column("block"))
-            out_a, out_b = [nodes[:0]], [nodes[:0]]
-            for i in range(len(batch)):
-                x, y = slice(at[i], at[i + 1]), slice(at2[i], at2[i + 1])
-                alike = (marks[x, None] == marks2[None, y]).mean(axis=2)
-                ratio = sizes[x, None] / sizes2[None, y]
-                open_ = (parts[x, None] != parts2[None, y]) & (np.minimum(ratio, 1 / ratio) * 100 >= percent - 1e-6)
-                alike[~open_] = 0
-                if likeliest:
-                    best = alike.argmax(axis=1)
-                    a = np.flatnonzero(alike[np.arange(len(best)), best] >= least)
-                    b = best[a]
-                else:
-                    a, b = np.nonzero(alike >= least)
-                out_a.append(nodes[x][a])
-                out_b.append(nodes2[y][b])
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
-
-    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = labelled.groupBy("bucket", "component").count()
-    open_buckets = parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"),
-                                               F.sum("count").alias("nodes"), F.count("*").alias("parts"))
-    open_buckets = open_buckets.where("parts > 1").select("bucket", "main.component", "nodes").toDF("bucket", "main", "nodes")
-    rows = labelled.join(open_buckets, "bucket").join(signed, "node")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("nodes") / BLOCK)))
-    packed = F.collect_list(F.struct("node", "component", "n_shingles", "signature"))
-    blocks = rows.groupBy("bucket", "part").agg(packed.alias("block")).drop("part")
-    few = rows.where("component <> main").groupBy("bucket", "part").agg(packed.alias("few")).drop("part")
-    return few.join(blocks, "bucket").select("few", "block").mapInArrow(compare, "a long, b long").distinct()
+        for table in whole_groups(batches, "block"):
+            keys = table["block"].to_numpy()
+            cuts = np.append(np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)), len(keys))
+            a, b = [], []
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                more_a, more_b = _missing_links(table.slice(start, end - start), percent)
+                a += more_a
+                b += more_b
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    sizes = sets.select("node", "n_shingles")
+    rows = followers.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = rows.join(sizes, "node")
+    parts = rows.groupBy("leader", "component").agg(
+        F.count("*").alias("nodes"), F.sum("n_shingles").alias("shingles"), F.min("tried").alias("tried"))
+    mixed = parts.groupBy("leader").agg(
+        F.max_by("component", "nodes").alias("main"), F.count("*").alias("parts"), F.sum("nodes").alias("nodes"),
+        F.ceil(F.sum("shingles") / BLOCK).alias("cuts"), F.min("tried").alias("tried"))
+    mixed = mixed.where("parts > 1 AND NOT (nodes = 2 AND tried)").select("leader", "main", "cuts")
+    rows = rows.join(mixed, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "cuts"))
+    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
+    rows = rows.select("leader", "node", "component", (F.col("component") != F.col("main")).alias("few"), "part",
+                       other.alias("other"))
+    pair = F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other"))
+    rows = rows.select(pair.alias("block"), "node", "component", "few").join(sets.drop("n_shingles"), "node")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -188,21 +202,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = stored(members, "members")
     tables = may_match(texts, "doc_id", bitmap_of(members, "node"))
     tables = stored(shingle_tables(tables, shingle_words), "shingles")
-    marks = may_match(nodes.select("node", "n_shingles", "signature"), "node", bitmap_of(members, "node"))
-    marks = stored(marks, "marks")
-
-    led = members.where("node <> leader").groupBy("node", "leader").count()
-    pairs = led.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
-    pairs = stored(pairs.toDF("a", "b"), "pairs")
-    labels = connected_components(confirmed(pairs, tables, percent))
-    tried = pairs
-    for likeliest in (True, False):
-        pairs = unlinked_pairs(members.select("bucket", "node"), labels, marks, percent, likeliest)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = stored(confirmed(pairs, tables, percent), "links")
-        if not links.isEmpty():
-            labels = connected_components(labels.toDF("a", "b").union(links))
-        tried = tried.union(pairs)
+
+    followers = members.groupBy("leader", "node").count()
+    best = followers.where("node <> leader").groupBy("node").agg(
+        F.max_by("leader", F.struct("count", -F.col("leader"))).alias("best"))
+    followers = followers.join(best, "node", "left").select(
+        "leader", "node", ((F.col("leader") == F.col("best")) | (F.col("leader") == F.col("node"))).alias("tried"))
+    followers = stored(followers, "followers")
+    pairs = followers.where("tried AND node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    labels = connected_components(confirmed(pairs, tables.select("node", "shingles"), percent))
+    links = missing_links(followers, labels, tables, percent)
+    labels = connected_components(labels.toDF("a", "b").union(links))
 
     found = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b"], "left")
     found = found.join(labels, "node", "left")

@@ -27,7 +27,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import Block, mix, ngrams, within_rows, word_blocks
+from tidewater.llm.words import Block, joined_bytes, mix, ngrams, whole_groups, within_rows, word_blocks
 from tidewater.sources.files import read_table
 
 GRAM = 8
@@ -160,19 +160,14 @@ def candidate_windows(texts: DataFrame, window: int, bits: int, sketch: Broadcas
     return texts.mapInArrow(find, _RUN)
 
 
-def _spans(batch: pa.Table, window: int) -> pa.RecordBatch:
+def _spans(rows_in: pa.Table, window: int) -> pa.RecordBatch:
     """Word ranges covered by windows that occur at least twice under their key."""
-    batch = batch.combine_chunks()
-    known = batch["known"].to_numpy()
-    windows = batch["windows"].combine_chunks()
-    windows = windows.chunk(0) if isinstance(windows, pa.ChunkedArray) else windows
-    offsets = np.frombuffer(windows.buffers()[1], np.int32)[windows.offset:windows.offset + len(windows) + 1]
-    data = windows.buffers()[2]
-    hashes = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].copy().view(np.uint64) if data else np.zeros(0, np.uint64)
-    counts = np.diff(offsets) // 8
+    known = rows_in["known"].to_numpy()
+    offsets, data = joined_bytes(rows_in["windows"])
+    hashes, counts = data.view(np.uint64), np.diff(offsets) // 8
     row = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    keys = batch["key"].to_numpy()[row]
+    keys = rows_in["key"].to_numpy()[row]
     order = np.lexsort((hashes, keys))
     same = (hashes[order][1:] == hashes[order][:-1]) & (keys[order][1:] == keys[order][:-1])
     repeated = np.zeros(len(row), bool)
@@ -184,11 +179,12 @@ def _spans(batch: pa.Table, window: int) -> pa.RecordBatch:
     first, end = _runs(breaks)
     sure = np.flatnonzero(known)
     rows = np.concatenate([row[first], sure])
-    start = batch["start"].to_numpy()[rows] + np.concatenate([within[first], np.zeros(len(sure), np.int64)])
+    start = rows_in["start"].to_numpy()[rows] + np.concatenate([within[first], np.zeros(len(sure), np.int64)])
     length = np.concatenate([end - first, known[sure]]) + window - 1
     at = pa.array(rows)
     return pa.RecordBatch.from_arrays(
-        [batch["doc_id"].combine_chunks().take(at), batch["text_hash"].combine_chunks().take(at),
+        [pa.array(rows_in["doc_id"].take(at).to_pylist(), pa.int64()),
+         pa.array(rows_in["text_hash"].take(at).to_numpy()),
          pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32))],
         ["doc_id", "text_hash", "start", "end"])
 
@@ -197,18 +193,8 @@ def repeated_spans(candidates: DataFrame, window: int) -> DataFrame:
     """Exact second pass: the word ranges ``start`` to ``end`` that repeated windows cover."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # rows of the last key, which the next batch may continue
-        for batch in batches:
-            keys = batch.column("key").to_numpy()
-            if not len(keys):
-                continue
-            last = int(np.searchsorted(keys, keys[-1]))
-            if last or (held and held[0].column("key")[0].as_py() != keys[0]):
-                yield _spans(pa.Table.from_batches([*held, batch.slice(0, last)]), window)
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield _spans(pa.Table.from_batches(held), window)
+        for rows in whole_groups(batches, "key"):
+            yield _spans(rows, window)
 
     grouped = candidates.repartition("key").sortWithinPartitions("key")
     return grouped.mapInArrow(resolve, "doc_id long, text_hash long, start int, end int")

@@ -55,9 +55,10 @@ def _byte_values(fold_case: bool, seed: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _separators(extra: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(b" \t\n\x0b\x0c\r" + extra)] = True
+def _kinds(separators: bytes, marks: bytes) -> np.ndarray:
+    table = np.ones(256, np.uint8)
+    table[list(marks)] = 2
+    table[list(b" \t\n\x0b\x0c\r" + separators)] = 0
     return table
 
 
@@ -114,35 +115,38 @@ def byte_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = stop
 
 
-def word_blocks(column: pa.Array, fold_case: bool = False, separators: bytes = b"",
+def word_blocks(column: pa.Array, fold_case: bool = False, separators: bytes = b"", marks: bytes = b"",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Find the words of a string column, block by block.
 
-    ``separators`` are further ASCII bytes that divide words, such as punctuation.
+    ``separators`` are further ASCII bytes that divide words, such as punctuation;
+    runs of ``marks`` are words of their own.
     """
-    table = _separators(separators)
+    table = _kinds(separators, marks)
     for row, offsets, data in byte_blocks(column, block_bytes):
-        gap = table[data]
+        kind = table[data]
         inner = offsets[:-1][offsets[:-1] < len(data)]
-        begins = ~gap
-        begins[1:] &= gap[:-1]
-        begins[inner] = ~gap[inner]      # a row's first byte never continues the row before
-        closes = ~gap
-        closes[:-1] &= gap[1:]
-        last = inner[inner > 0] - 1
-        closes[last] = ~gap[last]
+        begins = kind > 0
+        closes = begins.copy()
+        change = kind[1:] != kind[:-1]
+        change[inner[inner > 0] - 1] = True     # a row never continues the row before
+        begins[1:] &= change
+        closes[:-1] &= change
         starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
         yield Block(row, data, offsets, starts, ends, np.searchsorted(starts, offsets), fold_case)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every ``n`` consecutive word hashes (those across rows included)."""
-    count = len(hashes) - n + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
+    starts = np.arange(max(len(hashes) - n + 1, 0))
+    return sequences(hashes, starts, starts + n)
+
+
+def sequences(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of word hashes; equal word sequences have equal ones."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _power_table(len(hashes))[:len(hashes)], out=sums[1:])
-    return mix((sums[n:] - sums[:-n]) * _power_table(len(hashes), -1)[:count])
+    return mix((sums[ends] - sums[starts]) * _power_table(len(hashes) + 1, -1)[starts])
 
 
 def within_rows(first: np.ndarray, n: int, count: int) -> np.ndarray:
@@ -172,3 +176,29 @@ def shingle_sets(block: Block, n: int) -> Iterator[np.ndarray]:
             yield ngrams(words[a:b], b - a)
         else:
             yield words[:0]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``column`` so that no group is divided between two tables."""
+    held: list[pa.RecordBatch] = []  # rows of the last group, which the next batch may continue
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(column).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[0].column(column)[0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and contents of a binary column without nulls."""
+    column = column.combine_chunks()
+    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return (offsets - offsets[0]).astype(np.int64), data[offsets[0]:offsets[-1]].copy()
