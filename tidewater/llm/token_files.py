@@ -6,13 +6,14 @@ reader skip the stripes and row groups without the documents it looks for, and
 stripes can be read in parallel.
 
 Encoding is fast because texts fall apart into pieces (white space and the word
-after it) that a byte-level tokenizer encodes independently, and a task encodes
-each distinct piece only once.
+after it, or the punctuation behind a word) that a byte-level tokenizer encodes
+independently, and a Python worker encodes each distinct piece only once.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,9 @@ PIECES = 1_000_000  # distinct pieces that a Python worker remembers
 
 _space = np.zeros(256, bool)
 _space[list(b" \t\n\x0b\x0c\r")] = True
+_stop, _letter = np.zeros(256, bool), np.zeros(256, bool)
+_stop[list(b".,;:!?")] = True
+_letter[list(string.ascii_letters.encode())] = True
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -93,6 +97,7 @@ class PieceEncoder:
             self._forget()
         space = _space[data]
         begins = space & _after_character(data)[:-1]
+        begins[1:] |= _stop[data[1:]] & _letter[data[:-1]]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data)).astype(np.int64)[:len(starts)]
