@@ -1,5 +1,7 @@
 """Keyed tables written per micro-batch, and the text writer."""
 
+import pytest
+
 from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash,
                                     replace_snapshot, upsert_table)
 from tidewater.sinks.text import write_text
@@ -50,6 +52,38 @@ def test_hash_and_snapshot(spark, tmp_path):
     assert s.read().count() == 0
 
 
+def test_unreadable_manifest_fails_the_batch(spark, tmp_path, monkeypatch):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["day", "k"], "day")
+    upsert_table(t, spark.createDataFrame([("d1", "a", 1)], SCHEMA), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.read), "json", lambda *a, **b: (_ for _ in ()).throw(OSError("timed out")))
+        with pytest.raises(OSError):
+            upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
+    upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
+    assert _rows(t) == [("d1", "a", 1), ("d2", "b", 2)]
+
+
+def test_batches_write_their_own_rows_and_merge_now_and_then(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    for batch in range(10):
+        rows = [("d", f"k{batch}", batch), ("d", "same", batch)]
+        upsert_table(t, spark.createDataFrame(rows, SCHEMA), batch)
+    _, versions = t.manifest()
+    assert [v.level for v in versions] == [1, 0, 0]
+    assert spark.read.parquet(str(tmp_path / "t" / versions[-1].version)).count() == 2
+    assert _rows(t) == sorted([("d", f"k{i}", i) for i in range(10)] + [("d", "same", 9)])
+
+
+def test_null_and_changing_partitions(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["k"], "day")
+    upsert_table(t, spark.createDataFrame([(None, "a", 1), ("d1", "b", 1)], SCHEMA), 0)
+    upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
+    rows = {tuple(r) for r in t.read().select("day", "k", "v").collect()}
+    assert rows == {(None, "a", 1), ("d2", "b", 2)}
+    replace_snapshot(t, spark.createDataFrame([("d3", "c", 3)], SCHEMA), 2)
+    assert _rows(t) == [("d3", "c", 3)]
+
+
 def test_word_count_lines(spark, tmp_path):
     write_text(spark.createDataFrame([("a", 2)], "word string, n long"), str(tmp_path / "out"))
     assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["(a,2)"]

@@ -1,13 +1,11 @@
-"""The SQL form of the top-products job and the registered remark aggregate."""
+"""The registered remark aggregate and other extension points."""
 
 import os
 
 import pandas as pd
 
-from tests.compare import normalized_rows
 from tests.conftest import data_root
-from tidewater.functions.udf import city_remark_text
-from tidewater.plans.products import area_top3_products, area_top3_products_sql
+from tidewater.functions.udf import city_remark_text, register_sql_functions
 from tidewater.sources.files import read_documents
 
 
@@ -16,12 +14,12 @@ def test_remark_text_worked_cases():
     assert city_remark_text(pd.Series(["A"] * 3 + ["B"])) == "A:75.00%,B:25.00%"
 
 
-def test_sql_form_equals_dataframe_form(spark):
-    d = os.path.join(data_root(), "sf0.001")
-    cols = ["area", "product_name", "ct", "city_remark"]
-    got = [r.asDict() for r in area_top3_products_sql(spark, d).collect()]
-    want = [r.asDict() for r in area_top3_products(spark, d).collect()]
-    assert normalized_rows(got, cols) == normalized_rows(want, cols)
+def test_remark_as_sql_aggregate(spark):
+    register_sql_functions(spark)
+    got = spark.sql("""SELECT area, city_remark(city) AS remark
+                       FROM VALUES ('n', 'A'), ('n', 'A'), ('n', 'B'), ('n', 'A'), ('s', 'C') AS t(area, city)
+                       GROUP BY area ORDER BY area""").collect()
+    assert [tuple(r) for r in got] == [("n", "A:75.00%,B:25.00%"), ("s", "C:100.00%")]
 
 
 def test_documents_carry_metadata(spark):

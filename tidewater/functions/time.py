@@ -17,16 +17,6 @@ def parse_duration(value) -> int:
     return int(float(number) * units[unit.lower()])
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp."""
-    return F.unix_seconds(ts)
-
-
-def epoch_millis(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp."""
-    return F.unix_millis(ts)
-
-
 def hour_text(ts: Column) -> Column:
     """Two-digit hour of a timestamp in the session zone."""
     return F.date_format(ts, "HH")
@@ -37,11 +27,6 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def floor_div(value: Column, step: int) -> Column:
-    """Integer floor division that is also right for negative values."""
-    return F.floor(value / F.lit(step)).cast("long")
-
-
 def as_timestamp(ts: Column) -> Column:
     """A timestamp column as ``TIMESTAMP`` (local-time values read as UTC wall time)."""
     return ts.cast("timestamp")

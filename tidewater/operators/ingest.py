@@ -35,6 +35,22 @@ def _split(tagged: DataFrame, keys: list[str], rows: list[Column]) -> Parsed:
     return Parsed(good, bad)
 
 
+def _integer(text: Column) -> Column:
+    """A 64-bit integer written in digits only, else null; a plain cast would ignore outer white space."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def _number(text: Column) -> Column:
+    """A finite decimal number, else null."""
+    return F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z"), text.try_cast("double"))
+
+
+def _epoch(text: Column, unit: int = 1) -> Column:
+    """An epoch time of ``unit`` parts a second between the years 1 and 9999, else null."""
+    value = _integer(text)
+    return F.when(value.between(-62135596800 * unit, 253402300800 * unit - 1), value)
+
+
 # ------------------------------------------------------------- behaviour CSV
 
 def parse_behavior(lines: DataFrame) -> Parsed:
@@ -52,11 +68,11 @@ def parse_behavior(lines: DataFrame) -> Parsed:
     parsed = lines.select(
         "line_id",
         F.size(f).alias("_n"),
-        F.get(f, 0).try_cast("bigint").alias("user_id"),
-        F.get(f, 1).try_cast("bigint").alias("item_id"),
-        F.get(f, 2).try_cast("bigint").alias("category_id"),
+        _integer(F.get(f, 0)).alias("user_id"),
+        _integer(F.get(f, 1)).alias("item_id"),
+        _integer(F.get(f, 2)).alias("category_id"),
         F.get(f, 3).alias("behavior"),
-        F.get(f, 4).try_cast("bigint").alias("_ts"),
+        _epoch(F.get(f, 4)).alias("_ts"),
     )
     tagged = parsed.withColumn("reason", _reason(
         (F.col("_n") == 5, "field_count"),
@@ -110,7 +126,7 @@ def parse_ad_clicks(records: DataFrame) -> Parsed:
     parsed = records.select(
         "kafka_partition", "kafka_offset", as_timestamp(F.col("arrived_at")).alias("arrived_at"),
         F.size(f).alias("_n"),
-        F.get(f, 0).try_cast("bigint").alias("_ms"),
+        _epoch(F.get(f, 0), 1000).alias("_ms"),
         F.get(f, 1).alias("area"), F.get(f, 2).alias("city"),
         F.get(f, 3).alias("user_id"), F.get(f, 4).alias("ad_id"))
     tagged = parsed.withColumn("reason", _reason(
@@ -134,8 +150,8 @@ def parse_sensor(lines: DataFrame) -> Parsed:
     parsed = lines.select(
         "line_id", as_timestamp(F.col("arrived_at")).alias("arrived_at"), F.size(f).alias("_n"),
         F.get(f, 0).alias("id"),
-        F.get(f, 1).try_cast("bigint").alias("_ts"),
-        F.get(f, 2).try_cast("double").alias("vc"))
+        _epoch(F.get(f, 1)).alias("_ts"),
+        _number(F.get(f, 2)).alias("vc"))
     tagged = parsed.withColumn("reason", _reason(
         (F.col("_n") == 3, "field_count"),
         (F.col("_ts").isNotNull(), "bad_timestamp"),
@@ -175,7 +191,7 @@ def parse_app_posts(posts: DataFrame) -> Parsed:
     ))
     kind = (F.when(F.expr("try_variant_get(_v, '$.logtype', 'string')") == "startup", "startup")
             .otherwise("event"))
-    return _split(tagged, ["post_id"], ["post_id", "received_at", "ts", kind.alias("kind"), "_v", "body"])
+    return _split(tagged, ["post_id", "received_at", "body"], ["post_id", "received_at", "ts", kind.alias("kind"), "_v", "body"])
 
 
 def startup_logs(posts: Parsed | DataFrame) -> DataFrame:
@@ -268,8 +284,10 @@ def _first_by_seq(images: DataFrame, key: str, cols: list[Column], dedupe: bool
             .select("_r.*"))
 
 
-def order_rows(entries: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Orders from ``order_info`` inserts, one per id.
+def order_rows(entries: DataFrame, dedupe: bool = True, days: list | None = None) -> DataFrame:
+    """Orders from ``order_info`` inserts, one per id; only those created on ``days`` if given.
+
+    Repeated inserts of an order are equal, so days are chosen before repeats are removed.
 
     Output: ``id, user_id, order_status, consignee_tel, total_amount_text,
     amount (decimal(18,2)), create_time_text, create_time, create_date,
@@ -278,6 +296,9 @@ def order_rows(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     images = row_images(entries).filter((F.col("table_name") == "order_info")
                                         & (F.col("op") == "INSERT"))
     img = F.col("image")
+    if days:
+        created = F.try_to_timestamp(img.getItem("create_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+        images = images.filter(F.to_date(created).isin(*days))
     orders = _first_by_seq(images, "id", [
         img.getItem("id").alias("id"), img.getItem("user_id").alias("user_id"),
         img.getItem("order_status").alias("order_status"),

@@ -28,11 +28,6 @@ def drop_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return rows.join(listed.select(key).distinct(), key, "left_anti")
 
 
-def full_outer_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer join that keeps unmatched rows of both sides."""
-    return left.join(right, key, "full_outer")
-
-
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_ts: str, right_ts: str, ttl) -> DataFrame:
     """Inner join on key where the two times lie within ``ttl`` of each other.

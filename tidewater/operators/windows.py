@@ -169,6 +169,7 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str] | str, order_col: s
     num = numbered(df, keys, order_col, "_k")
     totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     first = F.ceil(F.col("_k") / slide).cast("long") * slide
+    num = num.where(first <= F.col("_k") + (size - 1))  # a slide longer than the window passes rows by
     spread = (num.withColumn("_emit", F.explode(F.sequence(first, F.col("_k") + (size - 1),
                                                             F.lit(slide).cast("long"))))
               .join(totals, keys)

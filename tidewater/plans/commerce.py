@@ -42,10 +42,10 @@ def app_posts(spark: SparkSession, data_dir: str, days: list | None = None) -> P
     raw = read_table(spark, data_dir, "app_posts")
     if days:
         first, last = min(days), max(days)
-        start = dt_mod.datetime.combine(first, dt_mod.time())
-        end = dt_mod.datetime.combine(last + dt_mod.timedelta(days=1), dt_mod.time())
-        raw = raw.filter((F.col("received_at") >= F.lit(start).cast(raw.schema["received_at"].dataType))
-                         & (F.col("received_at") < F.lit(end).cast(raw.schema["received_at"].dataType)))
+        kind = raw.schema["received_at"].dataType
+        # Text, because Python would read a datetime in the machine's time zone.
+        start, end = (F.lit(f"{day} 00:00:00").cast(kind) for day in (first, last + dt_mod.timedelta(days=1)))
+        raw = raw.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
     return parse_app_posts(raw)
 
 
@@ -54,6 +54,11 @@ def route_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_posts(app_posts(spark, data_dir)).select("post_id", "topic", "value")
 
 
+def route_app_logs_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted logs whose body is not a JSON object, unchanged: ``post_id, received_at, body``."""
+    return app_posts(spark, data_dir).rejects.select("post_id", "received_at", "body")
+
+
 def ingest_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed startups: ``post_id, mid, uid, appid, area, os, ch, vs, ts, log_date, log_hour``."""
     return startup_logs(app_posts(spark, data_dir))
@@ -71,9 +76,9 @@ def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(starts, ["log_date", "mid"], ["ts", "post_id"], cols)
 
 
-def _dau_of(spark: SparkSession, data_dir: str, days: list) -> DataFrame:
+def _dau_of(spark: SparkSession, data_dir: str, days: list, cols: tuple | list = ("log_hour",)) -> DataFrame:
     starts = startup_logs(app_posts(spark, data_dir, days)).filter(F.col("log_date").isin(*days))
-    return first_per_key(starts, ["log_date", "mid"], ["ts", "post_id"], ["log_hour"])
+    return first_per_key(starts, ["log_date", "mid"], ["ts", "post_id"], list(cols))
 
 
 def dau_total(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame:
@@ -90,6 +95,12 @@ def dau_by_hour(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame
     return first.groupBy("log_hour").agg(F.count(F.lit(1)).alias("n"))
 
 
+def dau_by_area(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame:
+    """Devices by area and channel of their first startup on ``dt``: ``area, ch, n``."""
+    first = _dau_of(spark, data_dir, [_day(dt)], ["area", "ch"])
+    return first.groupBy("area", "ch").agg(F.count(F.lit(1)).alias("n"))
+
+
 def dau_hours_compare(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame:
     """Hourly first-startup counts of ``dt`` and the day before: ``log_hour, today, yesterday``."""
     today = _day(dt)
@@ -153,8 +164,9 @@ def route_binlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_changes(binlog(spark, data_dir))
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_rows(binlog(spark, data_dir))
+def orders(spark: SparkSession, data_dir: str, days: list | None = None) -> DataFrame:
+    """Orders, of all days or of those given."""
+    return order_rows(binlog(spark, data_dir), days=days)
 
 
 def ingest_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +184,7 @@ def gmv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gmv_of(spark: SparkSession, data_dir: str, days: list) -> DataFrame:
-    return orders(spark, data_dir).filter(F.col("create_date").isin(*days))
+    return orders(spark, data_dir, days)
 
 
 def gmv_total(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataFrame:

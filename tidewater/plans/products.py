@@ -62,38 +62,3 @@ def area_top3_products(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     remarks = city_remark(per_city, ["area", "product_name"], "city")
     ranked = top_n(remarks, "area", [F.col("ct").desc()], n, "rk", ties=True)
     return ranked.select("area", "product_name", "ct", "city_remark")
-
-
-# The same job as chained SQL views: clicks joined to cities and products, the
-# per-(area, product) aggregate with the registered remark function, then the rank.
-AREA_TOP3_SQL = [
-    ("area_clicks", """
-        SELECT c.area, p.product_name, c.city_name
-        FROM visit_actions v
-        LEFT JOIN city_info c ON v.city_id = c.city_id
-        LEFT JOIN product_info p ON v.click_product_id = p.product_id
-        WHERE v.click_product_id > -1"""),
-    ("area_product_counts", """
-        SELECT area, product_name, count(*) AS ct FROM area_clicks GROUP BY area, product_name"""),
-    ("area_product_remarks", """
-        SELECT area, product_name, city_remark(city_name) AS city_remark
-        FROM area_clicks GROUP BY area, product_name"""),
-    ("area_product_ranks", """
-        SELECT c.area, c.product_name, c.ct, r.city_remark,
-               rank() OVER (PARTITION BY c.area ORDER BY c.ct DESC) AS rk
-        FROM area_product_counts c JOIN area_product_remarks r
-          ON c.area <=> r.area AND c.product_name <=> r.product_name"""),
-]
-
-
-def area_top3_products_sql(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """``area_top3_products`` written as SQL over temporary views, with the remark as a
-    registered aggregate function (each group's city names go to one Python call)."""
-    from tidewater.functions.udf import register_sql_functions
-    from tidewater.sources.files import register_tables
-
-    register_tables(spark, data_dir, ["visit_actions", "city_info", "product_info"])
-    register_sql_functions(spark)
-    for view, text in AREA_TOP3_SQL:
-        spark.sql(text).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT area, product_name, ct, city_remark FROM area_product_ranks WHERE rk <= {int(n)}")

@@ -57,7 +57,7 @@ def long_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batched(spark: SparkSession, data_dir: str, batch_docs: int) -> DataFrame:
-    docs = positions(documents(spark, data_dir), "doc_id", "position")
+    docs = positions(documents(spark, data_dir), "doc_id", "position", DOC_CHUNK)
     return docs.withColumn("batch_id", F.floor(F.col("position") / batch_docs).cast("long"))
 
 
@@ -83,6 +83,7 @@ def word_window_counts(spark: SparkSession, data_dir: str, batch_docs: int = BAT
         F.floor((F.count(F.lit(1)) - 1) / batch_docs).cast("long")).scalar()
     b = F.col("batch_id")
     first_w = F.ceil((b + 1) / slide_batches).cast("long") * slide_batches - 1
+    per_batch = per_batch.where(first_w <= b + (window_batches - 1))
     spread = per_batch.withColumn(
         "window_batch", F.explode(F.sequence(first_w, b + (window_batches - 1), F.lit(slide_batches).cast("long"))))
     return (spread.filter(F.col("window_batch") <= last)

@@ -2,16 +2,15 @@
 
 Layout of a table rooted at ``root``::
 
-    root/v<batch>-<attempt>/<part_col>=<value>/...   data written by one batch
-    root/_manifests/batch=<batch>/*.json             which version holds each partition
-
-A write touches only the partitions present in its batch: it reads their
-current version, merges the batch in, writes the result to a new version
-folder and then publishes a manifest.  Readers use the newest manifest, so a
-folder is never rewritten while it may be read, and a batch whose id is not
-newer than the last manifest is skipped, which makes ``foreachBatch``
-replays after a restart idempotent.  Manifests hold one row per partition
-(for example per day), so reading one is a small driver-side lookup.
+    root/v<batch>-<attempt>/...                 rows written by one batch
+    root/_manifests/<batch>-<attempt>/*.json    the versions that make up the table
+
+A batch writes its own rows only.  A reader combines the versions by key: the
+last or the first row of a key, or the sum of its counts.  When ``FANOUT``
+versions of one level have gathered, they are combined into one of the next
+level, so each row is rewritten a logarithmic number of times.  A batch whose
+id is not newer than the newest manifest is skipped, which makes
+``foreachBatch`` replays after a restart idempotent.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WHOLE = "__all__"
+FANOUT = 8
+_MANIFEST = "batch long, rule string, place int, version string, level int, schema string"
 
 
 class KeyedTable:
@@ -35,116 +35,116 @@ class KeyedTable:
         self.root = root
         self.keys = list(keys)
         self.partition_col = partition_col
+        self._made: set[str] = set()    # versions written by this object,
+        self._replaced: list[str] = []  # and those of them that the newest manifest no longer names
 
     # ------------------------------------------------------------ manifest
 
-    def _manifest_dir(self) -> str:
-        return os.path.join(self.root, "_manifests")
-
-    def manifest(self) -> tuple[int, dict[str, str]]:
-        """Newest batch id and partition -> version folder (empty before the first write)."""
-        try:
-            m = self.spark.read.json(self._manifest_dir())
-        except Exception:
-            return -1, {}
-        if "batch" not in m.columns:
-            return -1, {}
-        latest = m.agg(F.max("batch")).first()[0]
-        if latest is None:
-            return -1, {}
-        rows = m.filter(F.col("batch") == latest).select("part", "version").collect()
-        return int(latest), {r["part"]: r["version"] for r in rows}
-
-    def _publish(self, batch_id: int, parts: dict[str, str]) -> None:
-        rows = [(p, v) for p, v in sorted(parts.items())]
-        (self.spark.createDataFrame(rows, "part string, version string").coalesce(1)
-         .write.mode("errorifexists").json(os.path.join(self._manifest_dir(), f"batch={batch_id}")))
+    def _path(self, *names: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *names))
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def manifest(self) -> tuple[int, list]:
+        """Newest batch id and the table's versions in order; only a missing folder means an empty table."""
+        folder, system = self._path("_manifests")
+        if not system.exists(folder):
+            return -1, []
+        names = [entry.getPath().getName() for entry in system.listStatus(folder)]
+        for name in sorted((n for n in names if n[0].isdigit()), reverse=True):
+            if system.exists(self._path("_manifests", name, "_SUCCESS")[0]):  # else an attempt that broke off
+                rows = self.spark.read.schema(_MANIFEST).json(os.path.join(self.root, "_manifests", name)).collect()
+                return rows[0].batch, sorted((r for r in rows if r.version), key=lambda r: r.place)
+        return -1, []
+
+    def _publish(self, batch_id: int, rule: str, versions: list[tuple[str, int, str]]) -> None:
+        rows = [(batch_id, rule, i, *v) for i, v in enumerate(versions)] or [(batch_id, rule, 0, None, None, None)]
+        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write
+         .json(os.path.join(self.root, "_manifests", f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")))
 
     # ------------------------------------------------------------ reading
 
-    def _read_parts(self, parts: dict[str, str], wanted: Sequence[str] | None = None) -> DataFrame | None:
-        by_version: dict[str, list[str]] = {}
-        for part, version in parts.items():
-            if wanted is None or part in wanted:
-                by_version.setdefault(version, []).append(part)
-        frames = []
-        for version, plist in sorted(by_version.items()):
-            vdir = os.path.join(self.root, version)
-            if self.partition_col is None:
-                frames.append(self.spark.read.parquet(vdir))
-            else:
-                paths = [os.path.join(vdir, f"{self.partition_col}={p}") for p in plist]
-                frames.append(self.spark.read.option("basePath", vdir).parquet(*paths))
+    def _combined(self, versions: list[tuple[str, int, str]], rule: str) -> DataFrame | None:
+        frames = [self.spark.read.schema(schema).parquet(os.path.join(self.root, version))
+                  .withColumn("_place", F.lit(place)) for place, (version, _, schema) in enumerate(versions)]
         if not frames:
             return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        rows = frames[0]
+        for frame in frames[1:]:
+            rows = rows.unionByName(frame, allowMissingColumns=True)
+        columns = [c for c in rows.columns if c != "_place"]
+        if len(frames) == 1:
+            return rows.select(*columns)
+        others = [c for c in columns if c not in self.keys]
+        if rule.startswith("sum "):
+            value = rule[4:]
+            keys = [c for c in columns if c != value]
+            return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value)).select(*columns)
+        pick = F.min_by if rule == "first" else F.max_by
+        found = rows.groupBy(*self.keys).agg(pick(F.struct(F.lit(1).alias("_row"), *others), "_place").alias("_kept"))
+        return found.select(*[c if c in self.keys else F.col("_kept")[c].alias(c) for c in columns])
 
     def read(self) -> DataFrame | None:
         """Current contents, or None when nothing was written yet."""
-        _, parts = self.manifest()
-        return self._read_parts(parts)
+        _, rows = self.manifest()
+        return self._combined([(r.version, r.level, r.schema) for r in rows], rows[0].rule) if rows else None
 
     def read_partitions(self, values: Sequence) -> DataFrame | None:
-        """Current contents of the given partition values only (None when none is stored)."""
-        _, parts = self.manifest()
-        return self._read_parts(parts, [str(v) for v in values])
+        """Current contents of the given partition values only (None when nothing was written yet)."""
+        table = self.read()
+        return None if table is None else table.where(F.col(self.partition_col).isin(list(values)))
 
     # ------------------------------------------------------------ writing
 
-    def _touched(self, df: DataFrame) -> list[str]:
-        if self.partition_col is None:
-            return [WHOLE]
-        # One value per partition in the batch (for example its days).
-        values = df.select(F.col(self.partition_col).cast("string")).distinct().collect()
-        return [str(r[0]) for r in values]
-
-    def write_batch(self, df: DataFrame, batch_id: int, merge) -> bool:
-        """Merge a batch into its partitions with ``merge(old_or_None, new) -> DataFrame``.
-
-        Returns False when the batch was already applied.
-        """
-        last, parts = self.manifest()
-        if batch_id <= last:
-            return False
-        touched = self._touched(df)
-        old = self._read_parts(parts, touched)
-        merged = merge(old, df)
+    def _write(self, df: DataFrame, batch_id: int) -> tuple[str, str]:
         # A fresh folder per attempt: a retried batch never touches an earlier attempt's files.
         version = f"v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        writer = merged.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if self.partition_col is not None:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(os.path.join(self.root, version))
-        new_parts = dict(parts)
-        for p in touched:
-            new_parts[p] = version
-        self._publish(batch_id, new_parts)
-        return True
+        self._made.add(version)
+        return version, _ddl(df)
 
+    def write_batch(self, df: DataFrame, batch_id: int, rule: str, replace: bool = False) -> bool:
+        """Add a batch whose keys are unique; ``rule`` combines it with earlier rows of its keys.
 
-def _replace(keys):
-    def merge(old, new):
-        return new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    return merge
+        Rules are ``last``, ``first`` and ``sum <column>``.  With ``replace``, the
+        batch becomes the whole table.  Returns False when the batch was already applied.
+        """
+        last, rows = self.manifest()
+        if batch_id <= last:
+            return False
+        before = [(r.version, r.level, r.schema) for r in rows]
+        version, schema = self._write(df, batch_id)
+        versions = [*([] if replace else before), (version, 0, schema)]
+        while len(versions) >= FANOUT and len({level for _, level, _ in versions[-FANOUT:]}) == 1:
+            merged, schema = self._write(self._combined(versions[-FANOUT:], rule), batch_id)
+            versions[-FANOUT:] = [(merged, versions[-1][1] + 1, schema)]
+        self._publish(batch_id, rule, versions)
+        self._clean({v for v, _, _ in before} | {version}, {v for v, _, _ in versions})
+        return True
+
+    def _clean(self, known: set[str], used: set[str]) -> None:
+        """Delete versions that this object wrote and that neither this manifest nor the one before names."""
+        for version in self._replaced:
+            path, system = self._path(version)
+            system.delete(path, True)
+        self._replaced = sorted((known - used) & self._made)
+        self._made -= set(self._replaced)
 
 
-def _keep_first(keys):
-    def merge(old, new):
-        return new if old is None else old.unionByName(new.join(old.select(*keys), keys, "left_anti"))
-    return merge
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def upsert_table(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
-    """Insert or replace rows by key (later batches win)."""
-    return table.write_batch(df.dropDuplicates(table.keys), batch_id, _replace(table.keys))
+    """Insert or replace rows by key (later batches win), also when a row moves to another partition."""
+    return table.write_batch(df.dropDuplicates(table.keys), batch_id, "last")
 
 
 def append_once(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
     """Insert rows whose key is not stored yet; stored rows are never replaced."""
-    return table.write_batch(df.dropDuplicates(table.keys), batch_id, _keep_first(table.keys))
+    return table.write_batch(df.dropDuplicates(table.keys), batch_id, "first")
 
 
 def add_members(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
@@ -160,13 +160,9 @@ def upsert_documents(table: KeyedTable, docs: DataFrame, batch_id: int) -> bool:
 
 def increment_counters(table: KeyedTable, counts: DataFrame, batch_id: int, value_col: str = "n") -> bool:
     """Add a batch's counts to stored counters keyed by the table's keys."""
-    keys = table.keys
-    extra = [table.partition_col] if table.partition_col and table.partition_col not in keys else []
-
-    def merge(old, new):
-        both = new if old is None else old.unionByName(new)
-        return both.groupBy(*keys, *extra).agg(F.sum(value_col).cast("long").alias(value_col))
-    return table.write_batch(counts, batch_id, merge)
+    keys = [c for c in counts.columns if c != value_col]
+    sums = counts.groupBy(*keys).agg(F.sum(value_col).cast("long").alias(value_col))
+    return table.write_batch(sums, batch_id, f"sum {value_col}")
 
 
 def publish_hash(table: KeyedTable, df: DataFrame, batch_id: int, key: str, field: str, value: str
@@ -179,4 +175,4 @@ def publish_hash(table: KeyedTable, df: DataFrame, batch_id: int, key: str, fiel
 
 def replace_snapshot(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
     """Replace the whole table with this batch's result (empty batches clear it)."""
-    return table.write_batch(df, batch_id, lambda old, new: new)
+    return table.write_batch(df, batch_id, "last", replace=True)

@@ -26,7 +26,11 @@ SCAN_REBALANCE_CONF = "tidewater.scan.rebalance"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table of a data folder."""
+    """Scan one Parquet table of a data folder.
+
+    Days and hours of all jobs are those of UTC, so this sets the session's time zone.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(data_dir, name))
     parts = int(spark.conf.get(SCAN_REBALANCE_CONF, "0") or 0)
     return df.repartition(parts) if parts > 0 else df

@@ -21,7 +21,7 @@ def kafka_options(bootstrap: str, topics: list[str] | None = None,
     ``offsets`` maps topic -> partition -> first offset to read and switches the
     reader to ``assign`` mode, resuming exactly where a previous run stopped.
     """
-    opts = {"kafka.bootstrap.servers": bootstrap, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap}
     if offsets:
         opts["assign"] = json.dumps({t: sorted(int(p) for p in parts) for t, parts in offsets.items()})
         opts["startingOffsets"] = json.dumps(
@@ -37,9 +37,14 @@ def kafka_options(bootstrap: str, topics: list[str] | None = None,
 
 
 def kafka_reader(spark: SparkSession, bootstrap: str, topics: list[str] | None = None,
-                 offsets: dict[str, dict[int, int]] | None = None, start: str = "latest",
+                 offsets: dict[str, dict[int, int]] | None = None, start: str | None = None,
                  stream: bool = True) -> DataFrame:
-    """Kafka records as ``topic, partition, offset, timestamp, key, value`` strings."""
+    """Kafka records as ``topic, partition, offset, timestamp, key, value`` strings.
+
+    A stream starts at the latest records by default, a batch at the earliest.
+    Records that expired before they were read fail the query.
+    """
+    start = start or ("latest" if stream else "earliest")
     reader = spark.readStream if stream else spark.read
     df = reader.format("kafka").options(**kafka_options(bootstrap, topics, offsets, start)).load()
     return df.select("topic", "partition", "offset", "timestamp",

@@ -159,10 +159,11 @@ def start_daily_active(posts: DataFrame, table_root: str, stages_root: str,
             stored.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
         firsts = first_per_key(fresh, ["log_date", "mid"], ["ts", "post_id"], cols)
         n_new, n_kept = fresh.count(), firsts.count()
-        append_once(table, firsts, batch_id)
         row = [(batch_id, n_in, n_new, n_kept)]
+        # Counts first: a replay after a stop in between finds them stored, and the devices still missing.
         upsert_table(stages, spark.createDataFrame(row, "batch_id long, n_in long, n_new long, n_kept long"),
                      batch_id)
+        append_once(table, firsts, batch_id)
         batch.unpersist()
 
     return per_batch(starts, name, step, available_now=available_now, checkpoint=checkpoint)
@@ -318,8 +319,3 @@ def start_batch_word_counts(docs: DataFrame, table_root: str, name: str = "word_
         upsert_table(table, counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return per_batch(docs, name, step, available_now=available_now, checkpoint=checkpoint)
-
-
-def arrival_batches(df: DataFrame, arrival_col: str, interval: str) -> DataFrame:
-    """Tag rows with the start of their arrival-time micro-batch."""
-    return df.withColumn("batch_start", micro_batch_start(F.col(arrival_col), interval))
