@@ -45,8 +45,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, a cut one if at least half of it is taken."""
     mix = mix_sources(docs).where("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    mix = mix.select("doc_id", copies.alias("_copies")).where("_copies > 0")
-    return docs.join(mix, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    mix = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
+    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def train(texts: DataFrame, most_rows: int = 20_000) -> np.ndarray:
     found = labelled.mapInArrow(extract, "doc_id long, label int, features array<int>")
     # one task learns from the sample, in an order that does not depend on how rows arrive
     ordered = found.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", F.size("features"), "label")
-    return np.frombuffer(ordered.select("features", "label").mapInArrow(fit, "weights binary").first()[0], np.float32)
+    learned = ordered.select("features", "label").mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(learned[0], np.float32) if learned else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
