@@ -229,6 +229,26 @@ def route_app_logs(posts: Parsed | DataFrame) -> DataFrame:
                      F.to_date("ts").alias("dt"))
 
 
+def parse_event_records(records: DataFrame) -> Parsed:
+    """Queue records of app events, JSON objects that carry their own time.
+
+    A record needs a device and an integer ``ts`` in epoch milliseconds.
+    Output: ``record_id, arrived_at, ts, mid, uid, evid, itemid``.
+    """
+    parsed = records.select("record_id", as_timestamp(F.col("arrived_at")).alias("arrived_at"),
+                            F.try_parse_json("value").alias("_v"))
+    is_integer = F.expr("schema_of_variant(try_variant_get(_v, '$.ts', 'variant')) = 'BIGINT'")
+    typed = parsed.select("*", *[_member(n) for n in ("mid", "uid", "evid", "itemid")],
+                          F.when(is_integer, _epoch(F.expr("try_variant_get(_v, '$.ts', 'string')"), 1000)).alias("_ms"))
+    tagged = typed.withColumn("reason", _reason(
+        (F.col("_v").isNotNull(), "invalid_json"),
+        (F.col("mid").isNotNull(), "no_device"),
+        (F.col("_ms").isNotNull(), "bad_timestamp"),
+    ))
+    return _split(tagged, ["record_id"], [
+        "record_id", "arrived_at", F.timestamp_millis("_ms").alias("ts"), "mid", "uid", "evid", "itemid"])
+
+
 # ------------------------------------------------------------- change feed
 
 # Which row changes are published, and to which topic.
@@ -243,13 +263,13 @@ ROUTED_CHANGES = [
 def row_images(entries: DataFrame) -> DataFrame:
     """Row-data entries exploded to one row image each.
 
-    Output: ``seq, exec_ts, table_name, op, row_no, image`` where ``image`` is
+    Output: ``seq, exec_ts, db_name, table_name, op, row_no, image`` where ``image`` is
     the map of column name to string value.  Transaction markers are dropped.
     Redelivered entries (same ``seq``) are not removed here; callers that key
     by row id or take one row per ``(seq, row_no)`` handle them.
     """
     return (entries.filter(F.col("entry_type") == "ROWDATA")
-            .select("seq", as_timestamp(F.col("exec_ts")).alias("exec_ts"), "table_name", "op",
+            .select("seq", as_timestamp(F.col("exec_ts")).alias("exec_ts"), "db_name", "table_name", "op",
                     F.posexplode("rows").alias("row_no", "image")))
 
 

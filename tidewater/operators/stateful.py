@@ -68,6 +68,20 @@ def dedup_stage_counts(rows: DataFrame, batch_col: str, keys: Sequence[str]) ->
                     F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept")))
 
 
+def ban_batches(per_batch: DataFrame, batch_col: str, count_keys: Sequence[str], user_col: str,
+                threshold: int, count_col: str = "_c") -> DataFrame:
+    """The batch after which the click-fraud loop bans each offender: ``user_col, _ban_batch``.
+
+    ``per_batch`` has one count per ``count_keys`` and batch.  Before a ban
+    every click of the user is accepted, so it falls in the first batch whose
+    running count for some key reaches ``threshold``.
+    """
+    # A key's partition holds at most one row per batch.
+    w = Window.partitionBy(*count_keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (per_batch.withColumn("_run", F.sum(count_col).over(w)).filter(F.col("_run") >= threshold)
+            .groupBy(user_col).agg(F.min(batch_col).alias("_ban_batch")))
+
+
 def blacklist_loop(clicks: DataFrame, batch_col: str, batch_end: Column, count_keys: Sequence[str],
                    user_col: str, threshold: int) -> DataFrame:
     """Users banned by the per-batch click-fraud loop, from a bounded click table.
@@ -75,19 +89,11 @@ def blacklist_loop(clicks: DataFrame, batch_col: str, batch_end: Column, count_k
     Each batch drops clicks of users banned in earlier batches and adds the
     rest to counts per ``count_keys``; a user is banned once any count
     reaches ``threshold`` after a batch, and the crossing batch is accepted
-    whole.  Before the ban every click of the user is accepted, so the
-    crossing batch is the first whose running count per key reaches the
-    threshold.  Output: ``user_col, banned_after, accepted_clicks``.
+    whole.  Output: ``user_col, banned_after, accepted_clicks``.
     """
-    keys = list(count_keys)
-    per_batch = clicks.groupBy(*keys, batch_col).agg(F.count(F.lit(1)).alias("_c"))
-    # Running totals per counter key over its batches: rows are (key, batch) pairs,
-    # already aggregated, so a key's partition holds at most one row per batch.
-    w = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    crossed = (per_batch.withColumn("_run", F.sum("_c").over(w))
-               .filter(F.col("_run") >= threshold)
-               .groupBy(user_col).agg(F.min(batch_col).alias("_ban_batch")))
-    accepted = (clicks.join(crossed, user_col)
+    per_batch = clicks.groupBy(*count_keys, batch_col).agg(F.count(F.lit(1)).alias("_c"))
+    bans = ban_batches(per_batch, batch_col, count_keys, user_col, threshold)
+    accepted = (clicks.join(bans, user_col)
                 .filter(F.col(batch_col) <= F.col("_ban_batch"))
                 .groupBy(user_col, "_ban_batch").agg(F.count(F.lit(1)).alias("accepted_clicks")))
     return accepted.select(user_col, batch_end.alias("banned_after"), "accepted_clicks")

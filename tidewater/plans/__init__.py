@@ -24,7 +24,7 @@ def reference_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
-FAMILIES = ("traffic", "ads", "commerce", "products", "students", "sensors", "text")
+FAMILIES = ("traffic", "visits", "ads", "commerce", "shop", "products", "students", "sensors", "text")
 
 
 def find_job(name: str):

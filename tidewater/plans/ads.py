@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.formats import pairs_json
 from tidewater.functions.time import as_timestamp, parse_duration
 from tidewater.operators.ingest import Parsed, parse_ad_clicks
 from tidewater.operators.joins import drop_listed
 from tidewater.operators.ranking import ranked_json_list
-from tidewater.operators.stateful import blacklist_loop, micro_batch_start
+from tidewater.operators.stateful import ban_batches, blacklist_loop, micro_batch_start
 from tidewater.operators.windows import sliding_window_agg
 from tidewater.sources.files import read_table
 
@@ -134,3 +135,26 @@ def ad_blacklist_loop(spark: SparkSession, data_dir: str, threshold: int = DEFAU
         "batch", micro_batch_start(F.col("arrived_at"), interval))
     end = F.col("_ban_batch") + F.make_dt_interval(secs=F.lit(secs))
     return blacklist_loop(clicks, "batch", end, ["dt", "user_id", "ad_id"], "user_id", threshold)
+
+
+def ad_live_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
+                   interval=AD_BATCH) -> DataFrame:
+    """What the live ad job reports per day and area: ``dt, area, accepted, dropped, top3``.
+
+    Clicks of users that the fraud loop banned in an earlier micro-batch are
+    dropped; ``top3`` lists the ads with most accepted clicks.  Clicks are
+    counted per user, ad and batch first, so a bot's clicks are few rows.
+    """
+    clicks = clicks_with_day(spark, data_dir).withColumn("batch", micro_batch_start(F.col("arrived_at"), interval))
+    keys = ["dt", "user_id", "ad_id"]
+    counts = clicks.groupBy("area", *keys, "batch").agg(F.count(F.lit(1)).alias("_c"))
+    per_batch = counts.groupBy(*keys, "batch").agg(F.sum("_c").alias("_c"))
+    judged = counts.join(ban_batches(per_batch, "batch", keys, "user_id", threshold), "user_id", "left")
+    dropped = F.coalesce(F.col("batch") > F.col("_ban_batch"), F.lit(False))
+    ads = judged.groupBy("dt", "area", "ad_id").agg(F.sum(F.when(dropped, 0).otherwise(F.col("_c"))).alias("n"),
+                                                    F.sum(F.when(dropped, F.col("_c")).otherwise(0)).alias("_d"))
+    place = F.row_number().over(Window.partitionBy("dt", "area").orderBy(F.col("n").desc(), F.col("ad_id").asc()))
+    top = F.when((F.col("_rn") <= 3) & (F.col("n") > 0), F.struct("_rn", F.col("ad_id").alias("k"), F.col("n").alias("v")))
+    areas = ads.withColumn("_rn", place).groupBy("dt", "area").agg(
+        F.sum("n").alias("accepted"), F.sum("_d").alias("dropped"), F.array_sort(F.collect_list(top)).alias("_items"))
+    return areas.select("dt", "area", "accepted", "dropped", pairs_json(F.col("_items"), "k", "v").alias("top3"))

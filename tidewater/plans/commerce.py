@@ -5,16 +5,16 @@ from __future__ import annotations
 
 import datetime as dt_mod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ingest import (Parsed, detail_rows, event_logs, order_rows,
-                                        parse_app_posts, route_app_logs as route_posts,
+                                        parse_app_posts, parse_event_records, route_app_logs as route_posts,
                                         route_changes, startup_logs, user_images)
 from tidewater.functions.formats import mask_phone
 from tidewater.operators.joins import age_in_days_div_365, interval_join
 from tidewater.operators.search import bm25_scores, match_all, share, terms_facet
-from tidewater.operators.stateful import (dedup_stage_counts, first_per_key, latest_per_key,
+from tidewater.operators.stateful import (arrival_watermark, dedup_stage_counts, first_per_key, latest_per_key,
                                           micro_batch_start)
 from tidewater.operators.windows import pane_index
 from tidewater.sources.files import read_table
@@ -122,35 +122,73 @@ def dau_stage_counts(spark: SparkSession, data_dir: str, interval=DAU_BATCH) ->
     return dedup_stage_counts(starts, "batch_start", ["log_date", "mid"])
 
 
-def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s: int = 3,
-                  min_users: int = 3) -> DataFrame:
-    """Devices where at least ``min_users`` users take coupons in a window without any item click.
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New devices per day and their return on later days: ``first_day, day_no, devices, share``.
 
-    Rows are gathered per device and 3-second pane first, then panes are
-    spread over the windows holding them; lists per window hold one device's
-    30 seconds of activity.  The latest alert of each (device, minute) wins.
-    Output: ``mid, alert_minute, uids, item_ids, events, ts``.
+    ``share`` is that of the devices new on ``first_day`` that start the app
+    ``day_no`` days later.
+    """
+    days = ingest_startup_logs(spark, data_dir).select("mid", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))  # a device has one row per day
+    returns = (days.withColumn("first_day", first)
+               .groupBy("first_day", F.datediff("log_date", "first_day").alias("day_no"))
+               .agg(F.count(F.lit(1)).alias("devices")))
+    new = F.max(F.when(F.col("day_no") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return returns.withColumn("share", F.col("devices") / new)
+
+
+def _coupon_alerts(events: DataFrame, size_s: int, slide_s: int, min_users: int,
+                   watermark: Column | None = None) -> DataFrame:
+    """Latest alert per device and minute, from events ``mid, uid, evid, itemid, ts``.
+
+    Events are counted per device, kind and pane, and panes are spread over the
+    windows that hold them (with a ``watermark``, over those still open).  Only
+    alerts unfold the counts to the list of events.
     """
-    events = ingest_event_logs(spark, data_dir)
     coupon = F.col("evid") == "coupon"
-    panes = events.groupBy("mid", pane_index(F.col("ts"), slide_s).alias("_p")).agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("_u"),
-        F.collect_set(F.when(coupon, F.col("itemid"))).alias("_i"),
-        # Every row's evid, nulls included (collect_list alone would skip them).
-        F.collect_list(F.struct("evid")).alias("_e"),
-        F.max((F.col("evid") == "clickItem").cast("int")).alias("_click"))
-    n_windows = size_s // slide_s
-    spread = panes.withColumn("_k", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n_windows)))
-    windows = spread.groupBy("mid", "_k").agg(
+    pane = pane_index(F.col("ts"), slide_s)
+    first = pane if watermark is None else F.greatest(pane, pane_index(watermark, slide_s))
+    panes = (events.select("mid", "uid", "evid", "itemid", (first + 1).alias("_from"),
+                           (pane + size_s // slide_s).alias("_to")).filter("_from <= _to")
+             .groupBy("mid", "_from", "_to", "evid").agg(
+                 F.count(F.lit(1)).cast("int").alias("n"),
+                 F.collect_set(F.when(coupon, F.col("uid"))).alias("_u"),
+                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("_i")))
+    windows = panes.withColumn("_k", F.explode(F.sequence("_from", "_to"))).groupBy("mid", "_k").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_u")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_i")))).alias("item_ids"),
-        F.array_sort(F.transform(F.flatten(F.collect_list("_e")), lambda x: x["evid"])).alias("events"),
-        F.max("_click").alias("_click"))
+        F.collect_list(F.struct("evid", "n")).alias("_e"),
+        F.max((F.col("evid") == "clickItem").cast("int")).alias("_click"))
     alerts = (windows.filter((F.size("uids") >= min_users) & (F.coalesce("_click", F.lit(0)) == 0))
               .withColumn("ts", F.timestamp_micros(F.col("_k") * F.lit(slide_s * 1_000_000)))
               .withColumn("alert_minute", F.date_trunc("minute", "ts")))
-    return latest_per_key(alerts, ["mid", "alert_minute"], ["ts"],
-                          ["uids", "item_ids", "events", "ts"])
+    latest = latest_per_key(alerts, ["mid", "alert_minute"], ["ts"], ["uids", "item_ids", "_e", "ts"])
+    listed = F.flatten(F.transform("_e", lambda e: F.array_repeat(e["evid"], e["n"])))
+    return latest.select("mid", "alert_minute", "uids", "item_ids", F.array_sort(listed).alias("events"), "ts")
+
+
+def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s: int = 3,
+                  min_users: int = 3) -> DataFrame:
+    """Devices where at least ``min_users`` users take coupons in a window without any item click.
+
+    The latest alert of each (device, minute) wins.
+    Output: ``mid, alert_minute, uids, item_ids, events, ts``.
+    """
+    return _coupon_alerts(ingest_event_logs(spark, data_dir), size_s, slide_s, min_users)
+
+
+def coupon_alerts_stream(spark: SparkSession, data_dir: str, delay="3 seconds", size_s: int = 30,
+                         slide_s: int = 3, min_users: int = 3) -> DataFrame:
+    """Coupon alerts as a stream in batches of ``slide_s`` seconds finally leaves them.
+
+    An event that arrives late misses the windows that the watermark, the
+    latest event time of earlier batches minus ``delay``, has closed.
+    """
+    events = parse_event_records(read_table(spark, data_dir, "event_records")).rows
+    events = events.withColumn("_batch", pane_index(F.col("arrived_at"), slide_s))
+    marked = arrival_watermark(events, "record_id", "ts", delay, batch_col="_batch")
+    alerts = _coupon_alerts(marked, size_s, slide_s, min_users, F.col("watermark"))
+    return alerts.withColumn("events", F.array_compact("events"))
 
 
 # ------------------------------------------------------------------ change feed
