@@ -19,7 +19,7 @@ def _replay_folder(df, folder, order_col, parts):
     """Write ``df`` as ``parts`` files, one per range of ``order_col``, in order."""
     bounds = df.agg(F.min(order_col), F.max(order_col)).first()
     lo, hi = bounds[0], bounds[1]
-    step = (hi - lo) // parts + 1
+    step = (hi - lo) // parts + (1 if isinstance(lo, int) else dt.timedelta(seconds=1))
     for i in range(parts):
         piece = df.filter((F.col(order_col) >= lo + i * step) & (F.col(order_col) < lo + (i + 1) * step))
         piece.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part{i:04d}"))
@@ -233,3 +233,80 @@ def test_routed_posts_archived_by_day(spark, small_dir, tmp_path):
     expected = {str(r[0]) for r in commerce.ingest_startup_logs(spark, small_dir).select("log_date")
                 .union(commerce.ingest_event_logs(spark, small_dir).select("log_date")).distinct().collect()}
     assert days == expected
+
+
+def _replayed(spark, small_dir, tmp_path, table, order_col, parts=3):
+    rows = read_table(spark, small_dir, table)
+    folder = _replay_folder(rows, str(tmp_path / "in"), order_col, parts)
+    return lambda: _stream_of(spark, folder, rows.schema)
+
+
+def _same_rows(got, want):
+    cols = want.columns
+    assert (normalized_rows([r.asDict() for r in got.select(*cols).collect()], cols)
+            == normalized_rows([r.asDict() for r in want.collect()], cols))
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_click_fraud_job_bans_the_batch_offenders_and_replays_cleanly(spark, scale, tmp_path):
+    from tidewater.plans import ads
+    data_dir = os.path.join(data_root(), scale)
+    stream = _replayed(spark, data_dir, tmp_path, "ad_click_lines", "arrived_at")
+    for _ in range(2):  # the second run finds nothing new
+        drain(jobs.start_click_fraud(stream(), str(tmp_path / "ads"), name="fraud_case", available_now=True,
+                                     checkpoint=str(tmp_path / "ckpt")), 600)
+    tables = {name: table.read() for name, table in jobs.ad_tables(spark, str(tmp_path / "ads")).items()}
+    _same_rows(tables["blacklist"], ads.ad_offenders(spark, data_dir))
+    counted = tables["daily_counts"]
+    assert counted.agg(F.sum("n")).first()[0] == tables["accepted"].count() > 0
+    _same_rows(counted, tables["accepted"].groupBy("dt", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("n")))
+    best = {(r.dt, r.area): r.n for r in counted.groupBy("dt", "area", "ad_id").agg(F.sum("n").alias("n"))
+            .groupBy("dt", "area").agg(F.max("n").alias("n")).collect()}
+    published = {(r.key, r.field): r.value for r in tables["top3"].collect()}
+    assert len(published) == len(best)
+    for (day, area), n in best.items():
+        assert f'":{n}}}' in published[f"top3_ads_per_day:{day}", area].split(",")[0] + "}"
+
+
+def test_ad_trend_is_that_of_the_newest_complete_window(spark, small_dir, tmp_path):
+    from tidewater.plans import ads
+    stream = _replayed(spark, small_dir, tmp_path, "ad_click_lines", "arrived_at")
+    drain(jobs.start_ad_trend(stream(), str(tmp_path / "trend"), available_now=True, checkpoint=str(tmp_path / "ckpt")), 600)
+    trend = KeyedTable(spark, str(tmp_path / "trend"), ["ad_id"]).read()
+    newest = trend.agg(F.max("window_end")).first()[0]
+    _same_rows(trend, ads.ad_minute_trend(spark, small_dir).filter(F.col("window_end") == newest))
+
+
+def test_user_order_and_mirror_tables_follow_the_change_feed(spark, small_dir, tmp_path):
+    from tidewater.plans import shop
+    stream = _replayed(spark, small_dir, tmp_path, "binlog_entries", "seq")
+    kept = {"users": (jobs.start_user_table, ["id"], None), "orders": (jobs.start_order_table, ["id"], "create_date"),
+            "mirror": (jobs.start_shop_mirror, shop.ROW, "table_name")}
+    for name, (start, _, _) in kept.items():
+        for _ in range(2):  # a restart leaves the table as it is
+            drain(start(stream(), str(tmp_path / name), name=f"{name}_case", available_now=True,
+                        checkpoint=str(tmp_path / f"{name}_ckpt")), 600)
+    stored = {name: KeyedTable(spark, str(tmp_path / name), keys, by).read() for name, (_, keys, by) in kept.items()}
+    _same_rows(stored["users"], commerce.user_dimension(spark, small_dir))
+    _same_rows(stored["orders"], commerce.gmv_orders(spark, small_dir))
+    _same_rows(stored["mirror"].filter("op != 'DELETE'"), shop.shop_mirror(spark, small_dir))
+    # Sale details can take the stored users.
+    drain(jobs.start_sale_detail(stream(), KeyedTable(spark, str(tmp_path / "users"), ["id"]), str(tmp_path / "sales"),
+                                 "2026-05-11", available_now=True, checkpoint=str(tmp_path / "sales_ckpt")), 600)
+    _same_rows(KeyedTable(spark, str(tmp_path / "sales"), ["doc_id"]).read(), commerce.sale_detail(spark, small_dir))
+
+
+def test_redelivered_change_does_not_replace_a_newer_one(spark, tmp_path):
+    from tidewater.sinks.tables import upsert_newest
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"])
+    for batch_id, row in enumerate([("a", 5, "old"), ("a", 9, "new"), ("a", 5, "old")]):
+        upsert_newest(table, spark.createDataFrame([row], "id string, seq long, value string"), batch_id, "seq")
+    assert [tuple(r) for r in table.read().collect()] == [("a", 9, "new")]
+
+
+def test_routed_changes_are_published_to_their_topics(spark, small_dir, tmp_path):
+    stream = _replayed(spark, small_dir, tmp_path, "binlog_entries", "seq")
+    sent = str(tmp_path / "sent")
+    drain(jobs.start_publishing(jobs.route_changes_stream(stream()), lambda records: records.write.mode("append").parquet(sent),
+                                "publish_case", available_now=True, checkpoint=str(tmp_path / "ckpt")), 600)
+    _same_rows(spark.read.parquet(sent), commerce.route_binlog(spark, small_dir).select("topic", "value"))

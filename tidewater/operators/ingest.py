@@ -273,15 +273,18 @@ def row_images(entries: DataFrame) -> DataFrame:
                     F.posexplode("rows").alias("row_no", "image")))
 
 
-def route_changes(entries: DataFrame) -> DataFrame:
-    """Published after-images: ``seq, row_no, topic, value`` (JSON of string values)."""
+def route_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Published after-images: ``seq, row_no, topic, value`` (JSON of string values).
+
+    ``dedupe=False`` is for streams whose entries were already deduplicated by seq.
+    """
     rules = " OR ".join(f"(table_name = '{t}' AND op = '{o}')" for t, o, _ in ROUTED_CHANGES)
     topic = F.col("table_name")
     images = (entries.filter(F.col("entry_type") == "ROWDATA").filter(F.expr(rules))
               .select("seq", "table_name", "op", F.posexplode("rows").alias("row_no", "image")))
-    return (images.select("seq", F.col("row_no").cast("int").alias("row_no"),
-                          topic.alias("topic"), F.to_json("image").alias("value"))
-            .dropDuplicates(["seq", "row_no"]))
+    routed = images.select("seq", F.col("row_no").cast("int").alias("row_no"),
+                           topic.alias("topic"), F.to_json("image").alias("value"))
+    return routed.dropDuplicates(["seq", "row_no"]) if dedupe else routed
 
 
 def _value(name: str) -> Column:

@@ -107,6 +107,11 @@ def ad_minute_trend(spark: SparkSession, data_dir: str, size="2 minutes", slide=
         "minute", F.date_trunc("minute", "ts"))
     per_minute = sliding_window_agg(clicks, ["ad_id", "minute"], "arrived_at", size, slide,
                                     {"n": ("count", None)})
+    return minute_trends(per_minute)
+
+
+def minute_trends(per_minute: DataFrame) -> DataFrame:
+    """Counts ``window_end, ad_id, minute, n`` as one JSON list per window and ad."""
     # A window holds the minutes of clicks that arrived in it: a handful per ad.
     lists = per_minute.groupBy("window_end", "ad_id").agg(
         F.array_sort(F.collect_list(F.struct("minute", "n"))).alias("_m"))

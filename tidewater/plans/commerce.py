@@ -214,7 +214,11 @@ def ingest_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders with date, hour and masked phone, one per order id."""
-    o = orders(spark, data_dir)
+    return stored_orders(orders(spark, data_dir))
+
+
+def stored_orders(o: DataFrame) -> DataFrame:
+    """Parsed orders as they are stored, with the phone number masked."""
     return o.select("id", "user_id", "order_status",
                     F.col("amount").cast("double").alias("total_amount"),
                     "create_time", "create_date", "create_hour",
@@ -269,9 +273,13 @@ def realtime_totals(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY) -> DataF
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each user (largest seq wins): ``id, login_name, user_level,
     birthday, gender, operate_time``."""
-    images = user_images(binlog(spark, data_dir))
-    return latest_per_key(images, "id", ["seq"],
-                          ["login_name", "user_level", "birthday", "gender", "operate_time"])
+    return latest_users(binlog(spark, data_dir)).drop("seq")
+
+
+def latest_users(entries: DataFrame) -> DataFrame:
+    """The last version of each user in the entries, with its ``seq``."""
+    return latest_per_key(user_images(entries), "id", ["seq"],
+                          ["login_name", "user_level", "birthday", "gender", "operate_time", "seq"])
 
 
 def order_detail_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Layout of a table rooted at ``root``::
     root/_manifests/<batch>-<attempt>/*.json    the versions that make up the table
 
 A batch writes its own rows only.  A reader combines the versions by key: the
-last or the first row of a key, or the sum of its counts.  When ``FANOUT``
+last, first or newest row of a key, or the sum of its counts.  When ``FANOUT``
 versions of one level have gathered, they are combined into one of the next
 level, so each row is rewritten a logarithmic number of times.  A batch whose
 id is not newer than the newest manifest is skipped, which makes
@@ -80,7 +80,8 @@ class KeyedTable:
             keys = [c for c in columns if c != value]
             return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value)).select(*columns)
         pick = F.min_by if rule == "first" else F.max_by
-        found = rows.groupBy(*self.keys).agg(pick(F.struct(F.lit(1).alias("_row"), *others), "_place").alias("_kept"))
+        order = rule[7:] if rule.startswith("newest ") else "_place"
+        found = rows.groupBy(*self.keys).agg(pick(F.struct(F.lit(1).alias("_row"), *others), order).alias("_kept"))
         return found.select(*[c if c in self.keys else F.col("_kept")[c].alias(c) for c in columns])
 
     def read(self) -> DataFrame | None:
@@ -108,7 +109,7 @@ class KeyedTable:
     def write_batch(self, df: DataFrame, batch_id: int, rule: str, replace: bool = False) -> bool:
         """Add a batch whose keys are unique; ``rule`` combines it with earlier rows of its keys.
 
-        Rules are ``last``, ``first`` and ``sum <column>``.  With ``replace``, the
+        Rules are ``last``, ``first``, ``newest <column>`` and ``sum <column>``.  With ``replace``, the
         batch becomes the whole table.  Returns False when the batch was already applied.
         """
         last, rows = self.manifest()
@@ -142,6 +143,11 @@ def upsert_table(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
     return table.write_batch(df.dropDuplicates(table.keys), batch_id, "last")
 
 
+def upsert_newest(table: KeyedTable, df: DataFrame, batch_id: int, column: str) -> bool:
+    """Insert or replace rows by key unless the stored row has a larger ``column``, as redelivered changes do."""
+    return table.write_batch(df, batch_id, f"newest {column}")
+
+
 def append_once(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
     """Insert rows whose key is not stored yet; stored rows are never replaced."""
     return table.write_batch(df.dropDuplicates(table.keys), batch_id, "first")

@@ -11,10 +11,11 @@ jobs' own operators.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -22,9 +23,14 @@ from tidewater.functions.text import jvm_split_words, lines_of
 from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, parse_ad_clicks,
                                         parse_app_posts, parse_behavior, parse_sensor,
                                         route_app_logs, route_changes, startup_logs)
-from tidewater.operators.ranking import top_n
-from tidewater.operators.stateful import first_per_key, micro_batch_start
-from tidewater.sinks.tables import KeyedTable, append_once, increment_counters, upsert_table
+from tidewater.operators.ranking import ranked_json_list, top_n
+from tidewater.operators.stateful import first_per_key
+from tidewater.plans.ads import minute_trends
+from tidewater.plans.commerce import latest_users, stored_orders
+from tidewater.plans.shop import ROW, last_changes
+from tidewater.sinks.queues import to_topic_records
+from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash, replace_snapshot,
+                                    upsert_newest, upsert_table)
 from tidewater.streaming.runner import per_batch
 
 # ---------------------------------------------------------------- traffic
@@ -57,12 +63,13 @@ def start_hot_items(lines: DataFrame, table_root: str, name: str = "hot_items",
 
 # ---------------------------------------------------------------- ads
 
-BLACKLIST_OUTPUT = ("kind string, user_id string, dt date, ad_id string, ts timestamp, "
-                    "kafka_partition int, kafka_offset long, banned_after timestamp")
+CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "arrived_at", "ts", "dt", "area", "city", "user_id", "ad_id"]
+BLACKLIST_OUTPUT = ("kind string, kafka_partition int, kafka_offset long, arrived_at timestamp, ts timestamp, "
+                    "dt date, area string, city string, user_id string, ad_id string, banned_after timestamp")
 BLACKLIST_STATE = "counts string, banned boolean"
 
 
-def _blacklist_fn(threshold: int, interval_s: int):
+def _blacklist_fn(threshold: int, interval_s: int, keep_days: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         counts, banned = ({}, False)
         if state.exists:
@@ -72,39 +79,93 @@ def _blacklist_fn(threshold: int, interval_s: int):
         if banned or rows.empty:
             return
         # The whole batch of a user not yet banned is accepted.
-        rows = rows.assign(kind="accepted", banned_after=pd.NaT)
         for (day, ad), n in rows.groupby(["dt", "ad_id"]).size().items():
             slot = f"{day}|{ad}"
             counts[slot] = counts.get(slot, 0) + int(n)
-        out = [rows]
+        yield rows.assign(kind="accepted", banned_after=pd.NaT)[["kind", *CLICK_COLUMNS, "banned_after"]]
         if max(counts.values(), default=0) >= threshold:
             batch_start = rows["arrived_at"].max().floor(f"{interval_s}s")
             ban = pd.DataFrame({"kind": ["banned"], "user_id": [key[0]],
                                 "banned_after": [batch_start + pd.Timedelta(seconds=interval_s)]})
-            out.append(ban)
-            banned = True
-        state.update((json.dumps(counts), banned))
-        for frame in out:
-            yield frame.reindex(columns=["kind", "user_id", "dt", "ad_id", "ts", "kafka_partition",
-                                         "kafka_offset", "banned_after"])
+            yield ban.reindex(columns=["kind", *CLICK_COLUMNS, "banned_after"])
+            state.update(("{}", True))
+            return
+        oldest = str((rows["arrived_at"].max() - pd.Timedelta(days=keep_days)).date())
+        state.update((json.dumps({slot: n for slot, n in counts.items() if slot >= oldest}), False))
     return step
 
 
-def blacklist_stream(records: DataFrame, threshold: int = 100, interval_s: int = 5) -> DataFrame:
+def blacklist_stream(records: DataFrame, threshold: int = 100, interval_s: int = 5, keep_days: int = 7) -> DataFrame:
     """Per-user click-fraud loop on a click stream.
 
     State per user holds click counts per (day, ad) and a banned flag.  In a
     micro-batch a banned user's clicks are dropped; otherwise they are all
     accepted and counted, and reaching ``threshold`` bans the user from the
     next batch on, for every ad and day.  Output rows are ``accepted``
-    clicks and one ``banned`` row per user.
+    clicks and one ``banned`` row per user.  State keeps the counts of the
+    last ``keep_days`` days, later than which no click may arrive; bans last.
     """
     clicks = parse_ad_clicks(records).rows.withColumn("dt", F.to_date("ts"))
     return clicks.groupBy("user_id").applyInPandasWithState(
-        _blacklist_fn(threshold, interval_s), BLACKLIST_OUTPUT, BLACKLIST_STATE, "append",
+        _blacklist_fn(threshold, interval_s, keep_days), BLACKLIST_OUTPUT, BLACKLIST_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 
+def ad_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """The tables that the fraud job keeps under ``root``."""
+    keys = {"accepted": (["kafka_partition", "kafka_offset"], "dt"), "blacklist": (["user_id"], None),
+            "daily_counts": (["dt", "area", "city", "ad_id"], "dt"), "top3": (["key", "field"], None)}
+    return {name: KeyedTable(spark, os.path.join(root, name), *of) for name, of in keys.items()}
+
+
+def start_click_fraud(records: DataFrame, root: str, threshold: int = 100, name: str = "click_fraud",
+                      available_now: bool = False, checkpoint: str | None = None):
+    """The live ad job: ban click bots, store accepted clicks, count them and publish the top ads.
+
+    Keeps the tables of :func:`ad_tables`; ``top3`` holds hashes
+    ``top3_ads_per_day:{dt}`` with one field per area.  The stateful loop
+    decides, and each table takes a batch once, so a replay changes nothing.
+    """
+    tables = ad_tables(records.sparkSession, root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        accepted = batch.filter("kind = 'accepted'").select(*CLICK_COLUMNS)
+        append_once(tables["accepted"], accepted, batch_id)
+        append_once(tables["blacklist"], batch.filter("kind = 'banned'").select("user_id", "banned_after"), batch_id)
+        counts = accepted.groupBy("dt", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+        increment_counters(tables["daily_counts"], counts, batch_id)
+        days = [day for day, in accepted.select("dt").distinct().collect()]  # the few that clicks still arrive for
+        areas = (tables["daily_counts"].read_partitions(days).groupBy("dt", "area", "ad_id")
+                 .agg(F.sum("n").alias("n")))
+        top = ranked_json_list(areas, ["dt", "area"], [F.col("n").desc(), F.col("ad_id").asc()], 3, "ad_id", "n", "top3")
+        named = top.withColumn("key", F.concat(F.lit("top3_ads_per_day:"), F.col("dt").cast("string")))
+        publish_hash(tables["top3"], named, batch_id, "key", "area", "top3")
+        batch.unpersist()
+
+    return per_batch(blacklist_stream(records, threshold), name, step, available_now=available_now,
+                     checkpoint=checkpoint)
+
+
+def start_ad_trend(records: DataFrame, table_root: str, size: str = "2 minutes", slide: str = "5 seconds",
+                   name: str = "ad_trend", available_now: bool = False, checkpoint: str | None = None):
+    """Replace the published click trend per ad with that of the newest complete window of arrivals."""
+    clicks = parse_ad_clicks(records).rows.withWatermark("arrived_at", "0 seconds")
+    counts = (clicks.groupBy(F.window("arrived_at", size, slide), "ad_id", F.date_trunc("minute", "ts").alias("minute"))
+              .agg(F.count(F.lit(1)).alias("n")).select(F.col("window.end").alias("window_end"), "ad_id", "minute", "n"))
+    table = KeyedTable(records.sparkSession, table_root, ["ad_id"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        newest = batch.agg(F.max("window_end")).first()[0]
+        if newest is not None:  # else no window was completed, and the published trend stays
+            latest = batch.join(F.broadcast(batch.agg(F.max("window_end").alias("window_end"))), "window_end")
+            replace_snapshot(table, minute_trends(latest), batch_id)
+        batch.unpersist()
+
+    return per_batch(counts, name, publish, available_now=available_now, checkpoint=checkpoint)
+
+
 def start_ad_counters(records: DataFrame, table_root: str, name: str = "ad_daily_counts",
                       available_now: bool = False, checkpoint: str | None = None):
     """Add each batch's clicks per (day, area, city, ad) to stored counters, once per batch."""
@@ -212,12 +273,53 @@ def route_posts_stream(posts: DataFrame) -> DataFrame:
     return route_app_logs(parse_app_posts(posts))
 
 
-def route_changes_stream(entries: DataFrame) -> DataFrame:
+def _each_entry_once(entries: DataFrame, delay: str) -> DataFrame:
+    """Change-feed entries without redeliveries; ``delay`` bounds how late one may come."""
+    typed = entries.withColumn("exec_ts", F.col("exec_ts").cast("timestamp"))
+    return typed.withWatermark("exec_ts", delay).dropDuplicatesWithinWatermark(["seq"])
+
+
+def route_changes_stream(entries: DataFrame, delay: str = "60 minutes") -> DataFrame:
     """Routed change-feed after-images as a stream: ``seq, row_no, topic, value``.
 
     With a checkpoint, a restart resumes after the last consumed entry.
     """
-    return route_changes(entries)
+    return route_changes(_each_entry_once(entries, delay), dedupe=False)
+
+
+def start_publishing(routed: DataFrame, publish: Callable[[DataFrame], None], name: str,
+                     available_now: bool = False, checkpoint: str | None = None):
+    """Send routed logs or changes (``topic, value``) to their topics, each at least once.
+
+    ``publish`` takes a batch of records, for example
+    ``functools.partial(write_kafka, bootstrap=...)``.
+    """
+    return per_batch(to_topic_records(routed, "topic", "value"), name, lambda records, _: publish(records),
+                     available_now=available_now, checkpoint=checkpoint)
+
+
+def start_user_table(entries: DataFrame, table_root: str, name: str = "users", available_now: bool = False,
+                     checkpoint: str | None = None):
+    """Keep the current version of each user, by id."""
+    table = KeyedTable(entries.sparkSession, table_root, ["id"])
+    return per_batch(entries, name, lambda batch, i: upsert_newest(table, latest_users(batch), i, "seq"),
+                     available_now=available_now, checkpoint=checkpoint)
+
+
+def start_order_table(entries: DataFrame, table_root: str, name: str = "orders", available_now: bool = False,
+                      checkpoint: str | None = None):
+    """Keep each order by id, in partitions of its creation date."""
+    table = KeyedTable(entries.sparkSession, table_root, ["id"], "create_date")
+    return per_batch(entries, name, lambda batch, i: upsert_table(table, stored_orders(order_rows(batch)), i),
+                     available_now=available_now, checkpoint=checkpoint)
+
+
+def start_shop_mirror(entries: DataFrame, table_root: str, name: str = "shop_mirror", available_now: bool = False,
+                      checkpoint: str | None = None):
+    """Keep a copy of every table of the shop database; deleted rows stay with ``op`` DELETE."""
+    table = KeyedTable(entries.sparkSession, table_root, ROW, "table_name")
+    return per_batch(entries, name, lambda batch, i: upsert_newest(table, last_changes(batch), i, "seq"),
+                     available_now=available_now, checkpoint=checkpoint)
 
 
 def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str = "60 minutes") -> DataFrame:
@@ -230,8 +332,7 @@ def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str =
     Output: order columns plus ``order_detail_id, sku_id, sku_name,
     order_price, detail_ts``.
     """
-    typed = entries.withColumn("exec_ts", F.col("exec_ts").cast("timestamp"))
-    unique = typed.withWatermark("exec_ts", delay).dropDuplicatesWithinWatermark(["seq"])
+    unique = _each_entry_once(entries, delay)
     # Both sides inherit the watermark declared on the feed's execution time.
     orders = order_rows(unique, dedupe=False)
     details = detail_rows(unique, dedupe=False).select(
@@ -242,13 +343,13 @@ def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str =
     return orders.join(details, cond, "inner")
 
 
-def start_sale_detail(entries: DataFrame, users: DataFrame, table_root: str, as_of: str,
+def start_sale_detail(entries: DataFrame, users: DataFrame | KeyedTable, table_root: str, as_of: str,
                       name: str = "sale_detail", available_now: bool = False,
                       checkpoint: str | None = None):
     """Index wide sale rows by ``{order_id}-{order_detail_id}``, enriched per batch.
 
-    ``users`` is the current user dimension (a table kept by its own job);
-    it is joined inside each micro-batch, so every batch sees the latest profile.
+    ``users`` is the table that :func:`start_user_table` keeps, read anew for
+    each micro-batch, or a frame of users.
     """
     import datetime as _dt
 
@@ -258,7 +359,10 @@ def start_sale_detail(entries: DataFrame, users: DataFrame, table_root: str, as_
     day = _dt.date.fromisoformat(str(as_of))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        u = users.select(F.col("id").alias("u_id"), "gender", "user_level", "birthday")
+        known = users.read() if isinstance(users, KeyedTable) else users
+        if known is None:  # no user stored yet
+            known = batch.sparkSession.createDataFrame([], "id string, gender string, user_level string, birthday string")
+        u = known.select(F.col("id").alias("u_id"), "gender", "user_level", "birthday")
         joined = batch.join(u, batch["user_id"] == u["u_id"], "left")
         birthday = F.try_to_date(F.when(F.col("birthday") != "", F.col("birthday")), "yyyy-MM-dd")
         docs = joined.select(
