@@ -107,9 +107,10 @@ def test_rising_alarm_across_chunks(spark):
         assert got == sorted(want)
 
 
-def test_sliding_top_n_prunes_exactly(spark):
-    from tidewater.operators.ranking import top_n
-    from tidewater.operators.windows import sliding_top_n, sliding_window_agg
+def test_sliding_top_n_equals_brute_force(spark):
+    from collections import Counter
+
+    from tidewater.operators.windows import sliding_top_n
     for seed in range(3):
         rng = random.Random(seed)
         keys = ["k%02d" % i for i in range(30)]
@@ -122,11 +123,22 @@ def test_sliding_top_n_prunes_exactly(spark):
         df = spark.createDataFrame(rows, "k string, t long, w long").select(
             "k", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("w").alias("wm"))
         for size, slide in ((60, 10), (25, 10)):
-            got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"), heavy_keys=2,
-                                prune_from=1)
-            full = sliding_window_agg(df, "k", "ts", size, slide, {"clicks": ("count", None)},
-                                      watermark=F.col("wm"))
-            want = top_n(full, "window_end", [F.col("clicks").desc(), F.col("k").asc()], 3)
-            cols = ["window_end", "rn", "k", "clicks"]
-            assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
-                sorted(tuple(r) for r in want.select(*cols).collect())
+            got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"))
+            counts = {}
+            for k, t, wm in rows:
+                for end in range(t // slide * slide + size, t, -slide):
+                    if end > wm:
+                        counts.setdefault(end, Counter())[k] += 1
+            want = [(end, rn, k, n) for end, of in counts.items()
+                    for rn, (k, n) in enumerate(sorted(of.items(), key=lambda i: (-i[1], i[0]))[:3], 1)]
+            found = got.select(F.unix_seconds("window_end"), "rn", "k", "clicks").collect()
+            assert sorted(tuple(r) for r in found) == sorted(want)
+
+
+def test_ranked_breaks_frequent_ties_across_ranges(spark):
+    from tidewater.operators.order import ranked
+    scores = [1.0] * 400 + [float(i % 7) for i in range(200)]
+    df = spark.createDataFrame([(i * 31 % 601, s) for i, s in enumerate(scores)], "id long, score double")
+    rows = ranked(df, "score", "id", buckets=8).orderBy("rn").collect()
+    assert [(r.id, r.rn) for r in rows] == [
+        (r.id, i + 1) for i, r in enumerate(sorted(df.collect(), key=lambda r: (-r.score, r.id)))]

@@ -169,20 +169,24 @@ def ranked(df: DataFrame, score_col: str, tie_col: str, out_col: str = "rn",
 
     Scores are cut into ``buckets`` ranges at approximate quantiles (a
     scalar subquery), rows are numbered inside each range, and range sizes
-    give the offsets, so no single task sorts the whole table.
+    give the offsets, so no single task sorts the whole table.  A score so
+    frequent that it is a cut point itself is cut further by ``tie_col``.
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(score_col, fractions, 10_000)).scalar()
-    # Bucket 0 holds the highest scores: count the cut points a score exceeds.
-    above = sum(F.when(F.col(score_col) > F.element_at("_cuts", i), 1).otherwise(0)
-                for i in range(1, buckets))
-    tagged = (df.withColumn("_cuts", cuts)
-              .withColumn("_b", (F.lit(buckets - 1) - above).cast("int")).drop("_cuts"))
-    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_b").orderBy(F.col(score_col).desc(), F.col(tie_col).asc())
+    cuts = df.select(F.struct(F.percentile_approx(score_col, fractions, 10_000).alias("score"),
+                              F.percentile_approx(tie_col, fractions, 10_000).alias("tie"))).scalar()
+
+    def cuts_below(value: str, of: str) -> Column:
+        return sum(F.when(F.col(value) > F.element_at(f"_cuts.{of}", i), 1).otherwise(0) for i in range(1, buckets))
+
+    tagged = df.withColumn("_cuts", cuts).withColumn("_tied", F.array_contains("_cuts.score", F.col(score_col)))
+    tagged = (tagged.withColumn("_b", -2 * cuts_below(score_col, "score") - F.col("_tied").cast("int"))
+              .withColumn("_t", F.when(F.col("_tied"), cuts_below(tie_col, "tie")).otherwise(0)).drop("_cuts", "_tied"))
+    counts = tagged.groupBy("_b", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_b", "_t").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", "_t", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_b", "_t").orderBy(F.col(score_col).desc(), F.col(tie_col).asc())
     return (tagged.withColumn("_rn", F.row_number().over(inside))
-            .join(offsets, "_b", "left")
+            .join(offsets, ["_b", "_t"], "left")
             .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop("_b", "_rn", "_off"))
+            .drop("_b", "_t", "_rn", "_off"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import parse_duration
 from tidewater.operators.order import (DAY_SECONDS, DEFAULT_CHUNK_ROWS, chunk_of,
                                        running_per_key, time_chunk, with_previous)
+from tidewater.operators.ranking import top_n
 
 MICROS = 1_000_000
 
@@ -167,106 +168,21 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str] | str, order_col: s
     """
     keys = _keys(keys)
     num = numbered(df, keys, order_col, "_k")
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     first = F.ceil(F.col("_k") / slide).cast("long") * slide
     num = num.where(first <= F.col("_k") + (size - 1))  # a slide longer than the window passes rows by
-    spread = (num.withColumn("_emit", F.explode(F.sequence(first, F.col("_k") + (size - 1),
-                                                            F.lit(slide).cast("long"))))
-              .join(totals, keys)
-              .filter(F.col("_emit") <= F.col("_total")))
-    return (spread.groupBy(*keys, F.col("_emit").alias("k"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(value_col).alias(f"sum_{value_col}")))
+    spread = num.withColumn("_emit", F.explode(F.sequence(first, F.col("_k") + (size - 1), F.lit(slide).cast("long"))))
+    windows = (spread.groupBy(*keys, F.col("_emit").alias("k"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(value_col).alias(f"sum_{value_col}"), F.max("_k").alias("_last")))
+    return windows.filter(F.col("_last") == F.col("k")).drop("_last")  # else the key ended before row k
 
 
 def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
-                  count_col: str = "clicks", watermark: Column | None = None,
-                  heavy_keys: int = 64, prune_from: int = 24) -> DataFrame:
+                  count_col: str = "clicks", watermark: Column | None = None) -> DataFrame:
     """The ``n`` most frequent keys per sliding window, ties by key ascending.
 
-    Exact, but without copying every rare key into every window it touches:
-
-    1. rows are counted per key and pane (as in ``sliding_window_agg``);
-    2. the ``heavy_keys`` most frequent keys (a bounded, broadcast set) get
-       exact window counts, whose ``n``-th largest per window is a lower bound
-       ``L(k)`` on that window's ``n``-th place;
-    3. every other key's pane group is dropped when its count over all panes
-       any window through that pane can reach is below the smallest ``L`` of
-       those windows: the key cannot reach the top ``n`` there (leaving its
-       other groups undercounted only where it cannot rank anyway);
-    4. the surviving groups are spread over their windows and ranked with
-       the heavy keys.
-
-    Pruning costs a second pass over the input (for the heavy keys) and a
-    few small window passes; it pays off when each pane reaches many windows.
-    Below ``prune_from`` windows per pane the pane totals are expanded
-    directly.  ``watermark`` gives each row's watermark as in
-    ``sliding_window_agg``.  Output: ``window_start, window_end, rn, key, count_col``.
+    ``watermark`` gives each row's watermark as in ``sliding_window_agg``.
+    Output: ``window_start, window_end, rn, key, count_col``.
     """
-    from pyspark.sql import Window
-
-    from tidewater.operators.ranking import top_n
-
-    size_s, slide_s = parse_duration(size), parse_duration(slide)
-    if -(-size_s // slide_s) < prune_from:
-        counts = sliding_window_agg(df, key, ts_col, size, slide, {count_col: ("count", None)},
-                                    watermark=watermark)
-        ranked = top_n(counts, "window_end", [F.col(count_col).desc(), F.col(key).asc()], n)
-        return ranked.select("window_start", "window_end", "rn", key, count_col)
-    pane_s = math.gcd(size_s, slide_s)
-    per_pane = size_s // pane_s            # panes in a window
-    reach = size_s // slide_s + (1 if size_s % slide_s else 0)  # windows through one pane, at most
-    pane = pane_index(F.col(ts_col), pane_s)
-    start_s = pane * F.lit(pane_s)
-    first_k = F.ceil((start_s + F.lit(pane_s - size_s)) / F.lit(slide_s)).cast("long")
-    last_k = F.floor(start_s / F.lit(slide_s)).cast("long")
-    lo = first_k
-    if watermark is not None:
-        open_k = F.floor((F.unix_micros(watermark) - F.lit(size_s * MICROS))
-                         / F.lit(slide_s * MICROS)).cast("long") + 1
-        lo = F.greatest(first_k, open_k)
-    groups = (df.select(key, pane.alias("_pane"), lo.alias("_lo"), last_k.alias("_hi"))
-              .filter(F.col("_lo") <= F.col("_hi"))
-              .groupBy(key, "_pane", "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c")))
-
-    def spread(g: DataFrame) -> DataFrame:
-        parts = int(g.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        day_of_pane = F.floor(F.col("_pane") / F.lit(max(1, 86400 // pane_s)))
-        return (g.repartition(parts, key, day_of_pane)
-                .withColumn("_k", F.explode(F.sequence("_lo", "_hi")))
-                .groupBy(key, "_k").agg(F.sum("_c").alias(count_col)))
-
-    # A bounded set of the most frequent keys (heavy_keys rows): broadcast is safe.
-    heavy = (groups.groupBy(key).agg(F.sum("_c").alias("_t"))
-             .orderBy(F.col("_t").desc(), F.col(key).asc()).limit(heavy_keys).select(key))
-    # Tag groups by a left join on the aggregate's output (a semi or anti join
-    # would be pushed below the aggregate, and each branch would rescan the input);
-    # every branch then shares one pane aggregate.
-    tagged = groups.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), key, "left")
-    heavy_counts = spread(tagged.filter(F.col("_heavy").isNotNull()).drop("_heavy"))
-    nth = Window.partitionBy("_k").orderBy(F.col(count_col).desc(), F.col(key).asc())
-    bound = (heavy_counts.withColumn("_r", F.row_number().over(nth))
-             .filter(F.col("_r") == n).select("_k", F.col(count_col).alias("_L")))
-    # Smallest bound over the `reach` consecutive windows starting at k; a window
-    # with fewer than n heavy keys has no bound (0).  One row per window.
-    ahead = Window.orderBy("_k").rangeBetween(0, reach - 1)
-    floor_ahead = bound.select(
-        F.col("_k").alias("_a"),
-        F.when(F.count(F.lit(1)).over(ahead) == reach, F.min("_L").over(ahead)).otherwise(F.lit(0))
-        .alias("_minL"))
-    # Upper bound of a light key's count in any window through a pane.
-    around = (Window.partitionBy(key).orderBy("_pane")
-              .rangeBetween(-(per_pane - 1), per_pane - 1))
-    light = (tagged.filter(F.col("_heavy").isNull()).drop("_heavy")
-             .withColumn("_ub", F.sum("_c").over(around))
-             .withColumn("_a", F.ceil((F.col("_pane") * F.lit(pane_s) + F.lit(pane_s - size_s))
-                                      / F.lit(slide_s)).cast("long")))
-    survivors = (light.join(floor_ahead, "_a", "left")
-                 .filter(F.col("_ub") >= F.coalesce(F.col("_minL"), F.lit(0)))
-                 .select(key, "_pane", "_lo", "_hi", "_c"))
-    counts = heavy_counts.unionByName(spread(survivors))
-    best = Window.partitionBy("_k").orderBy(F.col(count_col).desc(), F.col(key).asc())
-    top = counts.withColumn("rn", F.row_number().over(best).cast("int")).filter(F.col("rn") <= n)
-    start = _ts_from_index(F.col("_k"), slide_s)
-    return top.select(start.alias("window_start"),
-                      (start + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
-                      "rn", key, count_col)
+    counts = sliding_window_agg(df, key, ts_col, size, slide, {count_col: ("count", None)}, watermark=watermark)
+    ranked = top_n(counts, "window_end", [F.col(count_col).desc(), F.col(key).asc()], n)
+    return ranked.select("window_start", "window_end", "rn", key, count_col)
