@@ -89,21 +89,25 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     document too.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     runs, repeated = LineRuns(fanout), []
     for batch in batches_by_id(docs, batches):
-        keys = batch.select("doc_id", F.explode(lines_of(F.col("text"))).alias("line"))
-        keys = keys.select("doc_id", line_key(F.col("line")).alias("line")).where(F.length("line") >= min_length)
-        keys = stored(keys.select("doc_id", digest(F.col("line")).alias("line")), "line-keys")
+        keys = batch.select("doc_id", "text_hash", F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+        keys = keys.withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_length)
+        keys = stored(keys.withColumn("line", digest(F.col("line"))), "line-keys")
         new = runs.add(keys).withColumn("new", F.lit(True))
         elsewhere = F.col("new").isNull() | ~F.col("owner").eqNullSafe(F.col("doc_id"))
-        repeated.append(keys.join(new, "line", "left").where(elsewhere).select("doc_id", "line"))
-    dropped = reduce(DataFrame.unionByName, repeated).groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
-
-    found = docs.join(dropped.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    lines = lines_of(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.array_contains("dropped", digest(line_key(line))))
-    kept = F.when(F.col("dropped").isNull(), lines).otherwise(kept)
-    found = found.select("doc_id", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
+        repeated.append(keys.join(new, "line", "left").where(elsewhere).select("doc_id", "text_hash", "at"))
+    dropped = reduce(DataFrame.unionByName, repeated).groupBy(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("at").alias("dropped"))
+
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    found = docs.join(dropped, same, "left").select("doc_id", "dropped", lines_of(F.col("text")).alias("lines"))
+    # Places are told apart by a hash set, so the cost of a long text stays in proportion to its lines.
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
+        F.transform(places, lambda at: F.get("lines", at)))
+    found = found.select("doc_id", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept"))
     return found.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
                         F.array_join("kept", "\n").alias("text"))
 
