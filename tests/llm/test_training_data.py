@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD, documents, sentence
+from tidewater.llm import token_files
 from tidewater.llm.decontamination import leaked_items, without_leaks
 from tidewater.llm.licences import licence_mentions
 from tidewater.llm.mixing import mix_sources
@@ -99,10 +100,22 @@ def test_token_counts_equal_plain_dynamic_programming(spark):
     assert found == {i: (len((t or "").split()), sum(count("▁" + w) for w in (t or "").split())) for i, t in enumerate(texts)}
 
 
+def test_encoder_with_little_room(monkeypatch):
+    """A table with room for few pieces forgets them, and texts are encoded all the same."""
+    monkeypatch.setattr(token_files, "PIECES", 20)
+    encoder = token_files.PieceEncoder(tokenizer_json())
+    for seed in range(4):
+        text = sentence(seed, 40) + ", it's 12% of x9."
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts, ids = encoder.encode(np.array([0, len(data)]), data)
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert starts.tolist() == [0, len(ids)] and encoder.known.size <= 20
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
-    texts = [*ODD, "It's  double  spaced,  isn't it?! x.y,z", "a<|endoftext|>b, c", "日本語　です。 next", "tab\t\n end \n",
+    texts = [*ODD, "It's  double  spaced,  isn't it?! x.y,z", "a<|endoftext|>b, c", "日本語　です。 next", "tab\t\n end \n", "don't we'll x''s 'sx abc123d4 12.5e3 a|b a_b-c%%% é's",
              "\u0085 x　\n y", *[sentence(i, 50).title() + "." for i in range(20)]]
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, texts), folder, tokenizer_json())

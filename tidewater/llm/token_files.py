@@ -6,8 +6,9 @@ reader skip the stripes and row groups without the documents it looks for, and
 stripes can be read in parallel.
 
 Encoding is fast because texts fall apart into pieces (white space and the word
-after it, or the punctuation behind a word) that a byte-level tokenizer encodes
-independently, and a Python worker encodes each distinct piece only once.
+after it, or the punctuation and digits behind letters) that a byte-level
+tokenizer encodes independently, and a Python worker encodes each distinct piece
+only once.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ from tidewater.llm.words import byte_blocks, range_hashes
 from tidewater.sources.files import read_table
 
 END = 0  # id written after each document
-PIECES = 1_000_000  # distinct pieces that a Python worker remembers
+PIECES = 2_000_000  # distinct pieces that a Python worker remembers
+CELLS = 1 << 22  # of the table that finds them; at most about half are in use
 
 _space = np.zeros(256, bool)
 _space[list(b" \t\n\x0b\x0c\r")] = True
-_stop, _letter = np.zeros(256, bool), np.zeros(256, bool)
-_stop[list(b".,;:!?")] = True
+_letter = np.zeros(256, bool)
 _letter[list(string.ascii_letters.encode())] = True
 
 
@@ -55,6 +56,38 @@ def _after_character(data: np.ndarray) -> np.ndarray:
     return may
 
 
+class PieceTable:
+    """Numbers of pieces by 64-bit hash, looked up for whole arrays: each hash lies at its cell or soon after."""
+
+    def __init__(self):
+        self.hashes, self.numbers = np.zeros(CELLS, np.uint64), np.zeros(CELLS, np.int32)
+        self.size = 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, -1 where it is not in the table."""
+        found = np.full(len(hashes), -1, np.int64)
+        left, cell = np.arange(len(hashes)), (hashes & np.uint64(CELLS - 1)).astype(np.int64)
+        while len(left):
+            held = self.hashes[cell]
+            same = held == hashes
+            found[left[same]] = self.numbers[cell[same]]
+            more = ~same & (held != 0)
+            left, hashes, cell = left[more], hashes[more], (cell[more] + 1) & (CELLS - 1)
+        return found
+
+    def add(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        """Add distinct new pieces, as far as there is room; the others stay unknown."""
+        hashes, numbers = hashes[:PIECES - self.size], numbers[:PIECES - self.size]
+        self.size += len(hashes)
+        cell = (hashes & np.uint64(CELLS - 1)).astype(np.int64)
+        while len(hashes):
+            free = self.hashes[cell] == 0
+            self.hashes[cell[free]] = hashes[free]
+            placed = self.hashes[cell] == hashes
+            self.numbers[cell[placed]] = numbers[placed]
+            hashes, numbers, cell = hashes[~placed], numbers[~placed], (cell[~placed] + 1) & (CELLS - 1)
+
+
 class PieceEncoder:
     """Encodes blocks of text with a byte-level tokenizer, remembering the pieces it has met."""
 
@@ -65,52 +98,59 @@ class PieceEncoder:
         lengths = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.bytes_of = np.zeros(max(lengths) + 1, np.int64)  # a byte-level token has a character for each byte
         self.bytes_of[list(lengths)] = list(lengths.values())
+        # Letters and what follows them are encoded apart, unless both belong to a special token.
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.stop = np.zeros(256, bool)
+        self.stop[list(set((string.punctuation + string.digits).encode()) - set(special.encode()))] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = PieceTable()
         self.starts = np.zeros(1, np.int64)  # of each piece's ids, and the end of the last
         self.ids = np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: list[int]) -> None:
-        """Encode new pieces, most of them in one text."""
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode new pieces, most of them in one text, and return their numbers."""
         may_end = _after_character(data)
         joined = _space[data[starts]] & may_end[ends]
         order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
-        pieces = [data[a:b].tobytes() for a, b in zip(starts[order].tolist(), ends[order].tolist())]
+        raw = data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
         many = int(joined.sum())
         ids = self._ids(b"".join(pieces[:many]).decode())
         cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum((ends - starts)[order[:many]])) + 1
         rest = [self._ids(piece.decode()) for piece in pieces[many:]]
         counts = np.concatenate([np.diff(cuts, prepend=0), [len(r) for r in rest]]).astype(np.int64)
-        slot = len(self.starts) - 1
-        self.known.update((hashes[i], slot + k) for k, i in enumerate(order.tolist()))
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.arange(len(order)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         self.ids = np.concatenate([self.ids, ids, *rest])
+        return numbers
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the texts in a block: where each text's ids begin, and all ids."""
-        if len(self.known) > PIECES:
+        if self.known.size >= PIECES:
             self._forget()
-        space = _space[data]
-        begins = space & _after_character(data)[:-1]
-        begins[1:] |= _stop[data[1:]] & _letter[data[:-1]]
+        begins = _space[data] & _after_character(data)[:-1]
+        begins[1:] |= self.stop[data[1:]] & _letter[data[:-1]]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data)).astype(np.int64)[:len(starts)]
-        distinct, first, place = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self.known]
-        if new:
-            at = first[new]
-            self._learn(data, starts[at], ends[at], [distinct[i] for i in new])
-        slots = np.array([self.known[h] for h in distinct], np.int64)[place]
-        counts = self.starts[slots + 1] - self.starts[slots]
+        hashes = range_hashes(data, starts, ends)
+        pieces = self.known.find(hashes)
+        new = np.flatnonzero(pieces < 0)
+        if len(new):
+            distinct, first, place = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at = new[first]
+            numbers = self._learn(data, starts[at], ends[at])
+            self.known.add(distinct, numbers)
+            pieces[new] = numbers[place]
+        counts = self.starts[pieces + 1] - self.starts[pieces]
         total = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.starts[slots] - total[:-1], counts)]
+        ids = self.ids[np.arange(total[-1]) + np.repeat(self.starts[pieces] - total[:-1], counts)]
         return total[np.searchsorted(starts, offsets)], ids
 
 
