@@ -17,6 +17,7 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,7 +155,13 @@ class PieceEncoder:
         return total[np.searchsorted(starts, offsets)], ids
 
 
-_encoders: dict[int, PieceEncoder] = {}  # kept by a Python worker from task to task
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder that a Python worker keeps from task to task.
+
+    Tasks name this function and so share its cache; a module's dictionary would be copied into each of them.
+    """
+    return PieceEncoder(tokenizer)
 
 
 def token_ids(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -162,13 +169,10 @@ def token_ids(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_c
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(shared.value.encode())
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = PieceEncoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for batch in batches:
             for row, offsets, data in byte_blocks(batch.column("text"), 2 << 20):
-                starts, ids = _encoders[key].encode(offsets, data)
+                starts, ids = encoder.encode(offsets, data)
                 tokens = np.insert(ids, starts[1:], END)
                 lists = pa.ListArray.from_arrays(
                     pa.array((starts + np.arange(len(starts))).astype(np.int32)), pa.array(tokens))
