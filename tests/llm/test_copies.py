@@ -108,6 +108,26 @@ def test_near_duplicates(spark, monkeypatch, block):
         (len(s), label[i], label[i] == i) for i, s in enumerate(sets)]
 
 
+def test_one_outsider_does_not_multiply_a_large_group(spark, monkeypatch):
+    """However many blocks a group fills, its linked nodes are read twice at most to find the last link."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 300)
+    compared, search = spark.sparkContext.accumulator(0), near_dedup._missing_links
+
+    def counted(block, percent):
+        compared.add(len(block))
+        return search(block, percent)
+
+    monkeypatch.setattr(near_dedup, "_missing_links", counted)
+    base = sentence(5, 30)
+    texts = documents(spark, [*[f"{base} end{i}" for i in range(200)], f"{base} end199 a b c d e f"])
+    sets = near_dedup.stored(near_dedup.shingle_tables(texts, 2), "test")
+    followers = spark.range(201).selectExpr("0L AS leader", "id AS node", "false AS tried")
+    labels = spark.range(200).selectExpr("id AS node", "0L AS component")
+    links = near_dedup.missing_links(followers, labels, sets, 80).collect()
+    assert links and {r.a for r in links} == {200}
+    assert compared.value <= 2 * 201 + 30
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 100), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -9,6 +9,9 @@
 3. What may be missing are links between different components that share a
    bucket.  The nodes that follow one leader are compared in blocks, signatures
    first and then the sets, and only one link to each other component comes out.
+   A following larger than a block is cut into parts that are first searched each
+   by itself; only nodes that this leaves outside the main component then meet
+   the other parts.
 
 Links always rest on the full sets.  Components come from alternating stars.
 """
@@ -141,13 +144,8 @@ def _missing_links(block: pa.Table, percent: int) -> tuple[list[int], list[int]]
     return a, b
 
 
-def missing_links(followers: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between components among the nodes that follow one leader.
-
-    ``followers`` (``leader, node, tried``) says which pairs of node and leader
-    have been compared.  Nodes of a leader's main component are only compared
-    with others.  A large following is cut into parts, and each two parts meet.
-    """
+def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components, of ``rows`` (``block, node, component, few``) that share a block."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -160,22 +158,54 @@ def missing_links(followers: DataFrame, labels: DataFrame, sets: DataFrame, perc
                 b += more_b
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    sizes = sets.select("node", "n_shingles")
+    rows = rows.select("block", "node", "component", "few").join(sets.drop("n_shingles"), "node")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _mixed_followings(followers: DataFrame, labels: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Followers in leaders' followings of several components, and those followings with their numbers of parts."""
     rows = followers.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rows = rows.join(sizes, "node")
-    parts = rows.groupBy("leader", "component").agg(
+    parts = rows.join(sets.select("node", "n_shingles"), "node").groupBy("leader", "component").agg(
         F.count("*").alias("nodes"), F.sum("n_shingles").alias("shingles"), F.min("tried").alias("tried"))
+    largest = F.max(F.struct("nodes", "component", "shingles"))
     mixed = parts.groupBy("leader").agg(
-        F.max_by("component", "nodes").alias("main"), F.count("*").alias("parts"), F.sum("nodes").alias("nodes"),
-        F.ceil(F.sum("shingles") / BLOCK).alias("cuts"), F.min("tried").alias("tried"))
-    mixed = mixed.where("parts > 1 AND NOT (nodes = 2 AND tried)").select("leader", "main", "cuts")
-    rows = rows.join(mixed, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "cuts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-    rows = rows.select("leader", "node", "component", (F.col("component") != F.col("main")).alias("few"), "part",
-                       other.alias("other"))
-    pair = F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other"))
-    rows = rows.select(pair.alias("block"), "node", "component", "few").join(sets.drop("n_shingles"), "node")
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
+        largest.alias("main"), F.count("*").alias("parts"), F.sum("nodes").alias("nodes"),
+        F.sum("shingles").alias("shingles"), F.min("tried").alias("tried"))
+    mixed = mixed.where("parts > 1 AND NOT (nodes = 2 AND tried)").select(
+        "leader", F.col("main.component").alias("main"), F.ceil(F.col("shingles") / BLOCK).alias("cuts"),
+        F.ceil(F.col("main.shingles") / BLOCK).alias("main_cuts"),
+        F.ceil((F.col("shingles") - F.col("main.shingles")) / BLOCK).alias("few_cuts"))
+    mixed = stored(mixed, "followings")
+    return rows.join(mixed, "leader").withColumn("few", F.col("component") != F.col("main")), mixed
+
+
+def missing_links(followers: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components among the nodes that follow one leader.
+
+    ``followers`` (``leader, node, tried``) says which pairs of node and leader
+    have been compared.  Nodes of a leader's main component are only compared
+    with others.  In a large following each node first meets those of its own
+    part, which links most that have several links.  Then the nodes still outside
+    the main component are cut into parts of their own (usually one), and each of
+    these meets every other and every part of the main component.
+    """
+    rows, mixed = _mixed_followings(followers, labels, sets)
+    part = F.pmod(F.xxhash64("node"), "cuts")
+    links = _links_in_blocks(rows.withColumn("block", F.xxhash64("leader", part)), sets, percent)
+    large = mixed.where("cuts > 1").select("leader")
+    if large.isEmpty():
+        return links
+
+    links = stored(links, "links")
+    labels = connected_components(labels.toDF("a", "b").union(links))
+    rows, _ = _mixed_followings(followers.join(large, "leader", "left_semi"), labels, sets)
+    # Parts outside the main component have the first numbers, and those of the main component follow.
+    part = F.when(F.col("few"), F.pmod(F.xxhash64("node"), "few_cuts")).otherwise(
+        F.col("few_cuts") + F.pmod(F.xxhash64("node"), "main_cuts"))
+    met = F.col("few_cuts") + F.when(F.col("few"), F.col("main_cuts")).otherwise(0)
+    rows = rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    block = F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other"))
+    return links.union(_links_in_blocks(rows.withColumn("block", block), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
