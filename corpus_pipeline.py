@@ -18,6 +18,7 @@ from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality import scores, trained_on
 from tidewater.llm.storage import new_folder, stored
+from tidewater.llm.text import count_words, first_words
 from tidewater.llm.token_files import token_index, tokenizer_json, write_token_files
 from tidewater.sources.files import read_table
 
@@ -42,12 +43,18 @@ def no_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, a cut one if at least half of it is taken."""
-    mix = mix_sources(docs).where("taken > 0")
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    mix = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """Documents as often as the mix of sources takes them.
+
+    Of a document that is taken in part, the text is cut behind as many words;
+    its other columns stay those of the whole document.
+    """
+    mix = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(
+        F.max("taken").alias("_taken"))
+    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id")) & (count_words(F.col("text")) == F.col("_size")))
+    taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
+    whole = F.col("_copy") * F.col("_size") <= F.col("_taken")
+    text = F.when(whole, F.col("text")).otherwise(first_words(F.col("text"), F.col("_taken") % F.col("_size")))
+    return taken.withColumn("text", text).select(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

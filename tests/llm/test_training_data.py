@@ -129,6 +129,20 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_mix_cuts_a_long_document(spark):
+    """A source of one document keeps its share even if that is less than half of the document."""
+    import corpus_pipeline
+
+    texts = {source: " \n" + sentence(i, 4000).replace(" ", " \t", 9) for i, source in enumerate("abc")}
+    docs = spark.createDataFrame([(i, text, source) for i, (source, text) in enumerate(texts.items())],
+                                 "doc_id long, text string, source string")
+    words = dict.fromkeys("abc", 0)
+    for row in corpus_pipeline.mixed(spark, docs, "").collect():
+        assert texts[row.source].startswith(row.text)
+        words[row.source] += len(row.text.split())
+    assert words == pytest.approx({"a": 7500, "b": 3000, "c": 1500}, abs=32)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

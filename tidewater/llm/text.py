@@ -33,3 +33,11 @@ def fold_ascii(text: Column) -> Column:
 def digest(text: Column) -> Column:
     """A 128-bit hash of the text's bytes."""
     return F.unhex(F.md5(text.cast("binary")))
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to its ``n``-th word and the white space behind it; it must have more words than that."""
+    space = r"[\x20\x09-\x0D]"
+    before = text.rlike("^" + space).cast("int")  # white space at the start splits off an empty piece
+    rest = F.element_at(F.split(text, space + "+", (n + 1 + before).cast("int")), -1)
+    return F.left(text, F.length(text) - F.length(rest))
