@@ -26,8 +26,13 @@ LOWEST_QUALITY = 0.7
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the folder's labels, rates as good."""
+    """Documents that the classifier, trained on the folder's labels, rates as good.
+
+    Without labels for these documents nothing is known to be bad, and all stay.
+    """
     weights = trained_on(docs, read_table(spark, data_dir, "labels"))
+    if not weights.any():
+        return docs
     return scores(docs, weights, score="_score").where(F.col("_score") >= LOWEST_QUALITY).drop("_score")
 
 

@@ -143,6 +143,16 @@ def test_mix_cuts_a_long_document(spark):
     assert words == pytest.approx({"a": 7500, "b": 3000, "c": 1500}, abs=32)
 
 
+def test_without_labels_all_documents_stay(spark, tmp_path):
+    import corpus_pipeline
+
+    docs = documents(spark, [sentence(i, 30) for i in range(5)])
+    labels = spark.createDataFrame([(100, 1), (101, 0), (1, None)], "doc_id long, quality int")
+    for name, rows in (("none", labels.limit(0)), ("others", labels)):
+        rows.write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert corpus_pipeline.good_quality(spark, docs, str(tmp_path / name)).count() == 5
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
