@@ -153,6 +153,16 @@ def test_without_labels_all_documents_stay(spark, tmp_path):
         assert corpus_pipeline.good_quality(spark, docs, str(tmp_path / name)).count() == 5
 
 
+def test_near_dedup_of_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (sentence(i, 40) for i in range(4))
+    docs = documents(spark, [(None, a), (5, a), (5, a), (None, b), (None, b), (9, a), (9, c), (7, d)])
+    kept = corpus_pipeline.one_of_each_kind(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, b), (5, a), (7, d), (9, c)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
