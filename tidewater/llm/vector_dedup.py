@@ -42,7 +42,7 @@ def key_shape(nodes: int, least: float) -> tuple[int, int]:
 
 
 def signatures(nodes: DataFrame, width: int, bits: int, keys: int) -> DataFrame:
-    """``node``, its keys, and its code and numbers with what :func:`estimate` needs of them."""
+    """``node``, its vector at length 1, its keys, and its code and numbers with what :func:`estimate` needs of them."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, draw = rotation(width, seed=12), np.random.default_rng(12)
@@ -52,7 +52,9 @@ def signatures(nodes: DataFrame, width: int, bits: int, keys: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                units = matrix(part.column("unit"), width)
+                vectors = matrix(part.column("vector"), width)
+                units = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # so that no square gets too large or small
+                units /= np.linalg.norm(units, axis=1, keepdims=True)
                 signs = (units @ turns > 0).reshape(len(part), keys, bits)
                 numbers = signs @ (1 << np.arange(bits, dtype=np.int64)) * keys + np.arange(keys)
                 turned = units @ turn
@@ -61,12 +63,13 @@ def signatures(nodes: DataFrame, width: int, bits: int, keys: int) -> DataFrame:
                 steps = np.floor((turned - low) / step + draw.random(turned.shape)).astype(np.int64)
                 planes = np.hstack([packed_bits(steps >> i & 1 > 0) for i in range(PLANES)])
                 yield pa.RecordBatch.from_arrays([
-                    part.column("node"), lists(numbers, pa.int64()), lists(packed_bits(turned > 0).view(np.int64), pa.int64()),
+                    part.column("node"), lists(units, pa.float64()), lists(numbers, pa.int64()),
+                    lists(packed_bits(turned > 0).view(np.int64), pa.int64()),
                     pa.array(np.abs(turned).sum(axis=1) / math.sqrt(width)), lists(planes.view(np.int64), pa.int64()),
                     pa.array(low[:, 0]), pa.array(step[:, 0]), pa.array(steps.sum(axis=1))],
-                    ["node", "keys", "code", "alignment", "planes", "low", "step", "steps"])
+                    ["node", "unit", "keys", "code", "alignment", "planes", "low", "step", "steps"])
 
-    return nodes.mapInArrow(sign, "node long, keys array<long>, code array<long>, alignment double, "
+    return nodes.mapInArrow(sign, "node long, unit array<double>, keys array<long>, code array<long>, alignment double, "
                                   "planes array<long>, low double, step double, steps long")
 
 
@@ -81,7 +84,7 @@ def estimate(width: int) -> Column:
     return product / (math.sqrt(width) * F.col("alignment"))
 
 
-def close_pairs(pairs: DataFrame, signed: DataFrame, nodes: DataFrame, least: float, width: int) -> DataFrame:
+def close_pairs(pairs: DataFrame, signed: DataFrame, least: float, width: int) -> DataFrame:
     """The pairs ``a, b`` whose cosine is at least ``least``."""
     codes = signed.select(F.col("node").alias("a"), "code", "alignment")
     numbers = signed.select(F.col("node").alias("b"), "planes", "low", "step", "steps")
@@ -89,22 +92,22 @@ def close_pairs(pairs: DataFrame, signed: DataFrame, nodes: DataFrame, least: fl
     along = F.col("alignment") ** 2
     error = F.sqrt(((1 - along) * ((1 - least ** 2) / max(width - 1, 1)) + F.col("step") ** 2 / 4) / along)
     likely = pairs.join(codes, "a").join(numbers, "b").where(estimate(width) + SURE * error >= least).select("a", "b")
-    units = nodes.select("node", "unit")
+    units = signed.select("node", "unit")
     both = likely.join(units.toDF("a", "unit_a"), "a").join(units.toDF("b", "unit_b"), "b")
     product = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0),
                           lambda total, x: total + x)
     return both.where(product >= least).select("a", "b")
 
 
-def _balls(entries: DataFrame, signed: DataFrame, nodes: DataFrame, least: float, width: int) -> DataFrame:
+def _balls(entries: DataFrame, signed: DataFrame, least: float, width: int) -> DataFrame:
     """``node, ball`` of all nodes; a ball bears the name of the node at its centre."""
     first = entries.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("nodes")).where("nodes > 1")
     pairs = entries.join(first, "key").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     half = math.cos(math.acos(least) / 2) + 1e-9
-    near = close_pairs(pairs.distinct(), signed, nodes, half, width).groupBy("a").agg(F.min("b").alias("ball"))
+    near = close_pairs(pairs.distinct(), signed, half, width).groupBy("a").agg(F.min("b").alias("ball"))
     near = stored(near, "balls")
     centred = near.join(near.select(F.col("a").alias("ball")), "ball", "left_anti")  # a centre is in no other ball
-    return nodes.select("node").join(centred.withColumnRenamed("a", "node"), "node", "left").select(
+    return signed.select("node").join(centred.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("ball", "node").alias("ball"))
 
 
@@ -135,9 +138,6 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, id_column: str =
     rows = stored(one_of_each_id(rows, id_column, vector=vector_column), "vectors")
     live = rows.where(is_usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     nodes = live.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    scaled = F.transform("vector", lambda x: x.cast("double") / F.array_max(F.transform("vector", F.abs)).cast("double"))
-    length = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x))
-    nodes = nodes.withColumn("unit", scaled).withColumn("unit", F.transform("unit", lambda x: x / length))
     nodes = stored(nodes, "nodes")
     width = width_of(nodes)
     if not width:
@@ -147,8 +147,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, id_column: str =
     bits, keys = key_shape(nodes.count(), least)
     signed = stored(signatures(nodes, width, bits, keys), "signatures")
     entries = signed.select("node", F.explode("keys").alias("key"))
-    balls = stored(_balls(entries, signed, nodes, least, width), "balls")
-    links = stored(close_pairs(_pairs_between_balls(entries, balls), signed, nodes, least, width), "links")
+    balls = stored(_balls(entries, signed, least, width), "balls")
+    links = stored(close_pairs(_pairs_between_balls(entries, balls), signed, least, width), "links")
     labels = connected_components(balls.toDF("a", "b").union(links))
 
     copies = nodes.select("node", "copies")
