@@ -5,6 +5,7 @@ import pytest
 from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash,
                                     replace_snapshot, upsert_table)
 from tidewater.sinks.text import write_text
+from tidewater.streaming.runner import drain, per_batch
 
 SCHEMA = "day string, k string, v long"
 
@@ -14,11 +15,12 @@ def _rows(table):
     return sorted(tuple(r) for r in df.select("day", "k", "v").collect()) if df is not None else []
 
 
-def test_upsert_replaces_and_replay_is_skipped(spark, tmp_path):
+def test_upsert_replaces_and_replay_changes_nothing(spark, tmp_path):
     t = KeyedTable(spark, str(tmp_path / "t"), ["day", "k"], "day")
-    assert upsert_table(t, spark.createDataFrame([("d1", "a", 1), ("d2", "b", 2)], SCHEMA), 0)
-    assert upsert_table(t, spark.createDataFrame([("d1", "a", 5)], SCHEMA), 1)
-    assert not upsert_table(t, spark.createDataFrame([("d1", "a", 9)], SCHEMA), 1)
+    assert t.read() is None
+    upsert_table(t, spark.createDataFrame([("d1", "a", 1), ("d2", "b", 2)], SCHEMA), 0)
+    for _ in range(2):
+        upsert_table(t, spark.createDataFrame([("d1", "a", 5)], SCHEMA), 1)
     assert _rows(t) == [("d1", "a", 5), ("d2", "b", 2)]
     assert sorted(tuple(r) for r in t.read_partitions(["d2"]).select("day", "k", "v").collect()) == [("d2", "b", 2)]
 
@@ -52,26 +54,38 @@ def test_hash_and_snapshot(spark, tmp_path):
     assert s.read().count() == 0
 
 
-def test_unreadable_manifest_fails_the_batch(spark, tmp_path, monkeypatch):
+def test_new_checkpoint_goes_on_with_the_table(spark, tmp_path):
+    """Batch numbers start at 0 again, and both streams' rows count."""
+    rows, counts = KeyedTable(spark, str(tmp_path / "rows"), ["k"]), KeyedTable(spark, str(tmp_path / "counts"), ["k"])
+    schema = "k string, n long"
+
+    def step(batch, batch_id):
+        upsert_table(rows, batch, batch_id)
+        increment_counters(counts, batch, batch_id)
+        increment_counters(counts, batch, batch_id)  # as after a stop between writing and committing
+
+    for run, data in enumerate([[("a", 1), ("b", 1)], [("b", 2), ("c", 2)]]):
+        source = str(tmp_path / f"in{run}")
+        spark.createDataFrame(data, schema).write.parquet(source)
+        drain(per_batch(spark.readStream.schema(schema).parquet(source), f"run{run}", step, available_now=True,
+                        checkpoint=str(tmp_path / f"ckpt{run}")), 600)
+    assert {tuple(r) for r in rows.read().collect()} == {("a", 1), ("b", 2), ("c", 2)}
+    assert {tuple(r) for r in counts.read().collect()} == {("a", 1), ("b", 3), ("c", 2)}
+
+
+def test_failed_read_is_no_empty_table(spark, tmp_path, monkeypatch):
     t = KeyedTable(spark, str(tmp_path / "t"), ["day", "k"], "day")
     upsert_table(t, spark.createDataFrame([("d1", "a", 1)], SCHEMA), 0)
-    with monkeypatch.context() as patch:
-        patch.setattr(type(spark.read), "json", lambda *a, **b: (_ for _ in ()).throw(OSError("timed out")))
-        with pytest.raises(OSError):
-            upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
-    upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
-    assert _rows(t) == [("d1", "a", 1), ("d2", "b", 2)]
+    monkeypatch.setattr(type(spark.read), "parquet", lambda *a, **b: (_ for _ in ()).throw(OSError("timed out")))
+    with pytest.raises(OSError):
+        t.read()
 
 
-def test_batches_write_their_own_rows_and_merge_now_and_then(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    for batch in range(10):
-        rows = [("d", f"k{batch}", batch), ("d", "same", batch)]
-        upsert_table(t, spark.createDataFrame(rows, SCHEMA), batch)
-    _, versions = t.manifest()
-    assert [v.level for v in versions] == [1, 0, 0]
-    assert spark.read.parquet(str(tmp_path / "t" / versions[-1].version)).count() == 2
-    assert _rows(t) == sorted([("d", f"k{i}", i) for i in range(10)] + [("d", "same", 9)])
+def test_reading_a_day_leaves_other_partitions_alone(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), ["day", "k"], "day")
+    upsert_table(t, spark.createDataFrame([("d1", "a", 1), ("d2", "b", 2)], SCHEMA), 0)
+    plan = t.read_partitions(["d2"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "_part" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_null_and_changing_partitions(spark, tmp_path):
@@ -80,8 +94,10 @@ def test_null_and_changing_partitions(spark, tmp_path):
     upsert_table(t, spark.createDataFrame([("d2", "b", 2)], SCHEMA), 1)
     rows = {tuple(r) for r in t.read().select("day", "k", "v").collect()}
     assert rows == {(None, "a", 1), ("d2", "b", 2)}
-    replace_snapshot(t, spark.createDataFrame([("d3", "c", 3)], SCHEMA), 2)
-    assert _rows(t) == [("d3", "c", 3)]
+    whole = KeyedTable(spark, str(tmp_path / "whole"), ["k"], "day")
+    replace_snapshot(whole, spark.createDataFrame([(None, "a", 1), ("d1", "b", 1)], SCHEMA), 0)
+    replace_snapshot(whole, spark.createDataFrame([("d3", "c", 3)], SCHEMA), 1)
+    assert _rows(whole) == [("d3", "c", 3)]
 
 
 def test_word_count_lines(spark, tmp_path):

@@ -1,9 +1,8 @@
 """Writers for batch results and micro-batches.
 
-Keyed tables are plain Parquet folders: every write publishes a new version
-folder and then a small manifest naming it, so readers never see a folder
-that is being written and a replayed micro-batch (same ``batch_id``) is
-skipped.  Use them from ``foreachBatch`` for exactly-once results.
+Keyed tables are plain Parquet folders that batches append to; readers take
+the current row of each key.  A micro-batch that is written again after a
+restart changes nothing, so use them from ``foreachBatch``.
 """
 
 from tidewater.sinks.tables import (KeyedTable, add_members, append_once, increment_counters,

@@ -1,184 +1,128 @@
-"""Keyed result tables on plain Parquet, written once per micro-batch.
+"""Keyed result tables on plain Parquet, for streaming jobs.
 
-Layout of a table rooted at ``root``::
+Every batch appends its rows, and readers pick the current row of each key with
+one aggregate.  Nothing stored is ever changed or deleted, so a batch that is
+written again after a restart, also in part, changes no result: its rows are
+equal, and counts are taken once for each batch of a stream.  A stream that
+starts anew with another checkpoint goes on with the same table.
 
-    root/v<batch>-<attempt>/...                 rows written by one batch
-    root/_manifests/<batch>-<attempt>/*.json    the versions that make up the table
-
-A batch writes its own rows only.  A reader combines the versions by key: the
-last, first or newest row of a key, or the sum of its counts.  When ``FANOUT``
-versions of one level have gathered, they are combined into one of the next
-level, so each row is rewritten a logarithmic number of times.  A batch whose
-id is not newer than the newest manifest is skipped, which makes
-``foreachBatch`` replays after a restart idempotent.
+Small batches add up to many files.  To merge them, write :meth:`KeyedTable.read`
+to a table under another root now and then, and point the job there.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FANOUT = 8
-_MANIFEST = "batch long, rule string, place int, version string, level int, schema string"
+ORDER, BATCH, SNAPSHOT, PART = "_order", "_batch", "_snapshot", "_part"
 
 
 class KeyedTable:
-    """A Parquet table with a primary key, optionally partitioned by one column."""
+    """A Parquet table with a primary key, optionally stored in partitions of one column."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 partition_col: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], partition_col: str | None = None):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.partition_col = partition_col
-        self._made: set[str] = set()    # versions written by this object,
-        self._replaced: list[str] = []  # and those of them that the newest manifest no longer names
-
-    # ------------------------------------------------------------ manifest
-
-    def _path(self, *names: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *names))
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def manifest(self) -> tuple[int, list]:
-        """Newest batch id and the table's versions in order; only a missing folder means an empty table."""
-        folder, system = self._path("_manifests")
-        if not system.exists(folder):
-            return -1, []
-        names = [entry.getPath().getName() for entry in system.listStatus(folder)]
-        for name in sorted((n for n in names if n[0].isdigit()), reverse=True):
-            if system.exists(self._path("_manifests", name, "_SUCCESS")[0]):  # else an attempt that broke off
-                rows = self.spark.read.schema(_MANIFEST).json(os.path.join(self.root, "_manifests", name)).collect()
-                return rows[0].batch, sorted((r for r in rows if r.version), key=lambda r: r.place)
-        return -1, []
-
-    def _publish(self, batch_id: int, rule: str, versions: list[tuple[str, int, str]]) -> None:
-        rows = [(batch_id, rule, i, *v) for i, v in enumerate(versions)] or [(batch_id, rule, 0, None, None, None)]
-        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write
-         .json(os.path.join(self.root, "_manifests", f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")))
-
-    # ------------------------------------------------------------ reading
-
-    def _combined(self, versions: list[tuple[str, int, str]], rule: str) -> DataFrame | None:
-        frames = [self.spark.read.schema(schema).parquet(os.path.join(self.root, version))
-                  .withColumn("_place", F.lit(place)) for place, (version, _, schema) in enumerate(versions)]
-        if not frames:
+
+    def append(self, df: DataFrame) -> None:
+        writer = df
+        if self.partition_col:  # a copy of the column as text, so that the column itself keeps its type and nulls
+            writer = df.withColumn(PART, F.concat(F.lit("="), F.col(self.partition_col).cast("string")))
+        writer = writer.write.mode("append")
+        (writer.partitionBy(PART) if self.partition_col else writer).parquet(self.root)
+
+    def _rows(self) -> DataFrame | None:
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "_SUCCESS"))
+        if not done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
             return None
-        rows = frames[0]
-        for frame in frames[1:]:
-            rows = rows.unionByName(frame, allowMissingColumns=True)
-        columns = [c for c in rows.columns if c != "_place"]
-        if len(frames) == 1:
-            return rows.select(*columns)
+        return self.spark.read.parquet(self.root)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        columns = [c for c in rows.columns if c not in (ORDER, BATCH, SNAPSHOT, PART)]
         others = [c for c in columns if c not in self.keys]
-        if rule.startswith("sum "):
-            value = rule[4:]
-            keys = [c for c in columns if c != value]
-            return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value)).select(*columns)
-        pick = F.min_by if rule == "first" else F.max_by
-        order = rule[7:] if rule.startswith("newest ") else "_place"
-        found = rows.groupBy(*self.keys).agg(pick(F.struct(F.lit(1).alias("_row"), *others), order).alias("_kept"))
-        return found.select(*[c if c in self.keys else F.col("_kept")[c].alias(c) for c in columns])
+        if SNAPSHOT in rows.columns:
+            last = rows.select(F.max(SNAPSHOT)).scalar()
+            return rows.where((F.col(SNAPSHOT) == last) & F.col(BATCH)).select(*columns)
+        if BATCH in rows.columns:
+            once = rows.groupBy(*self.keys, BATCH).agg(*[F.max(c).alias(c) for c in others])
+            return once.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in others]).select(*columns)
+        # A constant keeps the struct valid in tables that have keys only.
+        kept = rows.groupBy(*self.keys).agg(F.max_by(F.struct(F.lit(1).alias(BATCH), *others), ORDER).alias("_kept"))
+        return kept.select(*[c if c in self.keys else F.col("_kept")[c].alias(c) for c in columns])
 
     def read(self) -> DataFrame | None:
         """Current contents, or None when nothing was written yet."""
-        _, rows = self.manifest()
-        return self._combined([(r.version, r.level, r.schema) for r in rows], rows[0].rule) if rows else None
+        rows = self._rows()
+        return None if rows is None else self._current(rows)
 
     def read_partitions(self, values: Sequence) -> DataFrame | None:
-        """Current contents of the given partition values only (None when nothing was written yet)."""
-        table = self.read()
-        return None if table is None else table.where(F.col(self.partition_col).isin(list(values)))
-
-    # ------------------------------------------------------------ writing
-
-    def _write(self, df: DataFrame, batch_id: int) -> tuple[str, str]:
-        # A fresh folder per attempt: a retried batch never touches an earlier attempt's files.
-        version = f"v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if self.partition_col is not None:
-            writer = writer.partitionBy(self.partition_col)
-        writer.parquet(os.path.join(self.root, version))
-        self._made.add(version)
-        return version, _ddl(df)
-
-    def write_batch(self, df: DataFrame, batch_id: int, rule: str, replace: bool = False) -> bool:
-        """Add a batch whose keys are unique; ``rule`` combines it with earlier rows of its keys.
-
-        Rules are ``last``, ``first``, ``newest <column>`` and ``sum <column>``.  With ``replace``, the
-        batch becomes the whole table.  Returns False when the batch was already applied.
+        """Current contents of the given partition values only (None when nothing was written yet).
+
+        Other partitions are not read if the partition column is part of the key;
+        else a key's newest row may lie in any of them.
         """
-        last, rows = self.manifest()
-        if batch_id <= last:
-            return False
-        before = [(r.version, r.level, r.schema) for r in rows]
-        version, schema = self._write(df, batch_id)
-        versions = [*([] if replace else before), (version, 0, schema)]
-        while len(versions) >= FANOUT and len({level for _, level, _ in versions[-FANOUT:]}) == 1:
-            merged, schema = self._write(self._combined(versions[-FANOUT:], rule), batch_id)
-            versions[-FANOUT:] = [(merged, versions[-1][1] + 1, schema)]
-        self._publish(batch_id, rule, versions)
-        self._clean({v for v, _, _ in before} | {version}, {v for v, _, _ in versions})
-        return True
-
-    def _clean(self, known: set[str], used: set[str]) -> None:
-        """Delete versions that this object wrote and that neither this manifest nor the one before names."""
-        for version in self._replaced:
-            path, system = self._path(version)
-            system.delete(path, True)
-        self._replaced = sorted((known - used) & self._made)
-        self._made -= set(self._replaced)
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-
-
-def upsert_table(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
+        rows = self._rows()
+        if rows is None:
+            return None
+        if self.partition_col in self.keys:
+            rows = rows.where(F.col(PART).isin([f"={value}" for value in values]))
+        return self._current(rows).where(F.col(self.partition_col).isin(list(values)))
+
+
+def upsert_table(table: KeyedTable, df: DataFrame, batch_id: int) -> None:
     """Insert or replace rows by key (later batches win), also when a row moves to another partition."""
-    return table.write_batch(df.dropDuplicates(table.keys), batch_id, "last")
+    table.append(df.dropDuplicates(table.keys).withColumn(ORDER, F.lit(time.time_ns())))
 
 
-def upsert_newest(table: KeyedTable, df: DataFrame, batch_id: int, column: str) -> bool:
+def upsert_newest(table: KeyedTable, df: DataFrame, batch_id: int, column: str) -> None:
     """Insert or replace rows by key unless the stored row has a larger ``column``, as redelivered changes do."""
-    return table.write_batch(df, batch_id, f"newest {column}")
+    table.append(df.withColumn(ORDER, F.struct(column)))
 
 
-def append_once(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
+def append_once(table: KeyedTable, df: DataFrame, batch_id: int) -> None:
     """Insert rows whose key is not stored yet; stored rows are never replaced."""
-    return table.write_batch(df.dropDuplicates(table.keys), batch_id, "first")
+    table.append(df.dropDuplicates(table.keys).withColumn(ORDER, F.lit(-time.time_ns())))
 
 
-def add_members(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
+def add_members(table: KeyedTable, df: DataFrame, batch_id: int) -> None:
     """Idempotent insert into named sets: the table's keys are (set name, member)."""
-    return append_once(table, df.select(*table.keys, *[c for c in df.columns if c not in table.keys]),
-                       batch_id)
+    append_once(table, df.select(*table.keys, *[c for c in df.columns if c not in table.keys]), batch_id)
 
 
-def upsert_documents(table: KeyedTable, docs: DataFrame, batch_id: int) -> bool:
+def upsert_documents(table: KeyedTable, docs: DataFrame, batch_id: int) -> None:
     """Index documents: a repeated id replaces the stored document."""
-    return upsert_table(table, docs, batch_id)
+    upsert_table(table, docs, batch_id)
 
 
-def increment_counters(table: KeyedTable, counts: DataFrame, batch_id: int, value_col: str = "n") -> bool:
-    """Add a batch's counts to stored counters keyed by the table's keys."""
-    keys = [c for c in counts.columns if c != value_col]
-    sums = counts.groupBy(*keys).agg(F.sum(value_col).cast("long").alias(value_col))
-    return table.write_batch(sums, batch_id, f"sum {value_col}")
+def increment_counters(table: KeyedTable, counts: DataFrame, batch_id: int, value_col: str = "n") -> None:
+    """Add a batch's counts to stored counters keyed by the table's keys.
 
+    A batch counts once for each stream and number.  Outside a stream, callers number their batches themselves.
+    """
+    stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    sums = counts.groupBy(*table.keys).agg(F.sum(value_col).cast("long").alias(value_col))
+    table.append(sums.withColumn(BATCH, F.lit(f"{stream}/{batch_id}")))
 
-def publish_hash(table: KeyedTable, df: DataFrame, batch_id: int, key: str, field: str, value: str
-                 ) -> bool:
+
+def publish_hash(table: KeyedTable, df: DataFrame, batch_id: int, key: str, field: str, value: str) -> None:
     """Overwrite fields of named hashes: rows (key, field, value), upserted on (key, field)."""
     entries = df.select(F.col(key).alias("key"), F.col(field).alias("field"),
                         F.col(value).cast("string").alias("value"))
-    return upsert_table(table, entries, batch_id)
+    upsert_table(table, entries, batch_id)
+
 
+def replace_snapshot(table: KeyedTable, df: DataFrame, batch_id: int) -> None:
+    """Make this batch the table's whole contents; an empty batch leaves none.
 
-def replace_snapshot(table: KeyedTable, df: DataFrame, batch_id: int) -> bool:
-    """Replace the whole table with this batch's result (empty batches clear it)."""
-    return table.write_batch(df, batch_id, "last", replace=True)
+    A row that is none of the contents marks every snapshot, so that an empty one can be told from no new one.
+    """
+    mark = table.spark.range(1).select(F.lit(False).alias(BATCH))
+    rows = df.withColumn(BATCH, F.lit(True)).unionByName(mark, allowMissingColumns=True)
+    table.append(rows.withColumn(SNAPSHOT, F.lit(time.time_ns())))

@@ -256,13 +256,7 @@ def start_coupon_alerts(posts: DataFrame, table_root: str, name: str = "coupon_a
         latest = batch.groupBy("mid", "alert_minute").agg(
             F.max_by(F.struct("uids", "item_ids", "events", "ts"), "ts").alias("_r")).select(
             "mid", "alert_minute", "_r.*")
-        stored = table.read()
-        if stored is not None:
-            # A stored alert of the same minute with a later window end stays.
-            latest = latest.join(stored.select("mid", "alert_minute", F.col("ts").alias("_old")),
-                                 ["mid", "alert_minute"], "left").filter(
-                F.col("_old").isNull() | (F.col("ts") > F.col("_old"))).drop("_old")
-        upsert_table(table, latest, batch_id)
+        upsert_newest(table, latest, batch_id, "ts")
 
     return per_batch(coupon_alert_stream(posts), name, step, available_now=available_now,
                      checkpoint=checkpoint)
