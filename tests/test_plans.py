@@ -41,3 +41,10 @@ def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan
     assert "(received_at#" in plan and "< 2026-05-07 00:00:00)" in plan
+
+
+@pytest.mark.parametrize("name", ["sale_search_stats", "sale_search_facets", "sale_search_page"])
+def test_sale_searches_choose_the_day_before_orders_are_grouped(spark, name):
+    plan = find_job(name)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    branch = plan[plan.index("min_by("):]
+    assert "create_time" in branch[branch.index("Filter"):].split("\n")[0]

@@ -82,29 +82,32 @@ def test_word_counts_per_batch_stream(spark, small_dir, tmp_path):
     assert total == text.word_count(spark, small_dir).agg(F.sum("n")).first()[0]
 
 
-def test_blacklist_stream_worked_case(spark, tmp_path):
-    # Made-up queue records: one user clicks one ad in three batches of 2, 2 and 1 clicks.
-    base = dt.datetime(2026, 5, 4, 0, 0, 0)
-    rows = []
-    offset = 0
-    for batch, clicks in enumerate([2, 2, 1]):
-        for _ in range(clicks):
-            ms = int((base + dt.timedelta(seconds=batch * 5)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-            rows.append((0, offset, base + dt.timedelta(seconds=batch * 5, milliseconds=100),
-                         f"{ms} north Aldmere u1 7"))
-            offset += 1
-    schema = "kafka_partition int, kafka_offset long, arrived_at timestamp, line string"
-    for batch in range(3):
-        part = [r for r in rows if (r[2] - base).seconds // 5 == batch]
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"b{batch}"))
-    stream = _stream_of(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
-    out = jobs.blacklist_stream(stream, threshold=3)
-    q = (out.writeStream.format("memory").queryName("blacklist_case").outputMode("append")
-         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
-    drain(q, 600)
-    result = spark.table("blacklist_case")
-    assert result.filter(F.col("kind") == "accepted").count() == 4
-    assert result.filter(F.col("kind") == "banned").count() == 1
+def _click_batches(spark, folder, batches):
+    """A stream of made-up queue records: in each batch, (days back, number) of user u1's clicks on ad 7."""
+    base = dt.datetime(2026, 5, 20)
+    offset, schema = 0, "kafka_partition int, kafka_offset long, arrived_at timestamp, line string"
+    for i, clicks in enumerate(batches):
+        arrived, rows = base + dt.timedelta(seconds=i * 5, milliseconds=100), []
+        for days_back, n in clicks:
+            clicked = (base - dt.timedelta(days=days_back)).replace(tzinfo=dt.timezone.utc)
+            rows += [(0, offset + k, arrived, f"{int(clicked.timestamp() * 1000)} north Aldmere u1 7") for k in range(n)]
+            offset += n
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    return _stream_of(spark, folder, spark.createDataFrame([], schema).schema)
+
+
+@pytest.mark.parametrize("batches, accepted", [
+    ([[(0, 2)], [(0, 2)], [(0, 1)]], 4),             # the batch that reaches the threshold is accepted whole
+    ([[(16, 2)], [(16, 2)], [(0, 1), (3, 1)]], 4),   # clicks of any age count
+    ([[(0, 2)], [(1, 2)], [(2, 2)]], 6),             # no day reaches it
+])
+def test_clicks_of_banned_users_are_dropped(spark, tmp_path, batches, accepted):
+    drain(jobs.start_click_fraud(_click_batches(spark, str(tmp_path / "in"), batches), str(tmp_path / "ads"), threshold=3,
+                                 name="ban_case", available_now=True, checkpoint=str(tmp_path / "ckpt")), 600)
+    tables = jobs.ad_tables(spark, str(tmp_path / "ads"))
+    assert tables["accepted"].read().count() == accepted
+    bans = [(r.user_id, r.banned_after) for r in tables["blacklist"].read().collect()]
+    assert bans == ([("u1", dt.datetime(2026, 5, 20, 0, 0, 10))] if accepted == 4 else [])
 
 
 def _sensor_batches(spark, folder, batches):

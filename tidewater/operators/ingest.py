@@ -36,8 +36,13 @@ def _split(tagged: DataFrame, keys: list[str], rows: list[Column]) -> Parsed:
 
 
 def _integer(text: Column) -> Column:
-    """A 64-bit integer written in digits only, else null; a plain cast would ignore outer white space."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+    """A 64-bit integer written in digits only, else null.
+
+    A plain cast would ignore outer white space and a plus sign, so the first and last character are looked at;
+    that costs far less than a pattern.
+    """
+    outer = (text >= "-") & (text < ":") & F.right(text, F.lit(1)).between("0", "9")
+    return F.when(outer, text.try_cast("bigint"))
 
 
 def _number(text: Column) -> Column:
@@ -167,11 +172,28 @@ STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "evid", "pgid", "npgid", "itemid"]
 
 
+_END = "nothing follows the object"
+_OWN_TIME = r'([{,]\s*"ts"\s*:\s*)("(?:[^"\\]|\\.)*"|[^\s,"{}\[\]]+)'  # a member that is no object or list
+
+
 def _member(name: str) -> Column:
     """A JSON member as text: strings as they are, numbers as decimal text."""
     return F.expr(f"try_variant_get(_v, '$.{name}', 'string')").alias(name)
 
 
+def _objects(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with ``_v``: the variant of a text that is one JSON object and nothing else, or null.
+
+    Spark parses the first value of a text and ignores what follows, so the text is
+    parsed as a list's first element, and the list's own last element has to come
+    next.  Of a member that an object repeats, the last one counts.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = rows.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END}"]'))))
+    is_object = F.expr(f"try_variant_get(_v, '$[1]', 'string') = '{_END}'") & F.rlike(column, F.lit(r"\A\s*\{"))
+    return listed.withColumn("_v", F.when(is_object, F.expr("try_variant_get(_v, '$[0]', 'variant')")))
+
+
 def parse_app_posts(posts: DataFrame) -> Parsed:
     """Posted app-log bodies -> ``post_id, received_at, ts, kind, _v``.
 
@@ -181,14 +203,9 @@ def parse_app_posts(posts: DataFrame) -> Parsed:
     replaces any client time in the body.  ``_v`` holds the parsed variant.
     """
     received = as_timestamp(F.col("received_at"))
-    parsed = posts.select(
-        "post_id", received.alias("received_at"),
-        truncate_to_millis(received).alias("ts"),
-        "body", F.rlike("body", F.lit(r"^\s*\{")).alias("_obj"),
-        F.try_parse_json("body").alias("_v"))
-    tagged = parsed.withColumn("reason", _reason(
-        (F.col("_v").isNotNull() & F.col("_obj"), "invalid_json"),
-    ))
+    parsed = _objects(posts, "body").select("post_id", received.alias("received_at"),
+                                            truncate_to_millis(received).alias("ts"), "body", "_v")
+    tagged = parsed.withColumn("reason", _reason((F.col("_v").isNotNull(), "invalid_json")))
     kind = (F.when(F.expr("try_variant_get(_v, '$.logtype', 'string')") == "startup", "startup")
             .otherwise("event"))
     return _split(tagged, ["post_id", "received_at", "body"], ["post_id", "received_at", "ts", kind.alias("kind"), "_v", "body"])
@@ -216,17 +233,23 @@ def event_logs(posts: Parsed | DataFrame) -> DataFrame:
 def route_app_logs(posts: Parsed | DataFrame) -> DataFrame:
     """Collector routing: ``post_id, topic, value``.
 
-    ``value`` is the posted object with ``ts`` set to the receive time in
-    epoch milliseconds; every other member is kept as posted, in its order.
-    Only bodies that already parsed as one JSON object reach ``from_json``.
+    ``value`` is the posted text with ``ts`` set to the receive time in epoch
+    milliseconds, so that all other members stay as posted, numbers of any
+    length included.  Only an object that has a ``ts`` of its own and also
+    contains objects is written anew, with numbers as Spark holds them.
     """
     df = posts.rows if isinstance(posts, Parsed) else posts
-    members = F.from_json("body", "map<string,variant>")
-    stamped = F.map_concat(
-        F.map_filter(members, lambda k, v: k != F.lit("ts")),
-        F.create_map(F.lit("ts"), F.unix_millis("ts").cast("variant")))
-    return df.select("post_id", F.col("kind").alias("topic"), F.to_json(stamped).alias("value"),
-                     F.to_date("ts").alias("dt"))
+    now = F.unix_millis("ts").cast("string")
+    others = F.regexp_replace(F.substring("body", F.instr("body", "{") + 1, F.length("body")), r"\A\s+", "")
+    added = F.concat(F.lit('{"ts":'), now, F.when(others.startswith("}"), "").otherwise(","), others)
+    replaced = F.regexp_replace("body", F.lit(_OWN_TIME), F.concat(F.lit("$1"), now))
+    rewritten = F.to_json(F.map_concat(
+        F.map_filter(F.expr("cast(_v as map<string,variant>)"), lambda k, v: k != F.lit("ts")),
+        F.create_map(F.lit("ts"), F.unix_millis("ts").cast("variant"))))
+    has_time = F.expr("try_variant_get(_v, '$.ts', 'variant')").isNotNull()
+    is_flat = (F.regexp_count("body", F.lit(r"\{")) == 1) & F.rlike("body", F.lit(_OWN_TIME))
+    value = F.when(~has_time, added).when(is_flat, replaced).otherwise(rewritten)
+    return df.select("post_id", F.col("kind").alias("topic"), value.alias("value"), F.to_date("ts").alias("dt"))
 
 
 def parse_event_records(records: DataFrame) -> Parsed:
@@ -235,8 +258,8 @@ def parse_event_records(records: DataFrame) -> Parsed:
     A record needs a device and an integer ``ts`` in epoch milliseconds.
     Output: ``record_id, arrived_at, ts, mid, uid, evid, itemid``.
     """
-    parsed = records.select("record_id", as_timestamp(F.col("arrived_at")).alias("arrived_at"),
-                            F.try_parse_json("value").alias("_v"))
+    parsed = _objects(records, "value").select(
+        "record_id", as_timestamp(F.col("arrived_at")).alias("arrived_at"), "_v")
     is_integer = F.expr("schema_of_variant(try_variant_get(_v, '$.ts', 'variant')) = 'BIGINT'")
     typed = parsed.select("*", *[_member(n) for n in ("mid", "uid", "evid", "itemid")],
                           F.when(is_integer, _epoch(F.expr("try_variant_get(_v, '$.ts', 'string')"), 1000)).alias("_ms"))

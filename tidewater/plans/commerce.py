@@ -291,8 +291,8 @@ def order_detail_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "detail_ts")
 
 
-def _pairs(spark: SparkSession, data_dir: str, ttl) -> DataFrame:
-    o = orders(spark, data_dir)
+def _pairs(spark: SparkSession, data_dir: str, ttl, days=None) -> DataFrame:
+    o = orders(spark, data_dir, days)
     d = ingest_order_details(spark, data_dir).select(
         F.col("id").alias("order_detail_id"), F.col("order_id").alias("d_order_id"),
         "sku_id", "sku_name", "order_price", F.col("exec_ts").alias("detail_ts"))
@@ -307,15 +307,17 @@ def order_detail_interval_join(spark: SparkSession, data_dir: str, ttl="300 seco
                         F.col("exec_ts").alias("order_ts"), "detail_ts")
 
 
-def sale_detail(spark: SparkSession, data_dir: str, ttl="300 seconds", as_of=DEFAULT_AS_OF
+def sale_detail(spark: SparkSession, data_dir: str, ttl="300 seconds", as_of=DEFAULT_AS_OF, days=None
                 ) -> DataFrame:
     """Wide sale rows: order/detail pairs within ``ttl`` enriched with the user's current profile.
 
+    With ``days``, only those of orders created then, chosen before orders are grouped.
+
     The user join is keyed by user id; a few shared users are on most
     orders, which adaptive skew-join splitting (or a broadcast of the user
     table when its measured size is small) absorbs.
     """
-    pairs = _pairs(spark, data_dir, ttl)
+    pairs = _pairs(spark, data_dir, ttl, days)
     users = user_dimension(spark, data_dir).select(
         F.col("id").alias("u_id"), "gender", "user_level", "birthday")
     joined = pairs.join(users, pairs["user_id"] == users["u_id"], "left")
@@ -332,8 +334,7 @@ def sale_detail(spark: SparkSession, data_dir: str, ttl="300 seconds", as_of=DEF
 
 def sale_hits(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY, keyword=DEFAULT_KEYWORD) -> DataFrame:
     """Sale rows of one day whose product name holds every keyword token."""
-    sales = sale_detail(spark, data_dir)
-    return sales.filter((F.col("dt") == str(_day(dt))) & match_all(F.col("sku_name"), keyword))
+    return sale_detail(spark, data_dir, days=[_day(dt)]).filter(match_all(F.col("sku_name"), keyword))
 
 
 def sale_search_stats(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY, keyword=DEFAULT_KEYWORD
@@ -370,8 +371,7 @@ def sale_search_page(spark: SparkSession, data_dir: str, dt=DEFAULT_DAY, keyword
 
     Output: sale-detail columns plus ``score`` and ``rn`` (1-based position).
     """
-    sales = sale_detail(spark, data_dir)
-    day = sales.filter(F.col("dt") == str(_day(dt)))
+    day = sale_detail(spark, data_dir, days=[_day(dt)])
     hits = day.filter(match_all(F.col("sku_name"), keyword))
     scored = hits.join(bm25_scores(day, hits, "order_detail_id", "sku_name", keyword),
                        "order_detail_id")

@@ -10,14 +10,11 @@ jobs' own operators.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.text import jvm_split_words, lines_of
 from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, parse_ad_clicks,
@@ -64,87 +61,60 @@ def start_hot_items(lines: DataFrame, table_root: str, name: str = "hot_items",
 # ---------------------------------------------------------------- ads
 
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "arrived_at", "ts", "dt", "area", "city", "user_id", "ad_id"]
-BLACKLIST_OUTPUT = ("kind string, kafka_partition int, kafka_offset long, arrived_at timestamp, ts timestamp, "
-                    "dt date, area string, city string, user_id string, ad_id string, banned_after timestamp")
-BLACKLIST_STATE = "counts string, banned boolean"
-
-
-def _blacklist_fn(threshold: int, interval_s: int, keep_days: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        counts, banned = ({}, False)
-        if state.exists:
-            stored, banned = state.get
-            counts = json.loads(stored)
-        rows = pd.concat(list(batches), ignore_index=True)
-        if banned or rows.empty:
-            return
-        # The whole batch of a user not yet banned is accepted.
-        for (day, ad), n in rows.groupby(["dt", "ad_id"]).size().items():
-            slot = f"{day}|{ad}"
-            counts[slot] = counts.get(slot, 0) + int(n)
-        yield rows.assign(kind="accepted", banned_after=pd.NaT)[["kind", *CLICK_COLUMNS, "banned_after"]]
-        if max(counts.values(), default=0) >= threshold:
-            batch_start = rows["arrived_at"].max().floor(f"{interval_s}s")
-            ban = pd.DataFrame({"kind": ["banned"], "user_id": [key[0]],
-                                "banned_after": [batch_start + pd.Timedelta(seconds=interval_s)]})
-            yield ban.reindex(columns=["kind", *CLICK_COLUMNS, "banned_after"])
-            state.update(("{}", True))
-            return
-        oldest = str((rows["arrived_at"].max() - pd.Timedelta(days=keep_days)).date())
-        state.update((json.dumps({slot: n for slot, n in counts.items() if slot >= oldest}), False))
-    return step
-
-
-def blacklist_stream(records: DataFrame, threshold: int = 100, interval_s: int = 5, keep_days: int = 7) -> DataFrame:
-    """Per-user click-fraud loop on a click stream.
-
-    State per user holds click counts per (day, ad) and a banned flag.  In a
-    micro-batch a banned user's clicks are dropped; otherwise they are all
-    accepted and counted, and reaching ``threshold`` bans the user from the
-    next batch on, for every ad and day.  Output rows are ``accepted``
-    clicks and one ``banned`` row per user.  State keeps the counts of the
-    last ``keep_days`` days, later than which no click may arrive; bans last.
-    """
-    clicks = parse_ad_clicks(records).rows.withColumn("dt", F.to_date("ts"))
-    return clicks.groupBy("user_id").applyInPandasWithState(
-        _blacklist_fn(threshold, interval_s, keep_days), BLACKLIST_OUTPUT, BLACKLIST_STATE, "append",
-        GroupStateTimeout.NoTimeout)
 
 
 def ad_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
     """The tables that the fraud job keeps under ``root``."""
     keys = {"accepted": (["kafka_partition", "kafka_offset"], "dt"), "blacklist": (["user_id"], None),
+            "user_counts": (["dt", "user_id", "ad_id"], "dt"),
             "daily_counts": (["dt", "area", "city", "ad_id"], "dt"), "top3": (["key", "field"], None)}
     return {name: KeyedTable(spark, os.path.join(root, name), *of) for name, of in keys.items()}
 
 
-def start_click_fraud(records: DataFrame, root: str, threshold: int = 100, name: str = "click_fraud",
-                      available_now: bool = False, checkpoint: str | None = None):
+def start_click_fraud(records: DataFrame, root: str, threshold: int = 100, interval_s: int = 5,
+                      name: str = "click_fraud", available_now: bool = False, checkpoint: str | None = None):
     """The live ad job: ban click bots, store accepted clicks, count them and publish the top ads.
 
+    A batch's clicks are dropped if their user was banned before it, and else
+    accepted and counted.  A user whose clicks on one ad of one day reach
+    ``threshold`` is banned from the next batch on, for every ad and day.  All
+    counts are kept in tables by day, and only the days that a batch has clicks of
+    are read back, however old they are.
+
     Keeps the tables of :func:`ad_tables`; ``top3`` holds hashes
-    ``top3_ads_per_day:{dt}`` with one field per area.  The stateful loop
-    decides, and each table takes a batch once, so a replay changes nothing.
+    ``top3_ads_per_day:{dt}`` with one field per area.
     """
     tables = ad_tables(records.sparkSession, root)
+    clicks = parse_ad_clicks(records).rows.withColumn("dt", F.to_date("ts"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = batch.filter("kind = 'accepted'").select(*CLICK_COLUMNS)
+        # A batch that is done again after a stop must not find its own bans.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        this = f"{stream}/{batch_id}"
+        banned = tables["blacklist"].read()
+        if banned is not None:
+            batch = batch.join(banned.where(F.col("banned_by") != this), "user_id", "left_anti")
+        accepted = batch.select(*CLICK_COLUMNS).persist()
         append_once(tables["accepted"], accepted, batch_id)
-        append_once(tables["blacklist"], batch.filter("kind = 'banned'").select("user_id", "banned_after"), batch_id)
+
+        days = [day for day, in accepted.select("dt").distinct().collect()]
+        by_user = accepted.groupBy("dt", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+        increment_counters(tables["user_counts"], by_user, batch_id)
+        many = tables["user_counts"].read_partitions(days).where(F.col("n") >= threshold).select("user_id").distinct()
+        end = F.timestamp_seconds((F.floor(F.unix_seconds(F.max("arrived_at")) / interval_s) + 1) * interval_s)
+        bans = accepted.join(many, "user_id").groupBy("user_id").agg(end.alias("banned_after"))
+        append_once(tables["blacklist"], bans.withColumn("banned_by", F.lit(this)), batch_id)
+
         counts = accepted.groupBy("dt", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("n"))
         increment_counters(tables["daily_counts"], counts, batch_id)
-        days = [day for day, in accepted.select("dt").distinct().collect()]  # the few that clicks still arrive for
         areas = (tables["daily_counts"].read_partitions(days).groupBy("dt", "area", "ad_id")
                  .agg(F.sum("n").alias("n")))
         top = ranked_json_list(areas, ["dt", "area"], [F.col("n").desc(), F.col("ad_id").asc()], 3, "ad_id", "n", "top3")
         named = top.withColumn("key", F.concat(F.lit("top3_ads_per_day:"), F.col("dt").cast("string")))
         publish_hash(tables["top3"], named, batch_id, "key", "area", "top3")
-        batch.unpersist()
+        accepted.unpersist()
 
-    return per_batch(blacklist_stream(records, threshold), name, step, available_now=available_now,
-                     checkpoint=checkpoint)
+    return per_batch(clicks, name, step, available_now=available_now, checkpoint=checkpoint)
 
 
 def start_ad_trend(records: DataFrame, table_root: str, size: str = "2 minutes", slide: str = "5 seconds",
