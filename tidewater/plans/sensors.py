@@ -115,6 +115,23 @@ def sensor_window_firings(spark: SparkSession, data_dir: str, size="5 seconds",
     return window_firings(rows, ["id", "window_start", "window_end"], "lateness", "line_id")
 
 
+def sensor_live_report(spark: SparkSession, data_dir: str, size="5 seconds", delay="3 seconds",
+                       lateness="2 seconds") -> DataFrame:
+    """What the live sensor job has reported of each window in the end, and what came too late for it.
+
+    Output: ``id, window_start, n, avg_vc, max_vc, reports, expired``.  A window is
+    reported once for its on-time readings and again for each allowed late one;
+    ``n`` and ``expired`` of all windows add up to the valid readings.
+    """
+    rows = _classified(spark, data_dir, size, delay, lateness)
+    kind, level = F.col("lateness"), F.when(F.col("lateness") != "expired", F.col("vc"))
+    on_time = F.max(F.when(kind == "on_time", 1).otherwise(0))
+    return rows.groupBy("id", "window_start").agg(
+        F.count(level).alias("n"), F.avg(level).alias("avg_vc"), F.max(level).alias("max_vc"),
+        (on_time + F.count(F.when(kind == "allowed", 1))).alias("reports"),
+        F.count(F.when(kind == "expired", 1)).alias("expired"))
+
+
 def sensor_late_rows(spark: SparkSession, data_dir: str, size="5 seconds", delay="3 seconds",
                      lateness="2 seconds") -> DataFrame:
     """Readings that arrive after their window expired: ``line_id, id, ts, vc, window_end``."""

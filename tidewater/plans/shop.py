@@ -37,6 +37,26 @@ def shop_mirror_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.filter(F.coalesce("id", F.lit("")) == "").drop("id").dropDuplicates(["seq", "row_no"])
 
 
+def order_fates(entries: DataFrame) -> DataFrame:
+    """Orders, payments and deletions of orders on one shape.
+
+    Output: ``order_id, kind`` (``order``, ``payment`` or ``deletion``), ``seq, row_no, exec_ts``, and of orders
+    ``user_id, amount, due_at``.
+    """
+    image, table, op = F.col("image"), F.col("table_name"), F.col("op")
+    kind = (F.when((table == "order_info") & (op == "INSERT"), "order")
+            .when((table == "payment_info") & (op == "INSERT"), "payment")
+            .when((table == "order_info") & (op == "DELETE"), "deletion"))
+    fates = row_images(entries).withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    of_order = lambda value: F.when(F.col("kind") == "order", value)
+    return fates.select(
+        F.when(F.col("kind") == "payment", image.getItem("order_id")).otherwise(image.getItem("id")).alias("order_id"),
+        "kind", "seq", "row_no", "exec_ts", of_order(image.getItem("user_id")).alias("user_id"),
+        of_order(image.getItem("total_amount").try_cast("decimal(18,2)")).alias("amount"),
+        of_order(F.try_to_timestamp(image.getItem("expire_time"), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("due_at"),
+    ).filter(F.col("order_id") != "")
+
+
 def order_payment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders neither paid nor deleted when their deadline passed: ``order_id, user_id, amount, due_at, paid_at``.
 
@@ -45,22 +65,14 @@ def order_payment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     payment that came too late.
     """
     entries = read_table(spark, data_dir, "binlog_entries")
-    image, table, op = F.col("image"), F.col("table_name"), F.col("op")
-    is_order = (table == "order_info") & (op == "INSERT")
-    is_payment = (table == "payment_info") & (op == "INSERT")
-    is_deletion = (table == "order_info") & (op == "DELETE")
-    order = F.struct(*[image.getItem(c).alias(c) for c in ("user_id", "total_amount", "expire_time")])
-    fates = (row_images(entries).filter(is_order | is_payment | is_deletion)
-             .select(F.when(is_payment, image.getItem("order_id")).otherwise(image.getItem("id")).alias("order_id"),
-                     F.when(is_order, order).alias("_order"), F.when(is_order, F.struct("seq", "row_no")).alias("_at"),
-                     F.when(is_payment, F.col("exec_ts")).alias("_paid"),
-                     F.when(is_deletion, F.col("exec_ts")).alias("_deleted"))
-             .filter(F.col("order_id") != "")
-             .groupBy("order_id").agg(F.min_by("_order", "_at").alias("_order"), F.min("_paid").alias("paid_at"),
-                                      F.min("_deleted").alias("_deleted")))
+    order = F.when(F.col("kind") == "order", F.struct("user_id", "amount", "due_at"))
+    time_of = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("exec_ts")))
+    at = F.when(F.col("kind") == "order", F.struct("seq", "row_no"))
+    fates = order_fates(entries).groupBy("order_id").agg(
+        F.min_by(order, at).alias("_order"), time_of("payment").alias("paid_at"), time_of("deletion").alias("_deleted"))
     reached = entries.select(F.max(as_timestamp(F.col("exec_ts")))).scalar()
-    due = fates.withColumn("due_at", F.try_to_timestamp("_order.expire_time", F.lit("yyyy-MM-dd HH:mm:ss")))
-    in_time = F.least("paid_at", "_deleted") <= F.col("due_at")
-    return (due.filter((F.col("due_at") <= reached) & ~F.coalesce(in_time, F.lit(False)))
+    due_at = F.col("_order.due_at")
+    in_time = F.least("paid_at", "_deleted") <= due_at
+    return (fates.filter((due_at <= reached) & ~F.coalesce(in_time, F.lit(False)))
             .select("order_id", F.when(F.col("_order.user_id") != "", F.col("_order.user_id")).alias("user_id"),
-                    F.col("_order.total_amount").try_cast("decimal(18,2)").alias("amount"), "due_at", "paid_at"))
+                    F.col("_order.amount").alias("amount"), due_at.alias("due_at"), "paid_at"))

@@ -24,11 +24,12 @@ from tidewater.operators.ranking import ranked_json_list, top_n
 from tidewater.operators.stateful import first_per_key
 from tidewater.plans.ads import minute_trends
 from tidewater.plans.commerce import latest_users, stored_orders
-from tidewater.plans.shop import ROW, last_changes
+from tidewater.plans.shop import ROW, last_changes, order_fates
 from tidewater.sinks.queues import to_topic_records
 from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash, replace_snapshot,
                                     upsert_newest, upsert_table)
 from tidewater.streaming.runner import per_batch
+from tidewater.streaming.waiting import late_windows_stream, payment_timeouts_stream
 
 # ---------------------------------------------------------------- traffic
 
@@ -58,6 +59,18 @@ def start_hot_items(lines: DataFrame, table_root: str, name: str = "hot_items",
     return per_batch(counts, name, publish, available_now=available_now, checkpoint=checkpoint)
 
 
+def unique_visitors_stream(lines: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
+    """Distinct users per window, once it is closed: ``window_end, uv``.
+
+    Two steps with state follow each other: the first lets each user of a window
+    pass once, and the second counts them, so no task holds a window's users as a set.
+    """
+    rows = parse_behavior(lines).rows.withWatermark("ts", delay)
+    users = rows.select(F.window("ts", size).alias("window"), "user_id").dropDuplicates(["window", "user_id"])
+    return users.groupBy("window").agg(F.count(F.lit(1)).alias("uv")).select(
+        F.col("window.end").alias("window_end"), "uv")
+
+
 # ---------------------------------------------------------------- ads
 
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "arrived_at", "ts", "dt", "area", "city", "user_id", "ad_id"]
@@ -286,6 +299,23 @@ def start_shop_mirror(entries: DataFrame, table_root: str, name: str = "shop_mir
                      available_now=available_now, checkpoint=checkpoint)
 
 
+def start_payment_timeouts(entries: DataFrame, table_root: str, delay: str = "0 seconds", name: str = "payment_timeouts",
+                           available_now: bool = False, checkpoint: str | None = None):
+    """Store each order that is neither paid nor deleted when its deadline passes, by order id.
+
+    ``delay`` is how long the job waits for entries that come out of order.
+    """
+    table = KeyedTable(entries.sparkSession, table_root, ["order_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        last = batch.groupBy("order_id").agg(  # a payment may follow in the same batch
+            F.max_by(F.struct("user_id", "amount", "due_at", "paid_at"), F.col("paid_at").isNotNull()).alias("last"))
+        upsert_table(table, last.select("order_id", "last.*"), batch_id)
+
+    return per_batch(payment_timeouts_stream(order_fates(entries), delay), name, step, available_now=available_now,
+                     checkpoint=checkpoint)
+
+
 def sale_pairs_stream(entries: DataFrame, ttl: str = "300 seconds", delay: str = "60 minutes") -> DataFrame:
     """Stream-stream interval join of orders and details on order id within ``ttl``.
 
@@ -356,12 +386,57 @@ def sensor_window_stream(lines: DataFrame, size: str = "5 seconds", delay: str =
                     F.col("window.end").alias("window_end"), "readings"))
 
 
-def sensor_window_counts_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "3 seconds"
-                                ) -> DataFrame:
-    """Readings per sensor and tumbling window; in update mode a late reading refires its window."""
-    readings = parse_sensor(lines).rows
-    return (readings.withWatermark("ts", delay).groupBy("id", F.window("ts", size))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("vc").alias("sum_vc")))
+def sensor_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """The tables that the live sensor job keeps under ``root``: one of reports, one of readings that came too
+    late, and one of malformed lines."""
+    keys = {"reports": ["id", "window_start"], "expired": ["line_id"], "rejects": ["line_id"]}
+    return {name: KeyedTable(spark, os.path.join(root, name), of) for name, of in keys.items()}
+
+
+def start_sensor_reports(lines: DataFrame, root: str, size: str = "5 seconds", delay: str = "3 seconds",
+                         lateness: str = "2 seconds", name: str = "sensor_reports", available_now: bool = False,
+                         checkpoint: str | None = None):
+    """The live sensor job: report each window when it closes, and again for each allowed late reading.
+
+    Keeps the tables of :func:`sensor_tables`.  Every valid reading counts in a
+    report or is stored as expired, so that none is lost.
+    """
+    tables = sensor_tables(lines.sparkSession, root)
+    parsed = parse_sensor(lines)
+    results = late_windows_stream(parsed.rows, size, delay, lateness).unionByName(parsed.rejects, allowMissingColumns=True)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        reports = batch.where("firing IS NOT NULL").groupBy("id", "window_start").agg(
+            F.max_by(F.struct("window_end", "firing", "n", "sum_vc", "max_vc"), "firing").alias("last"))
+        upsert_newest(tables["reports"], reports.select("id", "window_start", "last.*"), batch_id, "firing")
+        others = batch.where("line_id IS NOT NULL")
+        append_once(tables["expired"], others.where("reason IS NULL").select("line_id", "id", "ts", "vc", "window_start"),
+                    batch_id)
+        append_once(tables["rejects"], others.where("reason IS NOT NULL").select("line_id", "reason"), batch_id)
+        batch.unpersist()
+
+    return per_batch(results, name, step, available_now=available_now, checkpoint=checkpoint)
+
+
+def live_sensor_report(tables: dict[str, KeyedTable]) -> DataFrame:
+    """What the live sensor job has stored so far, in the columns of ``plans.sensors.sensor_live_report``."""
+    expired = tables["expired"].read().groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("expired"))
+    both = tables["reports"].read().join(expired, ["id", "window_start"], "full")
+    return both.select("id", "window_start", F.coalesce("n", F.lit(0)).alias("n"),
+                       (F.col("sum_vc") / F.col("n")).alias("avg_vc"), "max_vc",
+                       F.coalesce("firing", F.lit(0)).alias("reports"), F.coalesce("expired", F.lit(0)).alias("expired"))
+
+
+def sensor_sessions_stream(lines: DataFrame, gap: str = "5 seconds", delay: str = "3 seconds") -> DataFrame:
+    """Activity sessions per sensor, each once no reading can extend it any more.
+
+    A late reading may still join two sessions.  Output: ``id, session_start, session_end, n``.
+    """
+    readings = parse_sensor(lines).rows.withWatermark("ts", delay)
+    found = readings.groupBy("id", F.session_window("ts", gap)).agg(F.count(F.lit(1)).alias("n"))
+    return found.select("id", F.col("session_window.start").alias("session_start"),
+                        F.col("session_window.end").alias("session_end"), "n")
 
 
 # ---------------------------------------------------------------- text
@@ -380,10 +455,33 @@ def running_word_counts(docs: DataFrame) -> DataFrame:
 def start_batch_word_counts(docs: DataFrame, table_root: str, name: str = "word_count_per_batch",
                             available_now: bool = False, checkpoint: str | None = None):
     """Word counts that restart every micro-batch, stored under the batch id."""
-    table = KeyedTable(docs.sparkSession, table_root, ["batch_id", "word"])
+    table = KeyedTable(docs.sparkSession, table_root, ["batch_id", "word"], "batch_id")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         counts = stream_words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         upsert_table(table, counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return per_batch(docs, name, step, available_now=available_now, checkpoint=checkpoint)
+
+
+def start_window_word_counts(docs: DataFrame, root: str, window_batches: int = 3, slide_batches: int = 2,
+                             name: str = "word_window_counts", available_now: bool = False,
+                             checkpoint: str | None = None):
+    """Word counts over the last ``window_batches`` micro-batches, after every ``slide_batches`` of them.
+
+    Each batch is counted once.  A window adds up the stored counts of its own
+    batches and reads no others, so its cost does not grow with the stream.
+    Keeps ``batches`` and ``windows`` under ``root``.
+    """
+    batches = KeyedTable(docs.sparkSession, os.path.join(root, "batches"), ["batch_id", "word"], "batch_id")
+    windows = KeyedTable(docs.sparkSession, os.path.join(root, "windows"), ["window_batch", "word"], "window_batch")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts = stream_words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        upsert_table(batches, counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if (batch_id + 1) % slide_batches == 0:
+            last = batches.read_partitions(range(max(0, batch_id - window_batches + 1), batch_id + 1))
+            sums = last.groupBy("word").agg(F.sum("n").alias("n"))
+            upsert_table(windows, sums.withColumn("window_batch", F.lit(batch_id).cast("long")), batch_id)
+
+    return per_batch(docs, name, step, available_now=available_now, checkpoint=checkpoint)

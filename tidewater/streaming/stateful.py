@@ -118,6 +118,43 @@ class KeyedTimers(StatefulProcessor):
         pass
 
 
+class CountWindows(StatefulProcessor):
+    """At every ``slide``-th row of a key, put out the sum of its last ``size`` rows.
+
+    A key's rows are numbered over all batches, and its last rows stay in the state.
+    """
+
+    def __init__(self, size: int, slide: int):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "k long, vc array<double>")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        data = pd.concat(list(rows), ignore_index=True).sort_values("line_id")
+        k, last = self.last.get() if self.last.exists() else (0, [])
+        last, out = list(last), []
+        for line_id, vc in zip(data["line_id"].tolist(), data["vc"].tolist()):
+            k, last = k + 1, [*last, vc][-self.size:]
+            if k % self.slide == 0:
+                out.append((key[0], k, len(last), sum(last), line_id))
+        self.last.update((k, last))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "k", "n", "sum_vc", "last_line_id"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_windows_stream(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Sums over each sensor's last ``size`` readings at every ``slide``-th one; equal numbers make tumbling windows.
+
+    Output: ``id, k`` (number of the reading), ``n, sum_vc, last_line_id``.
+    """
+    return readings.select("line_id", "id", "vc").groupBy("id").transformWithStateInPandas(
+        CountWindows(size, slide), "id string, k long, n long, sum_vc double, last_line_id long", "Append", "None")
+
+
 def rising_alarm_stream(readings: DataFrame, duration="5 seconds", delay="0 seconds") -> DataFrame:
     """Streaming rising-level alarms from typed readings (``line_id, id, ts, vc``)."""
     return (readings.select("line_id", "id", "ts", "vc").withWatermark("ts", delay)
