@@ -42,3 +42,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(new_folder(df.sparkSession, name), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def take_small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python tasks by the megabyte.
+
+    Spark's own limit is 64 MB, of which a task and its Python worker hold several copies at a time.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
