@@ -17,7 +17,7 @@ from tidewater.llm.decontamination import without_leaks
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality import scores, trained_on
-from tidewater.llm.storage import new_folder, stored
+from tidewater.llm.storage import new_folder, stored, take_small_batches
 from tidewater.llm.text import count_words, first_words
 from tidewater.llm.token_files import token_index, tokenizer_json, write_token_files
 from tidewater.sources.files import read_table
@@ -30,6 +30,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Without labels for these documents nothing is known to be bad, and all stay.
     """
+    take_small_batches(spark)
     weights = trained_on(docs, read_table(spark, data_dir, "labels"))
     if not weights.any():
         return docs
@@ -41,6 +42,7 @@ def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are told apart by a number of their own, as ids may repeat or be missing.
     """
+    take_small_batches(spark)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
     groups = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
@@ -52,6 +54,7 @@ def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def no_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without items of the folder's benchmark."""
+    take_small_batches(spark)
     return without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -72,6 +75,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents' token ids to ORC files, and return where each document stands in them."""
+    take_small_batches(spark)
     folder = os.path.join(new_folder(spark, "tokens"), "orc")
     write_token_files(docs, folder, tokenizer_json())
     return token_index(spark, folder)
