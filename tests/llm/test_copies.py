@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ def test_repeated_and_missing_ids(spark):
     assert drop_repeated_lines(docs).count() == remove_repeated_passages(docs).count() == near_duplicates(docs).count() == 5
 
 
+def test_a_block_of_linked_components_needs_few_links():
+    """Sixty sets that are all linked, each a component of its own."""
+    sets = [np.arange(i, 200 + i, dtype=np.uint64).tobytes() for i in range(12) for _ in range(5)]
+    block = pa.table({"node": range(60), "component": range(60), "few": [True] * 60, "shingles": sets,
+                      "signature": [bytes(200)] * 60})
+    a, b = near_dedup._missing_links(block, 80)
+    assert len(a) == 59 and set(a) | set(b) == set(range(60))
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     for operator in (exact_duplicates, drop_repeated_lines, remove_repeated_passages, near_duplicates):

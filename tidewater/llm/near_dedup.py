@@ -8,7 +8,7 @@
    with.  That joins most of every group without listing its pairs.
 3. What may be missing are links between different components that share a
    bucket.  The nodes that follow one leader are compared in blocks, signatures
-   first and then the sets, and only one link to each other component comes out.
+   first and then the sets, and only as many links come out as join the components.
    A following larger than a block is cut into parts that are first searched each
    by itself; only nodes that this leaves outside the main component then meet
    the other parts.
@@ -120,8 +120,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _missing_links(block: pa.Table, percent: int) -> tuple[list[int], list[int]]:
-    """Links between components within one block of rows: for each node, one to each other component."""
+    """Links that join all components that are linked within one block of rows, each by as few links as it takes."""
     few, parts, nodes = (block[c].to_numpy() for c in ("few", "component", "node"))
+    parts = parts.copy()
     offsets, data = joined_bytes(block["shingles"])
     marks = joined_bytes(block["signature"])[1].reshape(len(nodes), -1)
     starts, sizes = offsets[:-1] // 8, np.diff(offsets) // 8
@@ -141,6 +142,7 @@ def _missing_links(block: pa.Table, percent: int) -> tuple[list[int], list[int]]
         linked = linked[np.unique(parts[linked], return_index=True)[1]]
         a += [nodes[i]] * len(linked)
         b += nodes[linked].tolist()
+        parts[np.isin(parts, parts[linked])] = parts[i]  # joined from here on
     return a, b
 
 
