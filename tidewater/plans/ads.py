@@ -163,3 +163,32 @@ def ad_live_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_
     areas = ads.withColumn("_rn", place).groupBy("dt", "area").agg(
         F.sum("n").alias("accepted"), F.sum("_d").alias("dropped"), F.array_sort(F.collect_list(top)).alias("_items"))
     return areas.select("dt", "area", "accepted", "dropped", pairs_json(F.col("_items"), "k", "v").alias("top3"))
+
+
+def clicks_per_person(clicks: DataFrame) -> DataFrame:
+    """Clicks of each user on each ad and day: ``ad_id, dt, user_id, clicks``."""
+    return clicks.groupBy("ad_id", "dt", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def reach(per_person: DataFrame) -> DataFrame:
+    """People that each ad reaches, from rows of :func:`clicks_per_person`, also of several batches.
+
+    A person is new to an ad on the first day with a click on it, so the sum of
+    new people up to a day is the reach, and no set of people is ever held.
+    Output: ``ad_id, dt, clicks, users, new_users, reach``.
+    """
+    days = per_person.groupBy("ad_id", "user_id", "dt").agg(F.sum("clicks").alias("clicks"))
+    first = F.min("dt").over(Window.partitionBy("ad_id", "user_id"))
+    per_day = days.withColumn("_new", (F.col("dt") == first).cast("long")).groupBy("ad_id", "dt").agg(
+        F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"), F.sum("_new").alias("new_users"))
+    so_far = Window.partitionBy("ad_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("reach", F.sum("new_users").over(so_far))
+
+
+def ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different people each ad reaches per day and in all so far.
+
+    Output: ``ad_id, dt, clicks, users, new_users, reach``.  ``streaming.jobs.start_ad_reach``
+    keeps the same report up to date from the live queue.
+    """
+    return reach(clicks_per_person(clicks_with_day(spark, data_dir)))

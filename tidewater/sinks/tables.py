@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 ORDER, BATCH, SNAPSHOT, PART = "_order", "_batch", "_snapshot", "_part"
 
 
+def stored_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows written under ``root``, or None when no write has ended there yet."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_SUCCESS"))
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return None
+    return spark.read.parquet(root)
+
+
 class KeyedTable:
     """A Parquet table with a primary key, optionally stored in partitions of one column."""
 
@@ -38,12 +46,6 @@ class KeyedTable:
         writer = writer.write.mode("append")
         (writer.partitionBy(PART) if self.partition_col else writer).parquet(self.root)
 
-    def _rows(self) -> DataFrame | None:
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "_SUCCESS"))
-        if not done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
-            return None
-        return self.spark.read.parquet(self.root)
-
     def _current(self, rows: DataFrame) -> DataFrame:
         columns = [c for c in rows.columns if c not in (ORDER, BATCH, SNAPSHOT, PART)]
         others = [c for c in columns if c not in self.keys]
@@ -59,7 +61,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame | None:
         """Current contents, or None when nothing was written yet."""
-        rows = self._rows()
+        rows = stored_rows(self.spark, self.root)
         return None if rows is None else self._current(rows)
 
     def read_partitions(self, values: Sequence) -> DataFrame | None:
@@ -68,7 +70,7 @@ class KeyedTable:
         Other partitions are not read if the partition column is part of the key;
         else a key's newest row may lie in any of them.
         """
-        rows = self._rows()
+        rows = stored_rows(self.spark, self.root)
         if rows is None:
             return None
         if self.partition_col in self.keys:

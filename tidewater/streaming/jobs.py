@@ -22,9 +22,10 @@ from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, par
                                         route_app_logs, route_changes, startup_logs)
 from tidewater.operators.ranking import ranked_json_list, top_n
 from tidewater.operators.stateful import first_per_key
-from tidewater.plans.ads import minute_trends
+from tidewater.plans.ads import clicks_per_person, minute_trends, reach
 from tidewater.plans.commerce import latest_users, stored_orders
 from tidewater.plans.shop import ROW, last_changes, order_fates
+from tidewater.sinks.committed import CommittedTable
 from tidewater.sinks.queues import to_topic_records
 from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash, replace_snapshot,
                                     upsert_newest, upsert_table)
@@ -176,6 +177,34 @@ def start_offset_tracking(records: DataFrame, table_root: str, name: str = "offs
     return per_batch(records, name, record, available_now=available_now, checkpoint=checkpoint)
 
 
+def reach_table(spark: SparkSession, root: str) -> CommittedTable:
+    """What :func:`start_ad_reach` stores: clicks per person, and malformed records with their ``reason``."""
+    return CommittedTable(spark, root, "kafka_partition", "kafka_offset")
+
+
+def start_ad_reach(records: DataFrame, root: str, name: str = "ad_reach", available_now: bool = False,
+                   checkpoint: str | None = None):
+    """Count who clicks which ad on which day, each record once, even if the checkpoint is lost.
+
+    After such a loss, ``sinks.committed.queue_offsets`` says where to read on; a
+    reader that starts earlier does no harm.  Late clicks count on their own day.
+    """
+    table = reach_table(records.sparkSession, root)
+
+    def results(batch: DataFrame) -> DataFrame:
+        parsed = parse_ad_clicks(batch)
+        counts = clicks_per_person(parsed.rows.withColumn("dt", F.to_date("ts")))
+        return counts.unionByName(parsed.rejects, allowMissingColumns=True)
+
+    return per_batch(records, name, lambda batch, _: table.add(batch, results), available_now=available_now,
+                     checkpoint=checkpoint)
+
+
+def live_ad_reach(table: CommittedTable) -> DataFrame:
+    """The report of ``plans.ads.ad_reach`` over all that the live job has stored so far."""
+    return reach(table.read().where("reason IS NULL").select("ad_id", "dt", "user_id", "clicks"))
+
+
 # ---------------------------------------------------------------- commerce
 
 def start_daily_active(posts: DataFrame, table_root: str, stages_root: str,
