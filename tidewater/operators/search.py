@@ -81,3 +81,35 @@ def terms_facet(hits: DataFrame, field: str, size: int, numeric: bool = False) -
 def share(part: Column, total: Column) -> Column:
     """Percentage truncated to one decimal, from integer per-mille."""
     return truncated_per_mille_share(part, total)
+
+
+def postings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """How often each document holds each of its tokens: ``token, id_col, tf, dl`` (``dl``: its number of tokens)."""
+    tokens = docs.select(id_col, search_tokens(F.col(text_col)).alias("_tokens"))
+    words = tokens.select(id_col, F.size("_tokens").alias("dl"), F.explode("_tokens").alias("token"))
+    return words.groupBy("token", id_col).agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
+
+
+def collection_size(docs: DataFrame, text_col: str) -> DataFrame:
+    """One row about all documents with a text: ``n_docs`` and their mean number of tokens, ``avgdl``."""
+    length = F.size(search_tokens(F.col(text_col)))
+    return docs.where(F.col(text_col).isNotNull()).agg(F.count(F.lit(1)).alias("n_docs"), F.avg(length).alias("avgdl"))
+
+
+def search_all(index: DataFrame, size: DataFrame, queries: DataFrame, query_col: str, id_col: str,
+               k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+    """BM25 scores of all hits of many searches at once: ``query_col, id_col, score``.
+
+    ``index`` holds :func:`postings`, ``size`` the row of :func:`collection_size`.
+    Searches meet the index by token, so that no text is read, and a document
+    without any of a search's tokens takes no part.
+    """
+    wanted = queries.select(query_col).distinct().select(
+        query_col, F.explode(F.array_distinct(search_tokens(F.col(query_col)))).alias("token"))
+    holders = index.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    total = size.select(F.struct("n_docs", "avgdl")).scalar()
+    idf = F.log(F.lit(1.0) + (total["n_docs"] - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
+    weights = wanted.join(holders, "token").select(query_col, "token", idf.alias("_idf"))
+    tf = F.col("tf")
+    part = F.col("_idf") * tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("dl") / total["avgdl"]))
+    return weights.join(index, "token").groupBy(query_col, id_col).agg(F.sum(part).alias("score"))

@@ -1,4 +1,4 @@
-"""Product jobs: most clicked products per area with a city-share remark."""
+"""Product jobs: most clicked products per area with a city-share remark, and the products that keywords find."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.formats import percent_text
 from tidewater.operators.joins import enrich_left
 from tidewater.operators.ranking import top_n
+from tidewater.operators.search import collection_size, postings, search_all
 from tidewater.sources.files import read_table
 
 # Label of the remainder share in a city remark ("other").
@@ -62,3 +63,36 @@ def area_top3_products(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     remarks = city_remark(per_city, ["area", "product_name"], "city")
     ranked = top_n(remarks, "area", [F.col("ct").desc()], n, "rk", ties=True)
     return ranked.select("area", "product_name", "ct", "city_remark")
+
+
+def clicks_after_search(actions: DataFrame) -> DataFrame:
+    """Clicks on each product in sessions that had searched a keyword before: ``keyword, product_id, clicks``.
+
+    A click at the time of a session's first such search counts as well.
+    """
+    searches = actions.where(F.col("search_keyword").isNotNull()).groupBy(
+        "session_id", F.col("search_keyword").alias("keyword")).agg(F.min("action_time").alias("_first"))
+    clicks = actions.where(F.col("click_product_id") > -1).groupBy(
+        "session_id", F.col("click_product_id").alias("product_id"), "action_time").agg(F.count(F.lit(1)).alias("_n"))
+    later = clicks.join(searches, "session_id").where(F.col("action_time") >= F.col("_first"))
+    return later.groupBy("keyword", "product_id").agg(F.sum("_n").alias("clicks"))
+
+
+def product_search(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most relevant products of every searched keyword, and how often its searchers clicked them.
+
+    Products rank by BM25 over their names, then by clicks.  ``hits`` counts all
+    products that share a token with the keyword.  ``sinks.search_index`` keeps
+    the same index as a table for single searches.
+    Output: ``keyword, rn, product_id, score, hits, clicks``.
+    """
+    actions = read_table(spark, data_dir, "visit_actions")
+    names = read_table(spark, data_dir, "product_info").select("product_id", "product_name")
+    keywords = actions.where(F.col("search_keyword").isNotNull()).select(F.col("search_keyword").alias("keyword"))
+    scores = search_all(postings(names, "product_id", "product_name"), collection_size(names, "product_name"), keywords,
+                        "keyword", "product_id")
+    found = scores.join(clicks_after_search(actions), ["keyword", "product_id"], "left").fillna(0, ["clicks"])
+    best = [F.round("score", 6).desc(), F.col("clicks").desc(), F.col("product_id").asc()]
+    hits = scores.groupBy("keyword").agg(F.count(F.lit(1)).alias("hits"))
+    return top_n(found, "keyword", best, n).join(hits, "keyword").select(
+        "keyword", "rn", "product_id", "score", "hits", "clicks")
