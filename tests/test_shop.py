@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 
+from tests.test_streaming import _stream_of
 from tidewater.plans import shop, visits
+from tidewater.sinks.tables import KeyedTable
+from tidewater.streaming import drain, jobs
 
 FEED = ("seq long, exec_ts timestamp, entry_type string, db_name string, table_name string, op string, "
         "rows array<map<string,string>>")
@@ -50,3 +53,70 @@ def test_page_conversion_follows_a_session_over_midnight(spark, tmp_path):
         str(tmp_path / "visit_actions.parquet"))
     found = sorted(tuple(r) for r in visits.page_conversion(spark, str(tmp_path)).collect())
     assert found == [(1, 2, 2, 3, 2 / 3), (2, 1, 1, 2, 0.5)]
+
+
+def _user(name, level="1", **more):
+    return {"id": more.pop("id", "u"), "login_name": name, "user_level": level, **more}
+
+
+USER_CHANGES = [
+    (1, 1, "user_info", "INSERT", _user("ann"), _user("bob", id="v")), (2, 2, "user_info", "UPDATE", _user("ann", phone_num="1")),
+    (3, 3, "user_info", "UPDATE", _user("ann", "2")), (4, 4, "user_info", "DELETE", _user("ann", "2")),
+    (5, 5, "user_info", "DELETE", _user("ann", "2")), (6, 6, "user_info", "INSERT", _user("ann", "2")),
+    (7, 7, "user_info", "UPDATE", _user("ann", "2", gender=""), _user("x", id="")), (8, 8, "goods", "INSERT", _user("no user"))]
+USER_VERSIONS = [("u", 1, "ann", "1", None, 1, 3), ("u", 2, "ann", "2", None, 3, 4), ("u", 3, "ann", "2", None, 6, 7),
+                 ("u", 4, "ann", "2", "", 7, None), ("v", 1, "bob", "1", None, 1, None)]
+
+
+def _versions(df):
+    return sorted((r.id, r.version, r.login_name, r.user_level, r.gender, r.valid_from.hour, r.valid_to and r.valid_to.hour)
+                  for r in df.collect())
+
+
+def test_user_versions_end_with_changes_and_deletions(spark, tmp_path):
+    assert _versions(shop.user_history(spark, _feed(spark, tmp_path, USER_CHANGES))) == USER_VERSIONS
+
+
+def test_stored_user_history_goes_on_after_the_last_entry(spark, tmp_path):
+    table = jobs.history_table(spark, str(tmp_path / "history"))
+    for i, change in enumerate(USER_CHANGES):
+        _feed(spark, tmp_path / "in" / f"b{i}", [change])
+    schema = spark.createDataFrame([], FEED).schema
+    for run in range(2):  # the second run has a new checkpoint and reads all entries again
+        stream = _stream_of(spark, str(tmp_path / "in"), schema)
+        drain(jobs.start_user_history(stream, str(tmp_path / "history"), available_now=True,
+                                      checkpoint=str(tmp_path / f"ckpt{run}")), 600)
+        assert _versions(jobs.stored_user_history(table)) == USER_VERSIONS
+
+
+BOOKS = [
+    (1, 1, "payment_info", "INSERT", {"id": "p1", "order_id": "1", "total_amount": "7.50"}),
+    (2, 2, "order_detail", "INSERT", {"id": "d1", "order_id": "1", "order_price": "2.50", "sku_num": "3"},
+     {"id": "d2", "order_id": "2", "order_price": "many", "sku_num": "1"}, {"id": "d3", "order_id": ""}),
+    (3, 3, "order_info", "INSERT", {"id": "1", "total_amount": "9.00"}, {"id": "3", "total_amount": "1.00"}),
+    (4, 4, "order_info", "INSERT", {"id": "4", "total_amount": ""}), (5, 5, "payment_info", "INSERT", {"id": "p4", "order_id": "4"}),
+    (6, 6, "order_info", "UPDATE", {"id": "1", "total_amount": "7.50"}), (7, 7, "order_info", "INSERT", {"id": "5"}),
+    (8, 8, "order_info", "DELETE", {"id": "5"})]
+FINDINGS = {"1": ("7.50", "7.50", "7.50", "settled"), "2": (None, None, None, "no order"), "3": ("1.00", None, None, "unpaid"),
+            "4": (None, None, None, "mismatch")}
+
+
+def _findings(df):
+    text = lambda v: None if v is None else str(v)
+    return {r.order_id: (text(r.total), text(r.items), text(r.paid), r.finding) for r in df.collect()}
+
+
+def test_books_are_checked_whichever_row_comes_first(spark, tmp_path):
+    assert _findings(shop.order_reconciliation(spark, _feed(spark, tmp_path, BOOKS))) == FINDINGS
+
+
+def test_later_changes_correct_a_stored_finding(spark, tmp_path):
+    root, schema = str(tmp_path / "mirror"), spark.createDataFrame([], FEED).schema
+    mirror = KeyedTable(spark, root, shop.ROW, "table_name")
+    for part, finding in ((BOOKS[:5], "mismatch"), (BOOKS[5:], "settled")):
+        _feed(spark, tmp_path / "in" / finding, part)
+        drain(jobs.start_shop_mirror(_stream_of(spark, str(tmp_path / "in"), schema), root, available_now=True,
+                                     checkpoint=str(tmp_path / "ckpt")), 600)
+        found = _findings(jobs.live_order_reconciliation(mirror))
+        assert found["1"][3] == finding
+    assert found == FINDINGS

@@ -24,7 +24,8 @@ from tidewater.operators.ranking import ranked_json_list, top_n
 from tidewater.operators.stateful import first_per_key
 from tidewater.plans.ads import clicks_per_person, minute_trends, reach
 from tidewater.plans.commerce import latest_users, stored_orders
-from tidewater.plans.shop import ROW, last_changes, order_fates
+from tidewater.plans.shop import (BOOKED, PROFILE, ROW, last_changes, next_user_versions, order_fates, profile_changes,
+                                  reconciled, user_versions)
 from tidewater.sinks.committed import CommittedTable
 from tidewater.sinks.queues import to_topic_records
 from tidewater.sinks.tables import (KeyedTable, append_once, increment_counters, publish_hash, replace_snapshot,
@@ -328,6 +329,42 @@ def start_shop_mirror(entries: DataFrame, table_root: str, name: str = "shop_mir
                      available_now=available_now, checkpoint=checkpoint)
 
 
+def live_order_reconciliation(mirror: KeyedTable) -> DataFrame:
+    """The report of ``plans.shop.order_reconciliation`` over the tables that :func:`start_shop_mirror` keeps.
+
+    Orders, items and payments wait there for each other, and a later change alters the finding.
+    """
+    rows = mirror.read_partitions(list(BOOKED))
+    return reconciled(rows.withColumn("image", F.from_json("image", "map<string,string>")).withColumn("row_no", F.lit(0)))
+
+
+def history_table(spark: SparkSession, root: str) -> CommittedTable:
+    """Where :func:`start_user_history` stores versions of users and the last entry that it applied."""
+    return CommittedTable(spark, root, "db_name", "seq")
+
+
+def stored_user_history(table: CommittedTable) -> DataFrame | None:
+    """Stored versions of users, with ``seq``, the entry that changed each one last."""
+    rows = table.read()
+    if rows is None:
+        return None
+    last = rows.groupBy("id", "version").agg(F.max_by(F.struct(*PROFILE, "valid_from", "valid_to", "seq"), "seq").alias("_last"))
+    return last.select("id", "version", "_last.*")
+
+
+def start_user_history(entries: DataFrame, root: str, name: str = "user_history", available_now: bool = False,
+                       checkpoint: str | None = None):
+    """Keep every version of each user: a batch ends versions and adds new ones, and no entry is applied twice."""
+    table = history_table(entries.sparkSession, root)
+
+    def results(batch: DataFrame) -> DataFrame:
+        known, changes = stored_user_history(table), profile_changes(batch)
+        return user_versions(changes) if known is None else next_user_versions(changes, known)
+
+    return per_batch(entries, name, lambda batch, _: table.add(batch, results), available_now=available_now,
+                     checkpoint=checkpoint)
+
+
 def start_payment_timeouts(entries: DataFrame, table_root: str, delay: str = "0 seconds", name: str = "payment_timeouts",
                            available_now: bool = False, checkpoint: str | None = None):
     """Store each order that is neither paid nor deleted when its deadline passes, by order id.
