@@ -1,11 +1,13 @@
-"""Traffic jobs: hot items, hot URLs, page views, unique visitors, activity union."""
+"""Traffic jobs: hot items, hot URLs, page views, visitors and their visits, purchase funnel, activity union."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import parse_duration
 from tidewater.operators.ingest import Parsed, parse_access_log, parse_behavior
+from tidewater.operators.order import running_per_key, time_chunk, with_previous
 from tidewater.operators.ranking import render_report
 from tidewater.operators.sets import connect_map
 from tidewater.operators.stateful import arrival_watermark
@@ -129,3 +131,53 @@ def activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return connect_map(ingest_behavior(spark, data_dir), ingest_access_log(spark, data_dir),
                        from_behavior, from_access)
+
+
+def visits_of(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Requests ``ip, event_time, line_id, url`` grouped into visits, which end where more than ``gap`` passes.
+
+    Output as :func:`web_visits`.  An address without end, such as a crawler's, is
+    spread over many tasks by day, and a visit's paths are counted before they meet.
+    """
+    order, chunk = ["event_time", "line_id"], time_chunk(F.col("event_time"))
+    rows = requests.select("ip", *order, F.substring_index("url", "?", 1).alias("path"))
+    rows = with_previous(rows, "ip", order, chunk, ["event_time"], "_before")
+    pause = F.unix_micros("event_time") - F.unix_micros("_before.event_time")
+    starts = F.coalesce(pause > parse_duration(gap) * 1_000_000, F.lit(True)).cast("int")
+    rows = running_per_key(rows.withColumn("_starts", starts), "ip", order, chunk, {"_visit": ("sum", "_starts")})
+    at = F.struct(*order)
+    paths = rows.groupBy("ip", "_visit", "path").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
+    return paths.groupBy("ip", "_visit").agg(
+        F.min("first.event_time").alias("visit_start"), F.max("last.event_time").alias("visit_end"), F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("pages"), F.min_by("path", "first").alias("entry_page"),
+        F.max_by("path", "last").alias("exit_page")).drop("_visit")
+
+
+def web_visits(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits to the web server, from access lines in any order.
+
+    Output: ``ip, visit_start, visit_end, requests, pages, entry_page, exit_page``;
+    ``pages`` counts different paths, without their parameters.
+    """
+    return visits_of(access_log(spark, data_dir).rows, gap)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many first looks at an item lead to the cart and to a purchase, and how soon.
+
+    An interest is a user's first view of an item; carts and purchases before it do
+    not count.  Views are reduced to the first one before the shuffle, so that only
+    carts and purchases are moved row by row.
+    Output: ``category_id, viewed, carted, bought, avg_seconds``.
+    """
+    rows = ingest_behavior(spark, data_dir).where(F.col("behavior").isin("pv", "cart", "buy"))
+    item = ["user_id", "item_id", "category_id"]
+    seconds = F.unix_seconds("ts")
+    steps = rows.groupBy(*item, "behavior", F.when(F.col("behavior") != "pv", seconds).alias("_at")).agg(F.min(seconds).alias("at"))
+    begin = F.min(F.when(F.col("behavior") == "pv", F.col("at"))).over(Window.partitionBy(*item))
+    later = lambda kind: F.min(F.when((F.col("behavior") == kind) & (F.col("at") >= F.col("begin")), F.col("at")))
+    interests = steps.withColumn("begin", begin).where("begin IS NOT NULL").groupBy(*item, "begin").agg(
+        later("cart").alias("cart"), later("buy").alias("buy"))
+    return interests.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("viewed"), F.count("cart").alias("carted"), F.count("buy").alias("bought"),
+        F.avg(F.col("buy") - F.col("begin")).alias("avg_seconds"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import jvm_split_words, lines_of
-from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, parse_ad_clicks,
+from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, parse_access_log, parse_ad_clicks,
                                         parse_app_posts, parse_behavior, parse_sensor,
                                         route_app_logs, route_changes, startup_logs)
 from tidewater.operators.ranking import ranked_json_list, top_n
@@ -73,6 +73,28 @@ def unique_visitors_stream(lines: DataFrame, size: str = "1 hour", delay: str =
         F.col("window.end").alias("window_end"), "uv")
 
 
+def request_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """The tables that :func:`start_request_log` keeps under ``root``."""
+    return {name: KeyedTable(spark, os.path.join(root, name), ["line_id"]) for name in ("requests", "rejects")}
+
+
+def start_request_log(lines: DataFrame, root: str, name: str = "request_log", available_now: bool = False,
+                      checkpoint: str | None = None):
+    """Store the web server's requests, and invalid lines with their reason, each line once.
+
+    ``plans.traffic.visits_of`` over the stored requests gives the visits so far:
+    a late line extends a visit or joins two, however late it comes.
+    """
+    tables = request_tables(lines.sparkSession, root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_access_log(batch)
+        append_once(tables["requests"], parsed.rows, batch_id)
+        append_once(tables["rejects"], parsed.rejects, batch_id)
+
+    return per_batch(lines, name, step, available_now=available_now, checkpoint=checkpoint)
+
+
 # ---------------------------------------------------------------- ads
 
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "arrived_at", "ts", "dt", "area", "city", "user_id", "ad_id"]
