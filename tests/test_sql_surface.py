@@ -22,6 +22,18 @@ def test_remark_as_sql_aggregate(spark):
     assert [tuple(r) for r in got] == [("n", "A:75.00%,B:25.00%"), ("s", "C:100.00%")]
 
 
+def test_remark_from_merged_counts(spark):
+    register_sql_functions(spark)
+    spark.sql("""SELECT if(id % 10 = 9, 's', 'n') AS area, CASE WHEN id % 10 < 5 THEN 'B' WHEN id % 10 < 7 THEN 'A' WHEN id % 10 = 7
+                 THEN 'C' END AS city FROM range(1000)""").createOrReplaceTempView("city_clicks")
+    merged = spark.sql("""SELECT area, city_shares(collect_list(struct(city, n))) AS remark
+                          FROM (SELECT area, city, count(*) AS n FROM city_clicks GROUP BY area, city) GROUP BY area""")
+    plain = spark.sql("SELECT area, city_remark(city) AS remark FROM city_clicks GROUP BY area")
+    want = {("n", "B:55.56%,A:22.22%,其他:22.22%"), ("s", "null:100.00%")}
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in plain.collect()} == want
+    assert "Python" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_carry_metadata(spark):
     docs = read_documents(spark, os.path.join(data_root(), "sf0.001"), "student_docs", "stu_id")
     row = docs.select("_index", "_type", "_id", "stu_id").first()

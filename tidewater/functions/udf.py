@@ -43,9 +43,31 @@ def city_remark_udaf():
     return city_remark
 
 
+# The same remark from counts per city, in built-in expressions.
+CITY_SHARES = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION city_shares(cities ARRAY<STRUCT<city: STRING, n: BIGINT>>) RETURNS STRING
+RETURN WITH counted AS (
+    SELECT array_sort(transform(cities, c -> struct(-c.n AS below, coalesce(c.city, 'null') AS city))) AS ordered,
+           aggregate(cities, 0L, (sum, c) -> sum + c.n) AS total
+), shares AS (
+    SELECT size(ordered) AS n, transform(slice(ordered, 1, 2), c -> struct(c.city, -c.below / total AS share)) AS top FROM counted
+)
+SELECT concat_ws(',', transform(top, c -> concat(c.city, ':', format_number(c.share * 100, 2), '%')),
+                 CASE WHEN n > 2 THEN concat('{OTHER_LABEL}:', format_number(
+                     (1 - aggregate(top, 0D, (sum, c) -> sum + c.share)) * 100, 2), '%') END)
+FROM shares
+"""
+
+
 def register_sql_functions(spark: SparkSession) -> None:
-    """Register the functions above for ``spark.sql`` (``city_remark(city_name)``)."""
+    """Register the remark for ``spark.sql``, in two forms.
+
+    ``city_remark(city)`` is a plain aggregate, for small groups.  For groups of
+    any size count cities first, which Spark does before the shuffle, and give
+    the counts to ``city_shares(collect_list(struct(city, n)))``.
+    """
     spark.udf.register("city_remark", city_remark_udaf())
+    spark.sql(CITY_SHARES)
 
 
 def window_apply(df, keys, ts_col: str, size, fn, schema):
