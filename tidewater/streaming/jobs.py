@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import jvm_split_words, lines_of
 from tidewater.operators.ingest import (detail_rows, event_logs, order_rows, parse_access_log, parse_ad_clicks,
-                                        parse_app_posts, parse_behavior, parse_sensor,
+                                        parse_app_posts, parse_behavior, parse_event_records, parse_sensor,
                                         route_app_logs, route_changes, startup_logs)
 from tidewater.operators.ranking import ranked_json_list, top_n
 from tidewater.operators.stateful import first_per_key
@@ -267,8 +267,13 @@ def start_daily_active(posts: DataFrame, table_root: str, stages_root: str,
 
 def coupon_alert_stream(posts: DataFrame, size: str = "30 seconds", slide: str = "3 seconds",
                         delay: str = "10 seconds", min_users: int = 3) -> DataFrame:
-    """Streaming coupon-abuse windows per device (append mode, one row per closed window)."""
-    events = event_logs(parse_app_posts(posts))
+    """Streaming coupon-abuse windows per device (append mode, one row per closed window), from posted app logs."""
+    return coupon_windows(event_logs(parse_app_posts(posts)), size, slide, delay, min_users)
+
+
+def coupon_windows(events: DataFrame, size: str = "30 seconds", slide: str = "3 seconds", delay: str = "3 seconds",
+                   min_users: int = 3) -> DataFrame:
+    """Closed windows of typed app events in which ``min_users`` users take coupons on one device without a look at an item."""
     coupon = F.col("evid") == "coupon"
     windows = (events.withWatermark("ts", delay)
                .groupBy(F.window("ts", size, slide), "mid")
@@ -282,10 +287,10 @@ def coupon_alert_stream(posts: DataFrame, size: str = "30 seconds", slide: str =
                     "uids", "item_ids", "events", F.col("window.end").alias("ts")))
 
 
-def start_coupon_alerts(posts: DataFrame, table_root: str, name: str = "coupon_alerts",
+def start_coupon_alerts(records: DataFrame, table_root: str, name: str = "coupon_alerts",
                         available_now: bool = False, checkpoint: str | None = None):
-    """Upsert alert documents keyed by (device, minute); the latest window of a minute wins."""
-    table = KeyedTable(posts.sparkSession, table_root, ["mid", "alert_minute"])
+    """Upsert alert documents keyed by (device, minute) from queued event records; the latest window of a minute wins."""
+    table = KeyedTable(records.sparkSession, table_root, ["mid", "alert_minute"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("mid", "alert_minute").agg(
@@ -293,7 +298,7 @@ def start_coupon_alerts(posts: DataFrame, table_root: str, name: str = "coupon_a
             "mid", "alert_minute", "_r.*")
         upsert_newest(table, latest, batch_id, "ts")
 
-    return per_batch(coupon_alert_stream(posts), name, step, available_now=available_now,
+    return per_batch(coupon_windows(parse_event_records(records).rows), name, step, available_now=available_now,
                      checkpoint=checkpoint)
 
 
