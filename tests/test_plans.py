@@ -1,5 +1,6 @@
 """Physical plans of the batch jobs stay JVM-side and avoid all-pairs joins."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -48,3 +49,13 @@ def test_sale_searches_choose_the_day_before_orders_are_grouped(spark, name):
     plan = find_job(name)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     branch = plan[plan.index("min_by("):]
     assert "create_time" in branch[branch.index("Filter"):].split("\n")[0]
+
+
+@pytest.mark.parametrize("name, table, row, schema, call", [
+    ("coupon_alerts_stream", "event_records", (1, dt.datetime(2026, 5, 4), '{"mid":"m","ts":1777852800000}'),
+     "record_id long, arrived_at timestamp, value string", "concat([, value"),
+])
+def test_each_scan_takes_a_record_apart_once(spark, tmp_path, name, table, row, schema, call):
+    spark.createDataFrame([row], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+    plan = find_job(name)(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(call) == plan.count("Relation [") > 0

@@ -141,30 +141,37 @@ def _coupon_alerts(events: DataFrame, size_s: int, slide_s: int, min_users: int,
                    watermark: Column | None = None) -> DataFrame:
     """Latest alert per device and minute, from events ``mid, uid, evid, itemid, ts``.
 
-    Events are counted per device, kind and pane, and panes are spread over the
-    windows that hold them (with a ``watermark``, over those still open).  Only
-    alerts unfold the counts to the list of events.
+    An event belongs to the windows that hold it (with a ``watermark``, to those still
+    open).  It is sent once to each minute in which such windows end, and spread over
+    them there, so that all that follows needs no further shuffle.  Lists are built
+    only for windows that have enough coupons and no click.
     """
     coupon = F.col("evid") == "coupon"
     pane = pane_index(F.col("ts"), slide_s)
     first = pane if watermark is None else F.greatest(pane, pane_index(watermark, slide_s))
-    panes = (events.select("mid", "uid", "evid", "itemid", (first + 1).alias("_from"),
-                           (pane + size_s // slide_s).alias("_to")).filter("_from <= _to")
-             .groupBy("mid", "_from", "_to", "evid").agg(
-                 F.count(F.lit(1)).cast("int").alias("n"),
-                 F.collect_set(F.when(coupon, F.col("uid"))).alias("_u"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("_i")))
-    windows = panes.withColumn("_k", F.explode(F.sequence("_from", "_to"))).groupBy("mid", "_k").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_u")))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_i")))).alias("item_ids"),
-        F.collect_list(F.struct("evid", "n")).alias("_e"),
-        F.max((F.col("evid") == "clickItem").cast("int")).alias("_click"))
-    alerts = (windows.filter((F.size("uids") >= min_users) & (F.coalesce("_click", F.lit(0)) == 0))
-              .withColumn("ts", F.timestamp_micros(F.col("_k") * F.lit(slide_s * 1_000_000)))
-              .withColumn("alert_minute", F.date_trunc("minute", "ts")))
-    latest = latest_per_key(alerts, ["mid", "alert_minute"], ["ts"], ["uids", "item_ids", "_e", "ts"])
+    minute_of = lambda k: F.floor(k * F.lit(slide_s) / F.lit(60)).cast("long")
+    held = (events.select("mid", "evid", F.when(coupon, F.col("uid")).alias("uid"), F.when(coupon, F.col("itemid")).alias("itemid"),
+                          (first + 1).alias("_from"), (pane + size_s // slide_s).alias("_to")).filter("_from <= _to")
+            .withColumn("_minute", F.explode(F.sequence(minute_of(F.col("_from")), minute_of(F.col("_to"))))))
+    # A number of partitions that stays: the rows are few here next to those they are spread into.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (held.repartition(parts, "mid", "_minute")
+               .groupBy("mid", "_minute", "_from", "_to", "evid", "uid", "itemid").agg(F.count(F.lit(1)).cast("int").alias("n")))
+    spread = (counted.withColumn("_k", F.explode(F.sequence("_from", "_to")))
+              .filter(minute_of(F.col("_k")) == F.col("_minute")))
+    window = Window.partitionBy("mid", "_minute", "_k")
+    hopeful = (spread.withColumn("_coupons", F.count("uid").over(window))
+               .withColumn("_clicks", F.count(F.when(F.col("evid") == "clickItem", 1)).over(window))
+               .filter((F.col("_coupons") >= min_users) & (F.col("_clicks") == 0)))
+    windows = hopeful.groupBy("mid", "_minute", "_k").agg(
+        F.array_sort(F.collect_set("uid")).alias("uids"), F.array_sort(F.collect_set("itemid")).alias("item_ids"),
+        F.collect_list(F.struct("evid", "n")).alias("_e"))
+    alerts = (windows.filter(F.size("uids") >= min_users)
+              .withColumn("ts", F.timestamp_micros(F.col("_k") * F.lit(slide_s * 1_000_000))))
+    latest = latest_per_key(alerts, ["mid", "_minute"], ["ts"], ["uids", "item_ids", "_e", "ts"])
     listed = F.flatten(F.transform("_e", lambda e: F.array_repeat(e["evid"], e["n"])))
-    return latest.select("mid", "alert_minute", "uids", "item_ids", F.array_sort(listed).alias("events"), "ts")
+    return latest.select("mid", F.date_trunc("minute", "ts").alias("alert_minute"), "uids", "item_ids",
+                         F.array_sort(listed).alias("events"), "ts")
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 30, slide_s: int = 3,
