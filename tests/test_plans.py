@@ -54,6 +54,7 @@ def test_sale_searches_choose_the_day_before_orders_are_grouped(spark, name):
 @pytest.mark.parametrize("name, table, row, schema, call", [
     ("coupon_alerts_stream", "event_records", (1, dt.datetime(2026, 5, 4), '{"mid":"m","ts":1777852800000}'),
      "record_id long, arrived_at timestamp, value string", "concat([, value"),
+    ("hot_items_report", "behavior_lines", (1, "7,8,9,pv,1777852800"), "line_id long, line string", "split("),
 ])
 def test_each_scan_takes_a_record_apart_once(spark, tmp_path, name, table, row, schema, call):
     spark.createDataFrame([row], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
