@@ -56,6 +56,7 @@ def test_sale_searches_choose_the_day_before_orders_are_grouped(spark, name):
      "record_id long, arrived_at timestamp, value string", "concat([, value"),
     ("hot_items_report", "behavior_lines", (1, "7,8,9,pv,1777852800"), "line_id long, line string", "split("),
     ("hot_items_stream", "behavior_lines", (1, "7,8,9,pv,1777852800"), "line_id long, line string", "split("),
+    ("hot_items", "behavior_lines", (1, "7,8,9,pv,1777852800"), "line_id long, line string", "split("),
 ])
 def test_each_scan_takes_a_record_apart_once(spark, tmp_path, name, table, row, schema, call):
     spark.createDataFrame([row], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
