@@ -135,6 +135,24 @@ def test_sliding_top_n_equals_brute_force(spark):
             assert sorted(tuple(r) for r in found) == sorted(want)
 
 
+def test_rare_keys_are_not_copied_into_windows(spark):
+    from tidewater.operators.windows import possible_leaders
+    # Two frequent keys and a hundred rare ones in each pane; a window has three panes.
+    views = [("often", 29), ("also", 17)] + [("rare%d" % i, 1 + i % 2) for i in range(100)]
+    panes = spark.createDataFrame([(k, p, p - 2, p, n) for p in range(12) for k, n in views],
+                                  "k string, _pane long, _lo long, _hi long, clicks long")
+    kept = possible_leaders(panes, "k", "clicks", width=3, n=2).collect()
+    assert {r.k for r in kept if r._lo >= 0} == {"often", "also"}
+    # Windows -2 and -1 share a block with one that has no views, so nothing is dropped there.
+    assert len({r.k for r in kept if r._lo < 0}) == len(views)
+    counts = {}
+    for r in kept:
+        for k in range(r._lo, r._hi + 1):
+            counts[r.k, k] = counts.get((r.k, k), 0) + r.clicks
+    panes_in = lambda k: min(k + 2, 11) - max(k, 0) + 1
+    assert all(counts[key, k] == n * panes_in(k) for key, n in views[:2] for k in range(-2, 12))
+
+
 def test_ranked_breaks_frequent_ties_across_ranges(spark):
     from tidewater.operators.order import ranked
     scores = [1.0] * 400 + [float(i % 7) for i in range(200)]

@@ -38,6 +38,12 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("name", ["hot_items"])
+def test_rare_items_are_dropped_before_windows_are_filled(spark, name):
+    plan = find_job(name)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "coalesce(_least" in plan[plan.index("Generate explode(sequence("):]  # what the outermost copying reads
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

@@ -22,6 +22,9 @@ from tidewater.operators.order import (DAY_SECONDS, DEFAULT_CHUNK_ROWS, chunk_of
 from tidewater.operators.ranking import top_n
 
 MICROS = 1_000_000
+# Leaderboards drop rare keys early where a window has at most so many starts before it ends;
+# in longer ones a single pane's counts are too small to exclude much.
+PRUNED_WIDTH = 24
 
 
 def _keys(keys: Sequence[str] | str | None) -> list[str]:
@@ -50,8 +53,14 @@ def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
     windows whose end lies after it (windows already closed miss it).
     Output: ``*keys, window_start, window_end, *aggs``.
     """
-    keys = _keys(keys)
     size_s, slide_s = parse_duration(size), parse_duration(slide)
+    panes = _pane_totals(df, _keys(keys), ts_col, size_s, slide_s, aggs, watermark)
+    return _window_totals(panes, _keys(keys), size_s, slide_s, aggs)
+
+
+def _pane_totals(df: DataFrame, keys: list[str], ts_col: str, size_s: int, slide_s: int,
+                 aggs: dict[str, tuple[str, str | None]], watermark: Column | None) -> DataFrame:
+    """Totals per key and pane, with the first and last window they count in: ``*keys, _pane, _lo, _hi, *aggs``."""
     pane_s = math.gcd(size_s, slide_s)
     pane = pane_index(F.col(ts_col), pane_s)
     start_s = pane * F.lit(pane_s)
@@ -68,17 +77,22 @@ def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col:
     pre = df.select(*keys, pane.alias("_pane"), first_k.alias("_lo"), last_k.alias("_hi"),
                     *[F.col(c) for c in value_cols])
     partial = {"count": lambda c: F.count(F.lit(1)), "sum": F.sum, "max": F.max, "min": F.min}
-    final = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     panes = pre.groupBy(*keys, "_pane", "_lo", "_hi").agg(
         *[partial[f](c).alias(n) for n, (f, c) in aggs.items()])
+    return panes.filter(F.col("_lo") <= F.col("_hi"))
+
+
+def _window_totals(panes: DataFrame, keys: list[str], size_s: int, slide_s: int,
+                   aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Pane totals copied into their windows and merged there: ``*keys, window_start, window_end, *aggs``."""
+    final = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     # Pane totals are few compared with the (key, window) rows they expand into, so
     # adaptive execution would pack them into very few tasks.  An explicit
     # repartition (never coalesced) by key and day of pane spreads the expansion,
     # and a hot key still splits across days.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    day_of_pane = F.floor(F.col("_pane") / F.lit(max(1, 86400 // pane_s)))
-    spread = (panes.filter(F.col("_lo") <= F.col("_hi"))
-              .repartition(parts, *keys, day_of_pane)
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day_of_pane = F.floor(F.col("_pane") / F.lit(max(1, 86400 // math.gcd(size_s, slide_s))))
+    spread = (panes.repartition(parts, *keys, day_of_pane)
               .withColumn("_k", F.explode(F.sequence("_lo", "_hi"))))
     out = spread.groupBy(*keys, "_k").agg(*[final[f](n).alias(n) for n, (f, _) in aggs.items()])
     start = _ts_from_index(F.col("_k"), slide_s)
@@ -176,13 +190,48 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str] | str, order_col: s
     return windows.filter(F.col("_last") == F.col("k")).drop("_last")  # else the key ended before row k
 
 
+def possible_leaders(panes: DataFrame, key: str, count_col: str, width: int, n: int) -> DataFrame:
+    """Pane counts without those of keys too rare for the ``n`` most frequent of any window.
+
+    ``panes`` has ``key, _pane, _lo, _hi, count_col``: a count in each window from
+    ``_lo`` to ``_hi``, at most ``width`` of them.  Windows are taken in blocks of
+    ``width``.  Where ``n`` keys reach some count in one pane, they reach it in each
+    of its windows, so a key with fewer in all panes of a block leads none of its
+    windows.  Blocks with a window that has no such count keep all keys.
+    """
+    def block(k: Column) -> Column:
+        return F.floor(k / F.lit(width)).cast("long")
+
+    # The largest counts of n groups of keys belong to n different keys.
+    most = panes.groupBy("_lo", "_hi", F.pmod(F.xxhash64(key), F.lit(16 * n)).alias("_group")).agg(F.max(count_col).alias("_most"))
+    reached = most.groupBy("_lo", "_hi").agg(F.get(F.sort_array(F.collect_list("_most"), asc=False), F.lit(n - 1)).alias("_least"))
+    least = (reached.where("_least > 1").select("_least", F.explode(F.sequence("_lo", "_hi")).alias("_k"))
+             .groupBy("_k").agg(F.max("_least").alias("_least"))
+             .groupBy(block(F.col("_k")).alias("_block")).agg(F.min("_least").alias("_least"), F.count(F.lit(1)).alias("_windows"))
+             .where(F.col("_windows") == width).drop("_windows"))
+    blocks = panes.withColumn("_block", F.explode(F.sequence(block(F.col("_lo")), block(F.col("_hi")))))
+    frequent = (blocks.groupBy(F.col(key).alias("_key"), "_block").agg(F.sum(count_col).alias("_total"))
+                .join(least, "_block", "left").where(F.col("_total") >= F.coalesce("_least", F.lit(0)))
+                .select("_key", F.col("_block").alias("_in")))
+    kept = blocks.join(frequent, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_in")))
+    first = F.col("_block") * width
+    return kept.select(key, "_pane", F.greatest("_lo", first).alias("_lo"), F.least("_hi", first + (width - 1)).alias("_hi"), count_col)
+
+
 def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
                   count_col: str = "clicks", watermark: Column | None = None) -> DataFrame:
     """The ``n`` most frequent keys per sliding window, ties by key ascending.
 
+    Up to ``PRUNED_WIDTH``, only keys that can be among them are copied into windows and ranked there.
     ``watermark`` gives each row's watermark as in ``sliding_window_agg``.
     Output: ``window_start, window_end, rn, key, count_col``.
     """
-    counts = sliding_window_agg(df, key, ts_col, size, slide, {count_col: ("count", None)}, watermark=watermark)
+    size_s, slide_s = parse_duration(size), parse_duration(slide)
+    aggs = {count_col: ("count", None)}
+    panes = _pane_totals(df, [key], ts_col, size_s, slide_s, aggs, watermark)
+    width = math.ceil(size_s / slide_s)
+    if width <= PRUNED_WIDTH:
+        panes = possible_leaders(panes, key, count_col, width, n)
+    counts = _window_totals(panes, [key], size_s, slide_s, aggs)
     ranked = top_n(counts, "window_end", [F.col(count_col).desc(), F.col(key).asc()], n)
     return ranked.select("window_start", "window_end", "rn", key, count_col)
