@@ -111,13 +111,14 @@ def test_sliding_top_n_equals_brute_force(spark):
     from collections import Counter
 
     from tidewater.operators.windows import sliding_top_n
-    for seed in range(3):
+    # Rows of the last case are dense, so that rare keys are dropped before windows are filled.
+    for seed, step in ((0, 2), (1, 2), (2, 2), (3, 0.1)):
         rng = random.Random(seed)
         keys = ["k%02d" % i for i in range(30)]
         weights = [40, 25, 12] + [1] * 27
         rows = []
         for i in range(400):
-            t = i * 2 + rng.randint(0, 30)
+            t = int(i * step) + rng.randint(0, 30)
             wm = t + rng.choice([-40, -5, 0, 0, 0, 10])
             rows.append((rng.choices(keys, weights)[0], t, wm))
         df = spark.createDataFrame(rows, "k string, t long, w long").select(

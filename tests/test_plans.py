@@ -38,7 +38,7 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("name", ["hot_items"])
+@pytest.mark.parametrize("name", ["hot_items", "hot_items_stream"])
 def test_rare_items_are_dropped_before_windows_are_filled(spark, name):
     plan = find_job(name)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "coalesce(_least" in plan[plan.index("Generate explode(sequence("):]  # what the outermost copying reads
