@@ -10,7 +10,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.operators.order import (chunk_of, positions, prefix_max_before, ranked,
-                                       running_per_key, with_next, with_previous)
+                                       running_per_key, step_max_before, with_next, with_previous)
 from tidewater.operators.stateful import rising_alarm
 from tidewater.operators.windows import sessions
 
@@ -39,6 +39,16 @@ def test_prefix_max_before(spark):
             assert got[r[0]] == (max(prev) if prev else None)
 
 
+def test_step_max_before_sees_what_sorted_rows_see(spark):
+    for seed, gap in ((0, 1), (1, 5), (2, 1 << 33)):  # ids may leave large gaps
+        rows = [(o * gap, k, t, v) for o, k, t, v in _rows(seed)]
+        got = {r.o: r.m for r in step_max_before(_frame(spark, rows), "o", "t", "m", chunk_rows=7).collect()}
+        ordered = sorted(rows)
+        assert len(got) == len(rows)
+        for i, r in enumerate(ordered):
+            assert got[r[0]] == max((x[2] for x in ordered[:i]), default=None)
+
+
 def test_running_per_key(spark):
     rows = _rows(7)
     out = running_per_key(_frame(spark, rows), "k", "o", chunk_of(F.col("o"), 5),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -44,6 +45,12 @@ def test_rare_items_are_dropped_before_windows_are_filled(spark, name):
     assert "coalesce(_least" in plan[plan.index("Generate explode(sequence("):]  # what the outermost copying reads
 
 
+@pytest.mark.parametrize("name", ["hot_items_stream", "hot_urls"])
+def test_lines_are_not_sorted_by_arrival(spark, name):
+    plan = _plan(find_job(name)(spark, os.path.join(data_root(), "sf0.001")))
+    assert not re.search(r"Sort \[[^\]]*line_id", plan)
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

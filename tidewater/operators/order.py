@@ -64,6 +64,33 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
             .drop("_chunk", "_inside", "_before"))
 
 
+def step_max_before(df: DataFrame, order_col: str, step_col: str, out_col: str,
+                    chunk_rows: int = 1 << 12) -> DataFrame:
+    """As ``prefix_max_before``, for an integer ``step_col`` that rarely reaches a new maximum.
+
+    The rows stay where they are: the places at which the maximum rises are found
+    by aggregation and looked up for each row.  That table has a few rows per chunk
+    and one per rise, for event times one per step of time at most.
+    """
+    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), chunk_rows))
+    firsts = chunked.groupBy("_chunk", F.col(step_col).alias("_step")).agg(F.min(order_col).alias("_after"))
+    higher = Window.partitionBy("_chunk").orderBy(F.desc("_step")).rowsBetween(Window.unboundedPreceding, -1)
+    rises = (firsts.withColumn("_until", F.coalesce(F.min("_after").over(higher), F.lit((1 << 63) - 1)))
+             .where(F.col("_after") < F.col("_until")))
+    per_chunk = rises.groupBy("_chunk").agg(F.collect_list(F.struct("_after", "_until", "_step")).alias("_rises"),
+                                            F.min("_after").alias("_first"), F.max("_step").alias("_cmax"))
+    # One row per chunk: a small table even at large scale.
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # A chunk's first row sees only earlier chunks.
+    start = F.struct(F.lit(-1 << 63).alias("_after"), F.col("_first").alias("_until"), F.lit(None).cast("long").alias("_step"))
+    seen = (per_chunk.withColumn("_before", F.max("_cmax").over(earlier))
+            .select("_chunk", "_before", F.inline(F.concat(F.array(start), "_rises")))
+            .select(F.col("_chunk").alias("_in"), "_after", "_until", F.greatest("_before", "_step").alias(out_col)))
+    place = ((F.col("_chunk") == F.col("_in")) & (F.col(order_col) > F.col("_after"))
+             & (F.col(order_col) <= F.col("_until")))
+    return chunked.join(F.broadcast(seen), place, "left").drop("_chunk", "_in", "_after", "_until")
+
+
 def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
                     chunk: Column, aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
     """Running aggregates per key, up to and including each row, in ``order_cols`` order.

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import parse_duration
-from tidewater.operators.order import (DAY_SECONDS, prefix_max_before, time_chunk, with_next,
-                                       with_previous)
+from tidewater.operators.order import (DAY_SECONDS, prefix_max_before, step_max_before, time_chunk,
+                                       with_next, with_previous)
 from tidewater.operators.windows import pane_index
 
 MICROS = 1_000_000
@@ -100,7 +100,7 @@ def blacklist_loop(clicks: DataFrame, batch_col: str, batch_end: Column, count_k
 
 
 def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_col: str = "watermark",
-                      batch_col: str | None = None) -> DataFrame:
+                      batch_col: str | None = None, step=None) -> DataFrame:
     """Watermark seen by each row: the largest event time of earlier arrivals minus ``delay``.
 
     Null when nothing arrived earlier.  ``arrival_col`` is a unique integer
@@ -108,8 +108,17 @@ def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_c
     With ``batch_col`` (a micro-batch number or start time) the watermark
     advances per batch instead, as a streaming query's does: a row sees the
     largest event time of all earlier batches.
+
+    With ``step`` the watermark is rounded down to whole steps since the epoch.
+    Windows whose bounds are whole steps close at the same rows then, and the
+    rows need not be sorted by arrival.
     """
     delay_s = parse_duration(delay)
+    if step is not None:
+        step_s = parse_duration(step)
+        late = F.col(ts_col) - F.make_dt_interval(secs=F.lit(delay_s))
+        seen = step_max_before(df.withColumn("_own", pane_index(late, step_s)), arrival_col, "_own", "_seen")
+        return seen.withColumn(out_col, F.timestamp_micros(F.col("_seen") * F.lit(step_s * MICROS))).drop("_own", "_seen")
     if batch_col is not None:
         per_batch = df.groupBy(batch_col).agg(F.max(ts_col).alias("_bmax"))
         # One row per micro-batch: small next to the rows themselves.

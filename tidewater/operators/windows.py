@@ -42,6 +42,11 @@ def pane_index(ts: Column, pane_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(pane_seconds * MICROS)).cast("long")
 
 
+def pane_seconds(size, slide) -> int:
+    """Width of the panes that make up sliding windows; all window bounds are multiples of it."""
+    return math.gcd(parse_duration(size), parse_duration(slide))
+
+
 def sliding_window_agg(df: DataFrame, keys: Sequence[str] | str | None, ts_col: str,
                        size, slide, aggs: dict[str, tuple[str, str | None]],
                        watermark: Column | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tidewater.operators.order import running_per_key, time_chunk, with_previous
 from tidewater.operators.ranking import render_report
 from tidewater.operators.sets import connect_map
 from tidewater.operators.stateful import arrival_watermark
-from tidewater.operators.windows import sliding_top_n, tumbling_window_agg
+from tidewater.operators.windows import pane_seconds, sliding_top_n, tumbling_window_agg
 from tidewater.sources.files import read_table
 
 
@@ -67,7 +67,8 @@ def hot_items_stream(spark: SparkSession, data_dir: str, size="1 hour", slide="5
     """
     rows = ingest_behavior(spark, data_dir)
     # Watermarks come from all valid lines; only pv lines are counted.
-    marked = arrival_watermark(rows, "line_id", "ts", 0).filter(F.col("behavior") == "pv")
+    marked = arrival_watermark(rows, "line_id", "ts", 0, step=pane_seconds(size, slide))
+    marked = marked.filter(F.col("behavior") == "pv")
     return sliding_top_n(marked, "item_id", "ts", size, slide, n, watermark=F.col("watermark")).select(
         "window_end", "rn", "item_id", "clicks")
 
@@ -85,7 +86,7 @@ def hot_urls(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 sec
              delay="1 minute", n: int = 3) -> DataFrame:
     """Most requested URLs per sliding window with delayed watermark: ``window_end, rn, url, clicks``."""
     rows = ingest_access_log(spark, data_dir)
-    marked = arrival_watermark(rows, "line_id", "event_time", delay)
+    marked = arrival_watermark(rows, "line_id", "event_time", delay, step=pane_seconds(size, slide))
     return sliding_top_n(marked, "url", "event_time", size, slide, n, watermark=F.col("watermark")).select(
         "window_end", "rn", "url", "clicks")
 
