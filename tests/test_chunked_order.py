@@ -59,6 +59,16 @@ def test_running_per_key(spark):
         assert got[r[0]] == (len(mine), sum(mine), max(mine), min(mine))
 
 
+def test_running_per_key_leaves_rows_that_lie_by_chunk(spark):
+    rows = [(o, None if k == "a" else k, t, v) for o, k, t, v in _rows(7)]
+    chunk = chunk_of(F.col("o"), 5)
+    aggs = {"n": ("count", None), "s": ("sum", "v"), "mx": ("max", "v"), "mn": ("min", "v")}
+    want = running_per_key(_frame(spark, rows), "k", "o", chunk, aggs)
+    got = running_per_key(_frame(spark, rows).repartition(3, chunk), "k", "o", chunk, aggs, 3)
+    assert got.columns == want.columns
+    assert sorted(got.collect(), key=lambda r: r.o) == sorted(want.collect(), key=lambda r: r.o)
+
+
 def test_previous_and_next(spark):
     rows = _rows(11)
     df = _frame(spark, rows)

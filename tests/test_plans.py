@@ -51,6 +51,11 @@ def test_lines_are_not_sorted_by_arrival(spark, name):
     assert not re.search(r"Sort \[[^\]]*line_id", plan)
 
 
+def test_running_word_counts_shuffle_texts_instead_of_words(spark):
+    plan = _plan(find_job("word_running_counts")(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Exchange" not in plan[:plan.index("Generate posexplode(")]
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

word_running_counts: shuffle texts instead of every single word

Symptom: word_running_counts filled the disk with shuffle files, several times the size of the documents, and was stopped.
Evidence: over 0.10 GB it had written 723 MB of shuffle when it was stopped at the disk limit; 464 MB of that were single words, sent to be counted by word and chunk, and documents were scanned twice.
Fix: documents are shuffled as texts by chunk and split into words there. Only one count per word and chunk moves, and it joins the words as one more row instead of through a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1559 s, shuffle 8.07 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.97 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 8847 -> 8084 s, shuffle 48.33 -> 19.16 GB, spill 9.88 -> 0.00 GB, read 11.78 -> 5.89 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 494 -> 580 s, shuffle 1.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -92,12 +92,17 @@ def step_max_before(df: DataFrame, order_col: str, step_col: str, out_col: str,
 
 
 def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
-                    chunk: Column, aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
+                    chunk: Column, aggs: dict[str, tuple[str, str | None]],
+                    chunk_parts: int | None = None) -> DataFrame:
     """Running aggregates per key, up to and including each row, in ``order_cols`` order.
 
     ``aggs`` maps output name -> (function, input column) with function one of
     ``count``, ``sum``, ``max``, ``min`` (``count`` takes ``None``).  ``chunk``
     must be non-decreasing along the order within a key.
+
+    Rows are shuffled by key and chunk.  Where ``df`` was made from rows that had
+    been repartitioned by ``chunk`` into ``chunk_parts`` partitions, they stay there,
+    and only one row per key and chunk is shuffled.
     """
     keys, order_cols = _cols(keys), _cols(order_cols)
     fn = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
@@ -118,6 +123,8 @@ def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequen
     prefix_fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     prefix = per_chunk.select(*keys, "_chunk", *[
         prefix_fn[func](f"_c_{name}").over(earlier).alias(f"_p_{name}") for name, func in merge])
+    if chunk_parts is not None:
+        return _running_in_place(chunked, prefix, keys, order_cols, aggs, chunk_parts)
     out = out.join(prefix, [*keys, "_chunk"], "left")
     for name, func in merge:
         inside_col, before_col = F.col(f"_in_{name}"), F.col(f"_p_{name}")
@@ -132,6 +139,30 @@ def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequen
     return out.drop(*drop)
 
 
+def _running_in_place(chunked: DataFrame, prefix: DataFrame, keys: list[str], order_cols: list[str],
+                      aggs: dict[str, tuple[str, str | None]], chunk_parts: int) -> DataFrame:
+    """``running_per_key`` for rows that lie by chunk.
+
+    ``prefix`` has what each key brings from earlier chunks.  It goes ahead of the
+    key's rows as one more row, without a place in the order: a join would shuffle
+    all rows by key and chunk.
+    """
+    fn = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+    names = [*keys, *[c for c in chunked.columns if c not in (*keys, "_chunk")]]
+    values = [(F.lit(1).cast("long") if func == "count" else F.col(col)).alias(f"_p_{name}")
+              for name, (func, col) in aggs.items()]
+    # With the order columns in a struct, Spark knows the partitioning by _chunk alone and keeps it over the union.
+    own = chunked.select("_chunk", *[c for c in names if c not in order_cols], F.struct(*order_cols).alias("_at"), *values)
+    # A key's first chunk has nothing before it; null keys equal none of earlier chunks.
+    before = (prefix.dropna("all", subset=[f"_p_{name}" for name in aggs]).dropna(subset=keys)
+              .repartition(chunk_parts, "_chunk"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    rows = own.unionByName(before, allowMissingColumns=True).withColumns(
+        {name: fn[func](f"_p_{name}").over(inside) for name, (func, _) in aggs.items()})
+    return rows.where("_at IS NOT NULL").select(
+        *[F.col(f"_at.{c}") if c in order_cols else F.col(c) for c in names], *aggs)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,
                   chunk: Column, carry: Sequence[str], out_col: str = "prev") -> DataFrame:
     """Add ``out_col``: a struct of ``carry`` columns of the previous row of the key.

@@ -13,6 +13,8 @@ from tidewater.sources.files import read_table
 BATCH_DOCS = 100
 # Documents per chunk for order-dependent counts (bounds one task's rows).
 DOC_CHUNK = 1024
+# Space of a text's words as rows, in shuffled sizes of the text itself.
+WORD_SPREAD = 4
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +94,14 @@ def word_window_counts(spark: SparkSession, data_dir: str, batch_docs: int = BAT
 
 def word_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of each word up to and including each occurrence, in document order:
-    ``doc_id, line_no, pos, word, n``."""
-    occ = words(documents(spark, data_dir))
-    out = running_per_key(occ, "word", ["doc_id", "line_no", "pos"],
-                          chunk_of(F.col("doc_id"), DOC_CHUNK), {"n": ("count", None)})
+    ``doc_id, line_no, pos, word, n``.
+
+    Texts are shuffled before they are split, since a row per word takes several times
+    their space.  They are spread over as many times the partitions, so that the words
+    of one still fit a task.
+    """
+    chunk = chunk_of(F.col("doc_id"), DOC_CHUNK)
+    parts = WORD_SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    occ = words(documents(spark, data_dir).repartition(parts, chunk))
+    out = running_per_key(occ, "word", ["doc_id", "line_no", "pos"], chunk, {"n": ("count", None)}, parts)
     return out.select("doc_id", "line_no", "pos", "word", F.col("n").cast("long"))
