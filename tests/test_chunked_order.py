@@ -6,6 +6,7 @@ are tiny so every chunk-boundary path runs.
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tidewater.operators.order import (chunk_of, positions, prefix_max_before, r
                                        running_per_key, step_max_before, with_next, with_previous)
 from tidewater.operators.stateful import rising_alarm
 from tidewater.operators.windows import sessions
+from tidewater.plans import text as text_jobs
 
 
 def _rows(seed, n=60):
@@ -69,6 +71,21 @@ def test_running_per_key_leaves_rows_that_lie_by_chunk(spark):
     assert sorted(got.collect(), key=lambda r: r.o) == sorted(want.collect(), key=lambda r: r.o)
 
 
+def test_word_counts_over_chunk_edges(spark, tmp_path):
+    rng = random.Random(3)
+    texts = {i * 400 - 900: rng.choice([None, "", "  ", "a", "a b a", "b  c\na", "a b \n\nd"]) for i in range(20)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = []  # (position of the document, doc_id, line_no, pos, word)
+    for at, (doc, text) in enumerate(sorted(texts.items())):
+        for line_no, line in enumerate(text.split("\n") if text is not None else []):
+            words = line.rstrip(" ").split(" ") if line.strip(" ") or not line else []
+            found += [(at, doc, line_no, pos, w) for pos, w in enumerate(words)]
+    running = {tuple(r) for r in text_jobs.word_running_counts(spark, str(tmp_path)).collect()}
+    assert running == {(*x[1:], sum(y[4] == x[4] for y in found[:i + 1])) for i, x in enumerate(found)}
+    windows = Counter((b, x[4]) for b in (1, 3, 5) for x in found if b - 2 <= x[0] // 3 <= b)
+    assert {(r.window_batch, r.word): r.n for r in text_jobs.word_window_counts(spark, str(tmp_path), 3).collect()} == windows
+
+
 def test_previous_and_next(spark):
     rows = _rows(11)
     df = _frame(spark, rows)

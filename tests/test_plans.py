@@ -56,6 +56,11 @@ def test_running_word_counts_shuffle_texts_instead_of_words(spark):
     assert "Exchange" not in plan[:plan.index("Generate posexplode(")]
 
 
+def test_window_word_counts_are_shuffled_once_by_word(spark):
+    plan = _plan(find_job("word_window_counts")(spark, os.path.join(data_root(), "sf0.001")))
+    assert re.findall(r"Exchange hashpartitioning\(([^)]*\bword)#", plan) == ["word"]
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

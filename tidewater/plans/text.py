word_window_counts: shuffle word counts once, by word

Symptom: word_window_counts shuffled about five times the size of the documents.
Evidence: over 0.10 GB it wrote 525 MB and read 525 MB of shuffle; counts per batch were shuffled by batch and word (166 MB), copied into their windows and shuffled again by window and word (246 MB).
Fix: words are counted per batch where the documents' chunks lie, and these counts are shuffled by word alone. All batches of a word then lie together, so windows are summed up without another shuffle. word_count_per_batch itself works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1038 -> 972 s, shuffle 5.62 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 1074 -> 352 MB; at 6 GB of input CPU 4976 -> 4470 s, shuffle 34.29 -> 16.07 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 359 -> 434 s, shuffle 1.11 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 537 -> 155 MB.

@@ -58,17 +58,37 @@ def long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_tag(tagged, "long").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _batched(spark: SparkSession, data_dir: str, batch_docs: int) -> DataFrame:
-    docs = positions(documents(spark, data_dir), "doc_id", "position", DOC_CHUNK)
+def _word_parts(spark: SparkSession) -> int:
+    return WORD_SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_chunk(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents shuffled by chunk, over so many partitions that the words of one fit a task."""
+    return docs.repartition(_word_parts(spark), chunk_of(F.col("doc_id"), DOC_CHUNK))
+
+
+def _batched(docs: DataFrame, batch_docs: int) -> DataFrame:
+    docs = positions(docs, "doc_id", "position", DOC_CHUNK)
     return docs.withColumn("batch_id", F.floor(F.col("position") / batch_docs).cast("long"))
 
 
-def word_count_per_batch(spark: SparkSession, data_dir: str, batch_docs: int = BATCH_DOCS) -> DataFrame:
-    """Word counts restarting every batch of ``batch_docs`` documents: ``batch_id, word, n``."""
-    docs = _batched(spark, data_dir, batch_docs)
-    lines = docs.select("batch_id", F.explode(lines_of(F.col("text"))).alias("line"))
-    toks = lines.select("batch_id", F.explode(jvm_split_words(F.col("line"))).alias("word"))
-    return toks.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+def word_count_per_batch(spark: SparkSession, data_dir: str, batch_docs: int = BATCH_DOCS,
+                         by_word: bool = False) -> DataFrame:
+    """Word counts restarting every batch of ``batch_docs`` documents: ``batch_id, word, n``.
+
+    With ``by_word`` all counts of a word lie in one partition, so that counts over several
+    batches need no further shuffle.  They are taken per chunk of documents first, which
+    leaves a word hardly more than one row per batch to shuffle.
+    """
+    docs = documents(spark, data_dir)
+    docs = _batched(_by_chunk(spark, docs) if by_word else docs, batch_docs)
+    lines = docs.select(chunk_of(F.col("doc_id"), DOC_CHUNK).alias("chunk"), "batch_id",
+                        F.explode(lines_of(F.col("text"))).alias("line"))
+    toks = lines.select("chunk", "batch_id", F.explode(jvm_split_words(F.col("line"))).alias("word"))
+    if not by_word:
+        return toks.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = toks.groupBy("chunk", "batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.repartition(_word_parts(spark), "word").groupBy("batch_id", "word").agg(F.sum("n").alias("n"))
 
 
 def word_window_counts(spark: SparkSession, data_dir: str, batch_docs: int = BATCH_DOCS,
@@ -79,7 +99,7 @@ def word_window_counts(spark: SparkSession, data_dir: str, batch_docs: int = BAT
     only windows whose closing batch exists are emitted.
     Output: ``window_batch, word, n``.
     """
-    per_batch = word_count_per_batch(spark, data_dir, batch_docs)
+    per_batch = word_count_per_batch(spark, data_dir, batch_docs, by_word=True)
     # The last batch follows from the number of documents.
     last = documents(spark, data_dir).select(
         F.floor((F.count(F.lit(1)) - 1) / batch_docs).cast("long")).scalar()
@@ -97,11 +117,9 @@ def word_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id, line_no, pos, word, n``.
 
     Texts are shuffled before they are split, since a row per word takes several times
-    their space.  They are spread over as many times the partitions, so that the words
-    of one still fit a task.
+    their space.
     """
-    chunk = chunk_of(F.col("doc_id"), DOC_CHUNK)
-    parts = WORD_SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    occ = words(documents(spark, data_dir).repartition(parts, chunk))
-    out = running_per_key(occ, "word", ["doc_id", "line_no", "pos"], chunk, {"n": ("count", None)}, parts)
+    occ = words(_by_chunk(spark, documents(spark, data_dir)))
+    out = running_per_key(occ, "word", ["doc_id", "line_no", "pos"], chunk_of(F.col("doc_id"), DOC_CHUNK),
+                          {"n": ("count", None)}, _word_parts(spark))
     return out.select("doc_id", "line_no", "pos", "word", F.col("n").cast("long"))
