@@ -151,7 +151,7 @@ def test_sliding_top_n_equals_brute_force(spark):
     # Rows of the last case are dense, so that rare keys are dropped before windows are filled.
     for seed, step in ((0, 2), (1, 2), (2, 2), (3, 0.1)):
         rng = random.Random(seed)
-        keys = ["k%02d" % i for i in range(30)]
+        keys = ["k%02d" % i for i in range(29)] + [None]  # null keys are counted too, and ranked before equal others
         weights = [40, 25, 12] + [1] * 27
         rows = []
         for i in range(400):
@@ -160,7 +160,7 @@ def test_sliding_top_n_equals_brute_force(spark):
             rows.append((rng.choices(keys, weights)[0], t, wm))
         df = spark.createDataFrame(rows, "k string, t long, w long").select(
             "k", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("w").alias("wm"))
-        for size, slide in ((60, 10), (25, 10)):
+        for size, slide in ((60, 10), (25, 10), (60, 2)):
             got = sliding_top_n(df, "k", "ts", size, slide, 3, watermark=F.col("wm"))
             counts = {}
             for k, t, wm in rows:
@@ -168,9 +168,9 @@ def test_sliding_top_n_equals_brute_force(spark):
                     if end > wm:
                         counts.setdefault(end, Counter())[k] += 1
             want = [(end, rn, k, n) for end, of in counts.items()
-                    for rn, (k, n) in enumerate(sorted(of.items(), key=lambda i: (-i[1], i[0]))[:3], 1)]
+                    for rn, (k, n) in enumerate(sorted(of.items(), key=lambda i: (-i[1], i[0] or ""))[:3], 1)]
             found = got.select(F.unix_seconds("window_end"), "rn", "k", "clicks").collect()
-            assert sorted(tuple(r) for r in found) == sorted(want)
+            assert sorted((tuple(r) for r in found), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
 
 
 def test_rare_keys_are_not_copied_into_windows(spark):

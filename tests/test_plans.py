@@ -61,6 +61,11 @@ def test_window_word_counts_are_shuffled_once_by_word(spark):
     assert re.findall(r"Exchange hashpartitioning\(([^)]*\bword)#", plan) == ["word"]
 
 
+def test_urls_are_ranked_where_their_windows_are_filled(spark):
+    plan = _plan(find_job("hot_urls")(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan[:plan.index("Generate explode(sequence(_lo")].count(" Exchange ") == 1  # for the leaders of each window
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

@@ -25,6 +25,8 @@ MICROS = 1_000_000
 # Leaderboards drop rare keys early where a window has at most so many starts before it ends;
 # in longer ones a single pane's counts are too small to exclude much.
 PRUNED_WIDTH = 24
+# In longer ones, so many successive windows are filled and ranked in one place, for each of so many groups of keys.
+SLICE_WINDOWS, SLICE_GROUPS = 64, 4
 
 
 def _keys(keys: Sequence[str] | str | None) -> list[str]:
@@ -88,8 +90,11 @@ def _pane_totals(df: DataFrame, keys: list[str], ts_col: str, size_s: int, slide
 
 
 def _window_totals(panes: DataFrame, keys: list[str], size_s: int, slide_s: int,
-                   aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
-    """Pane totals copied into their windows and merged there: ``*keys, window_start, window_end, *aggs``."""
+                   aggs: dict[str, tuple[str, str | None]], slice_col: str | None = None) -> DataFrame:
+    """Pane totals copied into their windows and merged there: ``*keys, window_start, window_end, *aggs``.
+
+    ``slice_col`` is that of ``window_slices``, whose windows are filled without another shuffle.
+    """
     final = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
     # Pane totals are few compared with the (key, window) rows they expand into, so
     # adaptive execution would pack them into very few tasks.  An explicit
@@ -97,9 +102,10 @@ def _window_totals(panes: DataFrame, keys: list[str], size_s: int, slide_s: int,
     # and a hot key still splits across days.
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     day_of_pane = F.floor(F.col("_pane") / F.lit(max(1, 86400 // math.gcd(size_s, slide_s))))
-    spread = (panes.repartition(parts, *keys, day_of_pane)
+    # A slice's windows are filled, merged and ranked by one task, so tasks get fewer counts there.
+    spread = (panes.repartition(*([4 * parts, slice_col] if slice_col else [parts, *keys, day_of_pane]))
               .withColumn("_k", F.explode(F.sequence("_lo", "_hi"))))
-    out = spread.groupBy(*keys, "_k").agg(*[final[f](n).alias(n) for n, (f, _) in aggs.items()])
+    out = spread.groupBy(*keys, *_keys(slice_col), "_k").agg(*[final[f](n).alias(n) for n, (f, _) in aggs.items()])
     start = _ts_from_index(F.col("_k"), slide_s)
     return out.select(*keys, start.alias("window_start"),
                       (start + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
@@ -223,11 +229,27 @@ def possible_leaders(panes: DataFrame, key: str, count_col: str, width: int, n:
     return kept.select(key, "_pane", F.greatest("_lo", first).alias("_lo"), F.least("_hi", first + (width - 1)).alias("_hi"), count_col)
 
 
+def window_slices(panes: DataFrame, key: str) -> DataFrame:
+    """Pane counts with ``_slice``, a number for some successive windows and a group of keys.
+
+    A count that reaches into several slices is copied to each, with ``_lo`` and ``_hi``
+    cut to it.  All counts of a key in a window are in one slice, so slices can be filled
+    and ranked on their own, and few of them hold leaders of the same window.
+    """
+    block = lambda k: F.floor(F.col(k) / F.lit(SLICE_WINDOWS)).cast("long")
+    first = F.col("_block") * SLICE_WINDOWS
+    return (panes.withColumn("_block", F.explode(F.sequence(block("_lo"), block("_hi"))))
+            .withColumns({"_lo": F.greatest("_lo", first), "_hi": F.least("_hi", first + (SLICE_WINDOWS - 1)),
+                          "_slice": F.col("_block") * SLICE_GROUPS + F.pmod(F.xxhash64(key), F.lit(SLICE_GROUPS))})
+            .drop("_block"))
+
+
 def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
                   count_col: str = "clicks", watermark: Column | None = None) -> DataFrame:
     """The ``n`` most frequent keys per sliding window, ties by key ascending.
 
     Up to ``PRUNED_WIDTH``, only keys that can be among them are copied into windows and ranked there.
+    In windows with more panes, counts are shuffled before they are copied.
     ``watermark`` gives each row's watermark as in ``sliding_window_agg``.
     Output: ``window_start, window_end, rn, key, count_col``.
     """
@@ -236,7 +258,8 @@ def sliding_top_n(df: DataFrame, key: str, ts_col: str, size, slide, n: int = 3,
     panes = _pane_totals(df, [key], ts_col, size_s, slide_s, aggs, watermark)
     width = math.ceil(size_s / slide_s)
     if width <= PRUNED_WIDTH:
-        panes = possible_leaders(panes, key, count_col, width, n)
-    counts = _window_totals(panes, [key], size_s, slide_s, aggs)
+        counts = _window_totals(possible_leaders(panes, key, count_col, width, n), [key], size_s, slide_s, aggs)
+    else:
+        counts = _window_totals(window_slices(panes, key), [key], size_s, slide_s, aggs, "_slice")
     ranked = top_n(counts, "window_end", [F.col(count_col).desc(), F.col(key).asc()], n)
     return ranked.select("window_start", "window_end", "rn", key, count_col)
