@@ -42,9 +42,9 @@ def test_prefix_max_before(spark):
 
 
 def test_step_max_before_sees_what_sorted_rows_see(spark):
-    for seed, gap in ((0, 1), (1, 5), (2, 1 << 33)):  # ids may leave large gaps
+    for seed, gap, rare in ((0, 1, True), (1, 5, True), (2, 1 << 33, True), (3, 5, False)):  # ids may leave large gaps
         rows = [(o * gap, k, t, v) for o, k, t, v in _rows(seed)]
-        got = {r.o: r.m for r in step_max_before(_frame(spark, rows), "o", "t", "m", chunk_rows=7).collect()}
+        got = {r.o: r.m for r in step_max_before(_frame(spark, rows), "o", "t", "m", chunk_rows=7, rare=rare).collect()}
         ordered = sorted(rows)
         assert len(got) == len(rows)
         for i, r in enumerate(ordered):

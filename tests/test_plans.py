@@ -66,6 +66,16 @@ def test_urls_are_ranked_where_their_windows_are_filled(spark):
     assert plan[:plan.index("Generate explode(sequence(_lo")].count(" Exchange ") == 1  # for the leaders of each window
 
 
+def test_watermarks_of_urls_are_broadcast_only_while_small(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were too large
+    try:
+        plan = _plan(find_job("hot_urls")(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Broadcast" not in plan
+
+
 def test_day_queries_prune_the_scan(spark):
     plan = _plan(find_job("dau_by_hour")(spark, os.path.join(data_root(), "sf0.001")))
     assert "GreaterThanOrEqual(received_at,2026-05-06T00:00)" in plan

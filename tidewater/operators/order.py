@@ -65,12 +65,13 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
 
 
 def step_max_before(df: DataFrame, order_col: str, step_col: str, out_col: str,
-                    chunk_rows: int = 1 << 12) -> DataFrame:
+                    chunk_rows: int = 1 << 12, rare: bool = True) -> DataFrame:
     """As ``prefix_max_before``, for an integer ``step_col`` that rarely reaches a new maximum.
 
     The rows stay where they are: the places at which the maximum rises are found
     by aggregation and looked up for each row.  That table has a few rows per chunk
-    and one per rise, for event times one per step of time at most.
+    and one per rise, for event times one per step of time at most.  Where rises are not
+    ``rare``, it grows with the rows and is only broadcast if Spark finds it small.
     """
     chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), chunk_rows))
     firsts = chunked.groupBy("_chunk", F.col(step_col).alias("_step")).agg(F.min(order_col).alias("_after"))
@@ -88,7 +89,7 @@ def step_max_before(df: DataFrame, order_col: str, step_col: str, out_col: str,
             .select(F.col("_chunk").alias("_in"), "_after", "_until", F.greatest("_before", "_step").alias(out_col)))
     place = ((F.col("_chunk") == F.col("_in")) & (F.col(order_col) > F.col("_after"))
              & (F.col(order_col) <= F.col("_until")))
-    return chunked.join(F.broadcast(seen), place, "left").drop("_chunk", "_in", "_after", "_until")
+    return chunked.join(F.broadcast(seen) if rare else seen, place, "left").drop("_chunk", "_in", "_after", "_until")
 
 
 def running_per_key(df: DataFrame, keys: Sequence[str] | str, order_cols: Sequence[str] | str,

@@ -100,7 +100,7 @@ def blacklist_loop(clicks: DataFrame, batch_col: str, batch_end: Column, count_k
 
 
 def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_col: str = "watermark",
-                      batch_col: str | None = None, step=None) -> DataFrame:
+                      batch_col: str | None = None, step=None, long_steps: bool = True) -> DataFrame:
     """Watermark seen by each row: the largest event time of earlier arrivals minus ``delay``.
 
     Null when nothing arrived earlier.  ``arrival_col`` is a unique integer
@@ -111,13 +111,14 @@ def arrival_watermark(df: DataFrame, arrival_col: str, ts_col: str, delay, out_c
 
     With ``step`` the watermark is rounded down to whole steps since the epoch.
     Windows whose bounds are whole steps close at the same rows then, and the
-    rows need not be sorted by arrival.
+    rows need not be sorted by arrival.  Set ``long_steps`` to false where about every
+    row may begin a new step.
     """
     delay_s = parse_duration(delay)
     if step is not None:
         step_s = parse_duration(step)
         late = F.col(ts_col) - F.make_dt_interval(secs=F.lit(delay_s))
-        seen = step_max_before(df.withColumn("_own", pane_index(late, step_s)), arrival_col, "_own", "_seen")
+        seen = step_max_before(df.withColumn("_own", pane_index(late, step_s)), arrival_col, "_own", "_seen", rare=long_steps)
         return seen.withColumn(out_col, F.timestamp_micros(F.col("_seen") * F.lit(step_s * MICROS))).drop("_own", "_seen")
     if batch_col is not None:
         per_batch = df.groupBy(batch_col).agg(F.max(ts_col).alias("_bmax"))

@@ -86,7 +86,7 @@ def hot_urls(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 sec
              delay="1 minute", n: int = 3) -> DataFrame:
     """Most requested URLs per sliding window with delayed watermark: ``window_end, rn, url, clicks``."""
     rows = ingest_access_log(spark, data_dir)
-    marked = arrival_watermark(rows, "line_id", "event_time", delay, step=pane_seconds(size, slide))
+    marked = arrival_watermark(rows, "line_id", "event_time", delay, step=pane_seconds(size, slide), long_steps=False)
     return sliding_top_n(marked, "url", "event_time", size, slide, n, watermark=F.col("watermark")).select(
         "window_end", "rn", "url", "clicks")
 
